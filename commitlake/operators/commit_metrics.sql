@@ -1,0 +1,4 @@
+-- The mart: staged commits joined to author statistics on email only (fan-out kept).
+WITH stg AS ({{stg_commits}}), authors AS ({{author_metrics}})
+{{_mart}}
+FROM stg AS s LEFT JOIN authors AS a ON s.author_email = a.author_email

@@ -1,0 +1,4 @@
+WITH stg AS ({{stg_commits}}), authors AS ({{author_metrics}})
+{{_mart}}
+FROM stg AS s LEFT JOIN authors AS a
+    ON s.author_email = a.author_email AND s.author_name = a.author_name

@@ -1,0 +1,22 @@
+import pytest
+
+from commitlake.plans import commits
+from tests.compare import assert_matches_reference
+
+QUERIES = [
+    "transform_commits",
+    "flatten_commit_docs",
+    "stg_commits",
+    "author_metrics",
+    "commit_metrics",
+    "commit_metrics_by_author_key",
+    "temporal_metrics",
+    "weekday_hour_activity",
+    "author_stats",
+    "ml_features",
+]
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_matches_reference_sql(spark, data_dir, name):
+    assert_matches_reference(getattr(commits, name)(spark, data_dir), data_dir, name)
