@@ -1,0 +1 @@
+SELECT * FROM ({{commit_metrics}}) AS mart WHERE NOT (engagement_score >= 0)

@@ -1,0 +1,19 @@
+WITH raw AS ({{raw_commits}}), stg AS ({{stg_commits}}), mart AS ({{commit_metrics}}),
+counts AS (
+    SELECT 'raw' AS table_name, 'commit_sha' AS column_name, count(*) FILTER (WHERE commit_sha IS NULL) AS null_count FROM raw
+    UNION ALL SELECT 'raw', 'author_name', count(*) FILTER (WHERE author_name IS NULL) FROM raw
+    UNION ALL SELECT 'raw', 'author_email', count(*) FILTER (WHERE author_email IS NULL) FROM raw
+    UNION ALL SELECT 'raw', 'author_date', count(*) FILTER (WHERE author_date IS NULL) FROM raw
+    UNION ALL SELECT 'raw', 'commit_message', count(*) FILTER (WHERE commit_message IS NULL) FROM raw
+    UNION ALL SELECT 'staging', 'commit_sha', count(*) FILTER (WHERE commit_sha IS NULL) FROM stg
+    UNION ALL SELECT 'staging', 'author_email', count(*) FILTER (WHERE author_email IS NULL) FROM stg
+    UNION ALL SELECT 'staging', 'author_date', count(*) FILTER (WHERE author_date IS NULL) FROM stg
+    UNION ALL SELECT 'staging', 'commit_message', count(*) FILTER (WHERE commit_message IS NULL) FROM stg
+    UNION ALL SELECT 'staging', 'message_length', count(*) FILTER (WHERE message_length IS NULL) FROM stg
+    UNION ALL SELECT 'mart', 'commit_sha', count(*) FILTER (WHERE commit_sha IS NULL) FROM mart
+    UNION ALL SELECT 'mart', 'author_email', count(*) FILTER (WHERE author_email IS NULL) FROM mart
+    UNION ALL SELECT 'mart', 'engagement_score', count(*) FILTER (WHERE engagement_score IS NULL) FROM mart
+    UNION ALL SELECT 'mart', 'author_total_commits', count(*) FILTER (WHERE author_total_commits IS NULL) FROM mart
+)
+SELECT table_name, column_name, null_count, CASE WHEN null_count > 0 THEN 'FAILED' ELSE 'PASSED' END AS status
+FROM counts

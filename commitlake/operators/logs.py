@@ -45,7 +45,9 @@ def log_parse(relabeled: DataFrame) -> DataFrame:
     time is used.
     """
     doc = F.try_parse_json(F.col("line"))
-    is_object = F.coalesce(F.schema_of_variant(doc).startswith("OBJECT"), F.lit(False))
+    is_object = F.coalesce(
+        F.schema_of_variant(doc).startswith("OBJECT") & F.col("line").rlike(r"\}[ \t\r\n]*\z"), F.lit(False)
+    )
     level = F.try_variant_get(doc, "$.level", "string")
     message = F.try_variant_get(doc, "$.message", "string")
     event = parse_rfc3339(F.try_variant_get(doc, "$.time", "string"))

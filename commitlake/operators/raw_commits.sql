@@ -1,28 +1,4 @@
 -- The raw commit table: every landed document, cleaned, one row each.
 SELECT
-    commit_sha, author_name, author_email, author_date, committer_name, committer_email,
-    committer_date, commit_message, comment_count, source_repository, ingestion_timestamp,
-    num_parents, num_parents > 1 AS is_actual_merge,
-    CAST(length(commit_message) AS INTEGER) AS message_length,
-    contains(lower(commit_message), 'merge') AS is_merge_commit,
-    CAST(author_date AS DATE) AS commit_date,
-    CAST(hour(author_date) AS INTEGER) AS commit_hour,
-    CAST(isodow(author_date) - 1 AS INTEGER) AS day_of_week,
-    TIMESTAMP '2024-07-02 00:00:00' AS loaded_at,
-    'github_api' AS source
-FROM (
-    SELECT
-        sha AS commit_sha,
-        trim(coalesce(d."commit".author."name", ''), {{_whitespace}}) AS author_name,
-        trim(coalesce(d."commit".author.email, ''), {{_whitespace}}) AS author_email,
-        (SELECT {{_iso_instant}} FROM (SELECT d."commit".author."date" AS __t)) AS author_date,
-        trim(coalesce(d."commit".committer."name", ''), {{_whitespace}}) AS committer_name,
-        trim(coalesce(d."commit".committer.email, ''), {{_whitespace}}) AS committer_email,
-        (SELECT {{_iso_instant}} FROM (SELECT d."commit".committer."date" AS __t)) AS committer_date,
-        trim(coalesce(d."commit".message, ''), {{_whitespace}}) AS commit_message,
-        CAST(coalesce(d."commit".comment_count, 0) AS BIGINT) AS comment_count,
-        source_repository,
-        ingestion_timestamp,
-        CAST(coalesce(len(parents), 0) AS INTEGER) AS num_parents
-    FROM commit_docs AS d
-) AS flat
+{{_raw_columns}}
+FROM ({{_flat_commits}}) AS flat

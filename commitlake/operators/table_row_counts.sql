@@ -1,0 +1,3 @@
+SELECT 'raw.commits' AS table_name, count(*) AS row_count FROM ({{raw_commits}})
+UNION ALL SELECT 'analytics.ml_features', count(*) FROM ({{ml_features}})
+UNION ALL SELECT 'analytics.commit_metrics', count(*) FROM ({{commit_metrics}})

@@ -18,13 +18,14 @@ def body_document(body: Column) -> Column:
     return F.try_parse_json(body)
 
 
-def is_json_array(doc: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(doc).startswith("ARRAY"), F.lit(False))
+def is_json_array(doc: Column, body: Column) -> Column:
+    """The body is exactly one JSON array (nothing but white space after its closing bracket)."""
+    return F.coalesce(F.schema_of_variant(doc).startswith("ARRAY") & body.rlike(r"\][ \t\r\n]*\z"), F.lit(False))
 
 
-def succeeded(status: Column, doc: Column) -> Column:
+def succeeded(status: Column, doc: Column, body: Column) -> Column:
     """A usable response: HTTP 200 and a body that is a JSON array."""
-    return F.coalesce(status == 200, F.lit(False)) & is_json_array(doc)
+    return F.coalesce(status == 200, F.lit(False)) & is_json_array(doc, body)
 
 
 def ingestion_stamp(as_of: dt.datetime) -> str:
@@ -42,7 +43,9 @@ def response_documents(responses: DataFrame, as_of: dt.datetime) -> DataFrame:
     fields and objects become NULL, values are kept as sent.
     """
     doc = body_document(F.col("body"))
-    usable = responses.select("repo", "http_status", doc.alias("doc")).where(succeeded(F.col("http_status"), F.col("doc")))
+    usable = responses.select("repo", "http_status", "body", doc.alias("doc")).where(
+        succeeded(F.col("http_status"), F.col("doc"), F.col("body"))
+    )
     elements = usable.select(
         "repo", F.explode(F.try_variant_get(F.col("doc"), "$", "array<variant>")).alias("e")
     )
@@ -61,10 +64,10 @@ def api_fetch_outcomes(responses: DataFrame) -> DataFrame:
     """Per repository: requests, outcomes by cause (they sum to requests), commits returned."""
     doc = body_document(F.col("body"))
     status = F.col("http_status")
-    ok = succeeded(status, F.col("doc"))
+    ok = succeeded(status, F.col("doc"), F.col("body"))
     n_items = F.when(ok, F.size(F.try_variant_get(F.col("doc"), "$", "array<variant>"))).otherwise(0)
     return (
-        responses.select("repo", "http_status", doc.alias("doc"))
+        responses.select("repo", "http_status", "body", doc.alias("doc"))
         .groupBy("repo")
         .agg(
             F.count(F.lit(1)).alias("requests"),
