@@ -1,0 +1,8 @@
+-- After load, models and features: raw and features hold the newest snapshot's rows; the mart
+-- is published in the models' own schema, so the analytics schema has none.
+WITH commit_docs AS (SELECT * FROM commit_docs WHERE snapshot_object = {{_newest_snapshot}}),
+n AS (SELECT count(*) AS rows FROM commit_docs)
+SELECT 'raw.commits' AS table_name, true AS present, rows AS row_count,
+       CASE WHEN rows > 0 THEN 'PASSED' ELSE 'FAILED' END AS status FROM n
+UNION ALL SELECT 'analytics.commit_metrics', false, 0, 'FAILED'
+UNION ALL SELECT 'analytics.ml_features', true, rows, CASE WHEN rows > 0 THEN 'PASSED' ELSE 'FAILED' END FROM n

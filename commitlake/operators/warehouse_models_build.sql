@@ -1,0 +1,3 @@
+-- The mart built from the raw rows of the newest snapshot.
+WITH commit_docs AS (SELECT * FROM commit_docs WHERE snapshot_object = {{_newest_snapshot}})
+SELECT * FROM ({{commit_metrics}}) AS mart

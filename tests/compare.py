@@ -45,12 +45,12 @@ def canon(value):
         return value.isoformat()
     if isinstance(value, dt.date):
         return value.isoformat()
+    if hasattr(value, "asDict"):
+        return ("struct",) + tuple(canon(v) for v in value)
+    if isinstance(value, dict):
+        return ("struct",) + tuple(canon(v) for v in value.values())
     if isinstance(value, (list, tuple, np.ndarray)):
         return tuple(canon(v) for v in value)
-    if isinstance(value, dict):
-        return tuple((k, canon(v)) for k, v in value.items())
-    if hasattr(value, "asDict"):
-        return tuple((k, canon(v)) for k, v in value.asDict().items())
     return value
 
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from commitlake.plans import api, commits, history, logs, quality, reports, runs
+from commitlake.plans import api, commits, history, logs, ml, pipeline, quality, reports, runs, streams
 from tests.compare import assert_matches_reference
 
 QUERIES = {
@@ -50,8 +50,28 @@ QUERIES = {
     "log_tail": logs.log_tail,
     "log_level_counts": logs.log_level_counts,
     "api_fetch_outcomes": api.api_fetch_outcomes,
+    "api_commit_ingest": api.api_commit_ingest,
+    "dq_required_columns": quality.dq_required_columns,
+    "dq_column_types": quality.dq_column_types,
+    "dq_gate": quality.dq_gate,
+    "dq_report": quality.dq_report,
+    "feature_matrix": ml.feature_matrix,
+    "latest_snapshot_scan": pipeline.latest_snapshot_scan,
+    "snapshot_transform_load": pipeline.snapshot_transform_load,
+    "warehouse_models_build": pipeline.warehouse_models_build,
+    "feature_table_build": pipeline.feature_table_build,
+    "dq_table_populated": pipeline.dq_table_populated,
+    "commit_snapshot_stream": streams.commit_snapshot_stream,
+    "log_stream_ingest": streams.log_stream_ingest,
 }
 
+STREAM_TWINS = {"log_level_counts": streams.log_level_counts_stream}
+
+
+@pytest.mark.parametrize("name", list(STREAM_TWINS))
+def test_stream_matches_reference_sql(spark, data_dir, name):
+    assert_matches_reference(STREAM_TWINS[name](spark, data_dir), data_dir, name)
+
 
 @pytest.mark.parametrize("name", list(QUERIES))
 def test_matches_reference_sql(spark, data_dir, name):
