@@ -26,11 +26,10 @@ def author_name_edges(raw: DataFrame) -> DataFrame:
 
 def author_identity_clusters(raw: DataFrame, checkpoint_every: int = 3, max_rounds: int = 10_000) -> DataFrame:
     """One row per author: the smallest author of its cluster and the cluster's size."""
-    spark = raw.sparkSession
-    session.checkpoint_root(spark)
-    edges = author_name_edges(raw).checkpoint()
+    edges = session.checkpoint(author_name_edges(raw))
     labels = edges.select("author").distinct().withColumn("label", F.col("author"))
     rounds = 0
+    cached = None
     while True:
         rounds += 1
         name_min = edges.join(labels, "author").groupBy("name").agg(F.min("label").alias("nlabel"))
@@ -39,8 +38,14 @@ def author_identity_clusters(raw: DataFrame, checkpoint_every: int = 3, max_roun
             "author", F.least(F.col("label"), F.coalesce(F.col("plabel"), F.col("label"))).alias("label"),
             (F.col("plabel") < F.col("label")).alias("changed"),
         )
-        updated = updated.checkpoint() if rounds % checkpoint_every == 0 else updated.cache()
+        if rounds % checkpoint_every == 0:
+            updated = session.checkpoint(updated)
+        else:
+            updated = updated.cache()
         changed = updated.where("changed").count()
+        if cached is not None:
+            cached.unpersist()
+        cached = updated
         labels = updated.select("author", "label")
         if changed == 0 or rounds >= max_rounds:
             break

@@ -39,11 +39,10 @@ _FITS: dict[tuple[str, str], Fitted | None] = {}
 
 def fit(feature_rows: DataFrame) -> Fitted | None:
     """Split, scale and fit on feature rows; None when fewer than two label classes exist."""
-    matrix = ml.feature_matrix(feature_rows)
+    matrix = session.checkpoint(ml.feature_matrix(feature_rows))
     if matrix.select("label").distinct().limit(2).count() < 2:
         return None
-    session.checkpoint_root(feature_rows.sparkSession)
-    split = ml.stratified_split(matrix).checkpoint()
+    split = session.checkpoint(ml.stratified_split(matrix))
     counts = {r["split"]: r["count"] for r in split.groupBy("split").count().collect()}
     scaler = ml.fit_scaler(split)
     model = ml.fit_model(split, scaler)

@@ -62,3 +62,16 @@ def fresh_location(spark: SparkSession, label: str) -> str:
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def checkpoint(df):
+    """Materialise ``df`` into the shared checkpoint folder and cut its lineage.
+
+    The plan is persisted first so the checkpoint write reads the cached rows instead of
+    recomputing the whole plan a second time; the cache is released afterwards.
+    """
+    checkpoint_root(df.sparkSession)
+    df = df.persist()
+    materialised = df.checkpoint(eager=True)
+    df.unpersist()
+    return materialised

@@ -19,6 +19,20 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows carry heavy per-row work (text cleaning, JSON and regex parsing).
+ROW_HEAVY_TABLES = ("commit_docs", "log_lines", "api_responses")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table; Catalyst prunes columns and pushes filters into the scan."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """Read one input table; Catalyst prunes columns and pushes filters into the scan.
+
+    A row-heavy table whose files give fewer scan splits than the cluster has cores (one
+    large row group, say) is spread round-robin so the per-row work uses every core. On a
+    large input the scan already has more splits than cores and nothing is added.
+    """
+    df = spark.read.parquet(table_path(data_dir, name))
+    if name in ROW_HEAVY_TABLES:
+        cores = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            df = df.repartition(cores)
+    return df
