@@ -29,28 +29,71 @@ def author_stats(raw: DataFrame) -> DataFrame:
     )
 
 
-def row_features(raw: DataFrame) -> DataFrame:
-    """The per-row features: text sizes, reference flags, label, time and email flags."""
+def text_size_features(df: DataFrame) -> DataFrame:
+    """``message_length`` (code points) and ``message_word_count`` (runs of non-space)."""
     message = F.col("commit_message")
-    domain = F.nullif(F.regexp_extract("author_email", EMAIL_DOMAIN, 1), F.lit(""))
-    return raw.withColumns(
+    return df.withColumns({"message_length": F.length(message), "message_word_count": word_count(message)})
+
+
+def issue_ref_flag(df: DataFrame) -> DataFrame:
+    """``has_issue_ref``: '#' followed by a decimal digit somewhere in the message."""
+    return df.withColumn("has_issue_ref", flag(F.col("commit_message").rlike(ISSUE_REF)))
+
+
+def pr_ref_flag(df: DataFrame) -> DataFrame:
+    """``has_pr_ref``: 'pr' or 'pull request' in any case, anywhere (so 'Improve' counts)."""
+    return df.withColumn("has_pr_ref", flag(F.col("commit_message").rlike(PR_REF)))
+
+
+def merge_label(df: DataFrame) -> DataFrame:
+    """The label ``is_merge``: the message mentions 'merge' (not the parent count)."""
+    return df.withColumn("is_merge", flag(contains_merge(F.col("commit_message"))))
+
+
+def time_features(df: DataFrame) -> DataFrame:
+    """``hour_of_day``, ``is_weekend`` (Saturday, Sunday) and ``is_business_hours`` (9-17)."""
+    hour = F.hour("author_date")
+    return df.withColumns(
         {
-            "message_length": F.length(message),
-            "message_word_count": word_count(message),
-            "has_issue_ref": flag(message.rlike(ISSUE_REF)),
-            "has_pr_ref": flag(message.rlike(PR_REF)),
-            "is_merge": flag(contains_merge(message)),
-            "hour_of_day": F.hour("author_date"),
+            "hour_of_day": hour,
             "is_weekend": flag(F.col("day_of_week").isin(5, 6)),
-            "is_business_hours": flag(F.hour("author_date").between(9, 17)),
-            "author_domain": domain,
-            "is_company_email": flag(domain.rlike(COMPANY_DOMAIN)),
-            "has_comments": flag(F.col("comment_count") > 0),
+            "is_business_hours": flag(hour.between(9, 17)),
         }
     )
 
 
+def email_features(df: DataFrame) -> DataFrame:
+    """``author_domain`` (after the first '@', NULL if none) and ``is_company_email``."""
+    domain = F.nullif(F.regexp_extract("author_email", EMAIL_DOMAIN, 1), F.lit(""))
+    return df.withColumn("author_domain", domain).withColumn(
+        "is_company_email", flag(F.col("author_domain").rlike(COMPANY_DOMAIN))
+    )
+
+
+def comment_flag(df: DataFrame) -> DataFrame:
+    """``has_comments``: the comment count is above 0."""
+    return df.withColumn("has_comments", flag(F.col("comment_count") > 0))
+
+
+def row_features(raw: DataFrame) -> DataFrame:
+    """The per-row features: one projection after Catalyst collapses the steps."""
+    return (
+        raw.transform(text_size_features)
+        .transform(issue_ref_flag)
+        .transform(pr_ref_flag)
+        .transform(merge_label)
+        .transform(time_features)
+        .transform(email_features)
+        .transform(comment_flag)
+    )
+
+
+def author_feature_join(rows: DataFrame, stats: DataFrame) -> DataFrame:
+    """Attach author statistics to every row by exact email; a NULL email gets NULL stats."""
+    return rows.join(stats, on="author_email", how="left")
+
+
 def ml_features(raw: DataFrame) -> DataFrame:
     """All raw columns plus the twelve model features; one row per raw row."""
-    enriched = row_features(raw).join(author_stats(raw), on="author_email", how="left")
+    enriched = author_feature_join(row_features(raw), author_stats(raw))
     return enriched.select(*raw.columns, *FEATURE_COLUMNS)
