@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from commitlake import session
 from commitlake.operators import reports
@@ -14,6 +16,9 @@ from commitlake.sources import api, snapshots
 from commitlake.sources.tables import read_table
 
 
+log = logging.getLogger(__name__)
+
+
 class NoCommitsFetched(RuntimeError):
     """A fetch round produced no commit at all; nothing is landed."""
 
@@ -34,9 +39,13 @@ def ingest_responses(
     documents = api.response_documents(responses, as_of)
     if documents.isEmpty():
         raise NoCommitsFetched("no commits in any response")
-    path = snapshots.land_snapshot(documents, landing_root)
+    path = snapshots.raw_snapshot_sink(documents, landing_root)
     landed = snapshots.read_snapshot(spark, path, LANDED_DOCUMENT)
-    return landed, reports.snapshot_stats(landed)
+    stats = reports.snapshot_stats(landed)
+    for row in stats.where(F.col("repository").isNull()).collect():
+        log.info("landed %s: %d commits, %d merges, %d regular, %d repositories",
+                 row["snapshot_object"], row["commits"], row["merge_commits"], row["regular_commits"], row["repositories"])
+    return landed, stats
 
 
 def api_commit_ingest(

@@ -20,10 +20,19 @@ from commitlake.operators import features, marts, quality, reports, transform
 from commitlake.plans import ml as ml_jobs
 from commitlake.plans.api import ingest_responses
 from commitlake.plans.commits import DEFAULT_AS_OF, commit_docs
-from commitlake.schemas import STAGING_COLUMNS
+from commitlake.schemas import LANDED_DOCUMENT, STAGING_COLUMNS
 from commitlake.sources import snapshots
 from commitlake.sources.tables import read_table
-from commitlake.sources.warehouse import ANALYTICS, MART_SCHEMA, RAW, RUNS, STAGING, Warehouse
+from commitlake.sources.warehouse import (
+    ANALYTICS,
+    MART_SCHEMA,
+    RAW,
+    STAGING,
+    Warehouse,
+    fallback_scan,
+    table_scan,
+    truncate_load,
+)
 
 log = logging.getLogger(__name__)
 
@@ -53,9 +62,17 @@ def load_latest_snapshot(warehouse: Warehouse, docs: DataFrame, as_of: dt.dateti
     """Transform the newest snapshot and replace the raw table with it (full refresh)."""
     name = snapshots.newest_snapshot(docs)
     raw = transform.transform_commits(docs.where(F.col("snapshot_object") == name), as_of)
-    count = warehouse.replace(RAW, RAW_TABLE, raw)
-    stored = warehouse.read(RAW, RAW_TABLE)
-    return LoadResult(name, count, reports.merge_distribution(stored), reports.repo_merge_rate(stored))
+    count = truncate_load(warehouse, RAW, RAW_TABLE, raw)
+    stored = table_scan(warehouse, RAW, RAW_TABLE)
+    result = LoadResult(name, count, reports.merge_distribution(stored), reports.repo_merge_rate(stored))
+    shares = result.merge_distribution.first()
+    log.info(
+        "loaded %d rows from %s; merges %s (%s%%), regular %s (%s%%)",
+        count, name, shares["merge_commits"], shares["merge_pct"], shares["regular_commits"], shares["regular_pct"],
+    )
+    for row in result.repo_merge_rate.collect():
+        log.info("repository %s: %d commits, %d merges, %s%%", *row)
+    return result
 
 
 def snapshot_transform_load(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -129,12 +146,17 @@ def model_tests(raw: DataFrame, stg: DataFrame, mart: DataFrame) -> DataFrame:
     return result.withColumn("status", F.when(F.col("failing_rows") > 0, "FAILED").otherwise("PASSED"))
 
 
-def build_models(warehouse: Warehouse, mart_layer: str = MART_SCHEMA) -> ModelBuild:
-    """Publish staging as a view over the raw table and the mart as a table, then test them."""
+def publish_layers(warehouse: Warehouse, mart_layer: str = MART_SCHEMA) -> tuple[DataFrame, DataFrame]:
+    """Publish staging as a view over the raw table and the mart as a table (replaced)."""
     warehouse.publish_view(STAGING, STAGING_VIEW, STAGING_VIEW_SQL.format(raw=warehouse.table(RAW, RAW_TABLE)))
     stg = warehouse.read(STAGING, STAGING_VIEW).select(*STAGING_COLUMNS)
-    warehouse.replace(mart_layer, MART_TABLE, marts.commit_metrics(stg))
-    mart = warehouse.read(mart_layer, MART_TABLE)
+    truncate_load(warehouse, mart_layer, MART_TABLE, marts.commit_metrics(stg))
+    return stg, table_scan(warehouse, mart_layer, MART_TABLE)
+
+
+def build_models(warehouse: Warehouse, mart_layer: str = MART_SCHEMA) -> ModelBuild:
+    """Publish staging and the mart, then run the declared model tests."""
+    stg, mart = publish_layers(warehouse, mart_layer)
     tests = model_tests(warehouse.read(RAW, RAW_TABLE), stg, mart).cache()
     passed = tests.where(F.col("status") == "FAILED").isEmpty()
     return ModelBuild(mart, tests, passed)
@@ -156,14 +178,18 @@ def build_features(warehouse: Warehouse) -> tuple[str, DataFrame]:
     Only a missing table falls back. A failed write of the feature table is logged and the
     computed rows are still returned.
     """
-    source, df = warehouse.read_first([(ANALYTICS, MART_TABLE), (RAW, RAW_TABLE)])
-    rows = features.ml_features(df)
+    source, df = fallback_scan(warehouse, [(ANALYTICS, MART_TABLE), (RAW, RAW_TABLE)])
+    return source, feature_table_sink(warehouse, features.ml_features(df))
+
+
+def feature_table_sink(warehouse: Warehouse, rows: DataFrame) -> DataFrame:
+    """Replace the feature table, schema included; a failed write is logged, not raised."""
     try:
-        warehouse.replace(ANALYTICS, FEATURE_TABLE, rows)
-        rows = warehouse.read(ANALYTICS, FEATURE_TABLE)
+        truncate_load(warehouse, ANALYTICS, FEATURE_TABLE, rows)
+        return table_scan(warehouse, ANALYTICS, FEATURE_TABLE)
     except Exception as error:
         log.error("writing the feature table failed: %s", error)
-    return source, rows
+        return rows
 
 
 def feature_table_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,23 +205,15 @@ STAGES = ("ingest", "transform_load", "validate", "models", "features", "train")
 
 
 def landed_documents(spark: SparkSession, data_dir: str, landing_root: str) -> DataFrame:
-    """Existing landed documents plus any snapshot written under ``landing_root``."""
+    """Existing landed documents plus the snapshots written under ``landing_root``, whose
+    landing time is their files' modification time."""
     docs = commit_docs(spark, data_dir)
-    try:
-        new = spark.read.schema(snapshots_schema()).json(f"{landing_root}/*/*/*").select(
-            "*", F.col("_metadata.file_modification_time").alias("object_modified_at")
-        )
-    except Exception:
-        return docs
+    new = spark.read.schema(LANDED_DOCUMENT).json(f"{landing_root}/*/*/*").select(
+        "*", F.col("_metadata.file_modification_time").alias("object_modified_at")
+    )
     return docs.unionByName(new.select(*docs.columns))
 
 
-def snapshots_schema():
-    from commitlake.schemas import LANDED_DOCUMENT
-
-    return LANDED_DOCUMENT
-
-
 def run_pipeline(spark: SparkSession, data_dir: str, warehouse: Warehouse, landing_root: str) -> DataFrame:
     """Run the six stages in order; the first failure marks later stages SKIPPED."""
     statuses: list[tuple[str, int, str]] = []

@@ -36,6 +36,25 @@ def snapshot_object_name(as_of: dt.datetime, prefix: str = CURRENT_PREFIX) -> st
     return as_of.astimezone(dt.timezone.utc).strftime(f"{prefix}%Y-%m-%d/%H-%M-%S.json")
 
 
+def ingest_stamp(documents: DataFrame, repo: Column, as_of: dt.datetime) -> DataFrame:
+    """Stamp documents with their repository, the landing time and the snapshot they land in."""
+    return documents.withColumns(
+        {
+            "source_repository": repo,
+            "ingestion_timestamp": F.lit(ingestion_stamp(as_of)),
+            "snapshot_object": F.lit(snapshot_object_name(as_of)),
+        }
+    )
+
+
+def union_sources(batches: list[DataFrame]) -> DataFrame:
+    """Concatenate per-repository batches by column name, keeping duplicates."""
+    result = batches[0]
+    for batch in batches[1:]:
+        result = result.unionByName(batch, allowMissingColumns=True)
+    return result
+
+
 def response_documents(responses: DataFrame, as_of: dt.datetime) -> DataFrame:
     """One stamped commit document per array element of every usable response.
 
@@ -50,14 +69,8 @@ def response_documents(responses: DataFrame, as_of: dt.datetime) -> DataFrame:
         "repo", F.explode(F.try_variant_get(F.col("doc"), "$", "array<variant>")).alias("e")
     )
     parsed = elements.select("repo", F.from_json(F.to_json("e"), COMMIT_DOCUMENT).alias("d"))
-    return parsed.select(
-        F.col("d.sha").alias("sha"),
-        F.col("d.commit").alias("commit"),
-        F.col("d.parents").alias("parents"),
-        F.col("repo").alias("source_repository"),
-        F.lit(ingestion_stamp(as_of)).alias("ingestion_timestamp"),
-        F.lit(snapshot_object_name(as_of)).alias("snapshot_object"),
-    )
+    documents = parsed.select("repo", "d.sha", "d.commit", "d.parents")
+    return ingest_stamp(documents, F.col("repo"), as_of).drop("repo")
 
 
 def api_fetch_outcomes(responses: DataFrame) -> DataFrame:

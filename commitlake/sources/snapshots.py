@@ -45,7 +45,7 @@ def latest_snapshot_scan(docs: DataFrame) -> DataFrame:
     return docs.where(F.col("snapshot_object") == newest_snapshot(docs))
 
 
-def land_snapshot(documents: DataFrame, root: str) -> str:
+def raw_snapshot_sink(documents: DataFrame, root: str) -> str:
     """Write a batch of documents as JSON Lines under its snapshot object name; return the path.
 
     Every row of the batch carries the same ``snapshot_object``; the files go to
@@ -60,3 +60,6 @@ def land_snapshot(documents: DataFrame, root: str) -> str:
 def read_snapshot(spark, path: str, schema) -> DataFrame:
     """Read a landed snapshot back with an explicit schema."""
     return spark.read.schema(schema).json(path)
+
+
+land_snapshot = raw_snapshot_sink

@@ -62,3 +62,19 @@ class Warehouse:
             if self.exists(layer, name):
                 return f"{layer}.{name}", self.read(layer, name)
         raise LookupError(f"none of the tables {candidates} exists")
+
+
+def truncate_load(warehouse: Warehouse, layer: str, name: str, df: DataFrame) -> int:
+    """Full refresh of a table: afterwards it holds exactly ``df``'s rows; returns the count
+    read back. Views over the table by name keep working."""
+    return warehouse.replace(layer, name, df)
+
+
+def table_scan(warehouse: Warehouse, layer: str, name: str) -> DataFrame:
+    """A whole warehouse table."""
+    return warehouse.read(layer, name)
+
+
+def fallback_scan(warehouse: Warehouse, candidates: list[tuple[str, str]]) -> tuple[str, DataFrame]:
+    """The first candidate table that exists; only a missing table moves on to the next."""
+    return warehouse.read_first(candidates)
