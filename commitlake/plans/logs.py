@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commitlake import session
-from commitlake.operators import logs
+from commitlake.operators import logs, monitoring
 from commitlake.sources.tables import read_table
 
 
@@ -63,3 +63,8 @@ def log_tail(
 def log_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entries per container, level and hour of event time."""
     return logs.log_level_counts(logs.log_entries(log_lines(spark, data_dir)))
+
+
+def log_error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per container and day, the share of stored entries logged at error level."""
+    return monitoring.log_error_rate(logs.log_entries(log_lines(spark, data_dir)))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from commitlake.operators import features, marts, reports
+from commitlake.operators import features, marts, monitoring, reports
 from commitlake.plans.commits import commit_docs, raw_commits, staged_commits
 from commitlake.sources.tables import INPUT_TABLES, read_table
 
@@ -68,3 +68,13 @@ def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """Five raw commit rows, in no particular order."""
     return reports.table_preview(raw_commits(spark, data_dir), n)
+
+
+def landing_delay_by_repo(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per repository, how long after authoring commits land, and how many land a week late."""
+    return monitoring.landing_delay_by_repo(raw_commits(spark, data_dir))
+
+
+def bot_commit_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per repository, the share of commit rows authored by bot accounts."""
+    return monitoring.bot_commit_share(raw_commits(spark, data_dir))

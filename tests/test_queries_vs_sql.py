@@ -63,6 +63,9 @@ QUERIES = {
     "dq_table_populated": pipeline.dq_table_populated,
     "commit_snapshot_stream": streams.commit_snapshot_stream,
     "log_stream_ingest": streams.log_stream_ingest,
+    "landing_delay_by_repo": reports.landing_delay_by_repo,
+    "bot_commit_share": reports.bot_commit_share,
+    "log_error_rate": logs.log_error_rate,
 }
 
 STREAM_TWINS = {"log_level_counts": streams.log_level_counts_stream}
