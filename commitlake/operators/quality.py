@@ -312,21 +312,22 @@ def quality_profile(raw: DataFrame, key: str, columns: tuple[str, ...]) -> dict:
         F.count_if(~sha_is_valid(F.col(key))).alias("bad_sha"),
         *[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in columns],
     )
-    row = per_key.agg(
+    totals = per_key.agg(
         F.coalesce(F.sum("n"), F.lit(0)).alias("total_rows"),
         F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("duplicate_count"),
         F.coalesce(F.sum("bad_sha"), F.lit(0)).alias("invalid_sha"),
         *[F.coalesce(F.sum(f"null_{c}"), F.lit(0)).alias(f"null_{c}") for c in columns],
-    ).first()
-    profile = row.asDict()
-    profile["sample_duplicates"] = [
-        r[0]
-        for r in per_key.where((F.col("n") > 1) & F.col(key).isNotNull())
-        .select(F.col(key).cast("string"))
-        .orderBy(key)
+    )
+    samples = (
+        per_key.where((F.col("n") > 1) & F.col(key).isNotNull())
+        .select(F.col(key).cast("string").alias("sample"))
+        .orderBy("sample")
         .limit(5)
-        .collect()
-    ]
+    )
+    rows = totals.unionByName(samples, allowMissingColumns=True).collect()
+    profile = next(r for r in rows if r["total_rows"] is not None).asDict()
+    profile["sample_duplicates"] = sorted(r["sample"] for r in rows if r["sample"] is not None)
+    profile.pop("sample", None)
     return profile
 
 
