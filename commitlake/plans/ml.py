@@ -8,6 +8,7 @@ sees the same rows.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import uuid
 from dataclasses import dataclass
 
@@ -23,6 +24,8 @@ from commitlake.sources.warehouse import RUNS, Warehouse
 
 EXPERIMENT = "commit-analysis"
 
+log = logging.getLogger(__name__)
+
 
 @dataclass
 class Fitted:
@@ -115,15 +118,24 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return ml.feature_importance(spark, f.model, f.names)
 
 
-def save_model(model: PipelineModel, path: str) -> str:
+def save_model(model: PipelineModel, path: str, artifact_path: str | None = None) -> str:
+    """Write the fitted pipeline (scaler stage and forest) to ``path``; then, best effort,
+    a copy to ``artifact_path``. A failed copy is logged, never raised."""
     model.write().overwrite().save(path)
+    if artifact_path:
+        try:
+            model.write().overwrite().save(artifact_path)
+        except Exception as error:
+            log.warning("copying the model to %s failed: %s", artifact_path, error)
     return path
 
 
-def model_persist(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+def model_persist(
+    spark: SparkSession, data_dir: str, path: str | None = None, artifact_path: str | None = None
+) -> DataFrame:
     """Save the fitted scaler and forest, load them back, and compare predictions row by row."""
     f = _require(spark, data_dir)
-    path = save_model(f.model, path or session.fresh_location(spark, "model"))
+    path = save_model(f.model, path or session.fresh_location(spark, "model"), artifact_path)
     reloaded = PipelineModel.load(path)
     matrix = f.split.select("commit_sha", "label", "features")
     first = (
@@ -238,7 +250,7 @@ def train_and_record(
         return spark.createDataFrame([], TRAINING_RESULT), None
     started = dt.datetime.now(dt.timezone.utc)
     run = evaluate(spark, f)
-    save_model(f.model, f"{model_root}/{run.run_id}")
+    save_model(f.model, f"{model_root}/{run.run_id}", f"{model_root}/artifacts/{run.run_id}")
     record_run(warehouse, run, experiment, started=started)
     warehouse.replace(RUNS, "feature_importance", ml.feature_importance(spark, f.model, f.names).withColumn(
         "run_uuid", F.lit(run.run_id)

@@ -118,3 +118,10 @@ def test_single_class_trains_nothing(spark):
     rows = spark.createDataFrame([(f"{i}", 1, 0) for i in range(10)], "commit_sha string, message_length int, is_merge int")
     assert ml_jobs.fit(rows) is None
     session.checkpoint_root(spark)
+
+
+def test_failed_artifact_copy_is_reported_not_raised(spark, data_root, fitted, tmp_path):
+    blocker = tmp_path / "not-a-folder"
+    blocker.write_text("a file where the copy should go")
+    path = ml_jobs.save_model(fitted.model, str(tmp_path / "model"), str(blocker / "copy"))
+    assert path == str(tmp_path / "model")
