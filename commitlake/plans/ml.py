@@ -119,12 +119,13 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def save_model(model: PipelineModel, path: str, artifact_path: str | None = None) -> str:
-    """Write the fitted pipeline (scaler stage and forest) to ``path``; then, best effort,
-    a copy to ``artifact_path``. A failed copy is logged, never raised."""
-    model.write().overwrite().save(path)
+    """Write the fitted pipeline (scaler stage and forest) to a new ``path``; then, best
+    effort, a copy to ``artifact_path``. A failed copy is logged, never raised. Existing
+    paths are never overwritten."""
+    model.write().save(path)
     if artifact_path:
         try:
-            model.write().overwrite().save(artifact_path)
+            model.write().save(artifact_path)
         except Exception as error:
             log.warning("copying the model to %s failed: %s", artifact_path, error)
     return path
@@ -135,7 +136,7 @@ def model_persist(
 ) -> DataFrame:
     """Save the fitted scaler and forest, load them back, and compare predictions row by row."""
     f = _require(spark, data_dir)
-    path = save_model(f.model, path or session.fresh_location(spark, "model"), artifact_path)
+    path = save_model(f.model, path or f"{session.fresh_location(spark, 'model')}/pipeline", artifact_path)
     reloaded = PipelineModel.load(path)
     matrix = f.split.select("commit_sha", "label", "features")
     first = (
@@ -285,7 +286,7 @@ def score(model: PipelineModel, feature_rows: DataFrame) -> DataFrame:
 def score_new_commits(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Score the newest snapshot's commits with the persisted classifier."""
     f = _require(spark, data_dir)
-    path = save_model(f.model, session.fresh_location(spark, "model"))
+    path = save_model(f.model, f"{session.fresh_location(spark, 'model')}/pipeline")
     docs = commit_docs(spark, data_dir)
     newest = snapshots.latest_snapshot_scan(docs)
     rows = features.ml_features(transform.transform_commits(newest, as_of))

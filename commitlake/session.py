@@ -18,11 +18,18 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Results are defined in UTC. Adaptive execution coalesces small shuffle partitions and splits
+# skewed join partitions: a hot author key (the '' email every missing address becomes, or a
+# bot account) can hold a third of all rows, so a join partition counts as skewed at 4x the
+# median and 64 MB, and the split is applied even when it needs an extra shuffle.
 _SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
 

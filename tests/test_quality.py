@@ -127,3 +127,12 @@ def test_gate_passes_clean_data_with_a_warning(spark):
     result = quality.run_quality_gate(raw)
     assert result.passed
     assert result.report.first()["warnings"] == 1
+
+
+def test_gate_with_missing_required_column_skips_sha_and_type_checks(spark):
+    rows = [doc(sha=f"{i:040x}") for i in range(12)]
+    raw = transform.transform_commits(docs_frame(spark, rows), AS_OF).drop("committer_date")
+    result = quality.run_quality_gate(raw, fail_on_error=False)
+    statuses = {r["check"]: (r["status"], r["message"]) for r in result.results.collect()}
+    assert statuses["schema_validation"][0] == "FAILED" and "committer_date" in statuses["schema_validation"][1]
+    assert not result.passed

@@ -129,3 +129,14 @@ def test_full_run_stops_at_the_first_failed_stage(spark, data_dir):
         assert all(s == "SUCCEEDED" for s in order[:cut]) and all(s == "SKIPPED" for s in order[cut + 1:])
     else:
         assert all(s == "SUCCEEDED" for s in order)
+
+
+def test_log_search_by_exact_name_or_whole_name_regex(spark, data_dir):
+    entries = logs.log_entries(spark.read.parquet(table_path(data_dir, "log_lines")))
+    exact = logs.log_search(entries, container="analytics-pipeline", contains=None)
+    regex = logs.log_search(entries, container=None, container_regex="analytics-pipe.*", contains=None)
+    partial = logs.log_search(entries, container=None, container_regex="pipeline", contains=None)
+    assert exact.count() == regex.count() > 0
+    assert partial.count() == entries.where(F.col("container_name") == "pipeline").count()
+    hits = logs.log_search(entries).collect()
+    assert all("ERROR" in r["message"] and r["container_name"] == "analytics-pipeline" for r in hits)
