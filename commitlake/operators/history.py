@@ -48,6 +48,14 @@ def upsert(history: DataFrame, batch: DataFrame) -> DataFrame:
     return best.select("commit_sha", *[F.col(f"v.{c}").alias(c) for c in history.columns[1:]])
 
 
+HISTORY_BUCKETS = 256
+
+
+def sha_bucket(buckets: int = HISTORY_BUCKETS) -> F.Column:
+    """The history partition of a commit: a hash bucket of its sha."""
+    return F.pmod(F.xxhash64(F.col("commit_sha")), F.lit(buckets)).cast("int")
+
+
 def repo_daily_activity(history: DataFrame) -> DataFrame:
     """Per (repository, commit date): commits, true merges, distinct authors and comments."""
     per_author = history.groupBy("source_repository", "commit_date", author_key(F.col("author_email")).alias("a")).agg(

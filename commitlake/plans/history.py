@@ -3,9 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from commitlake import session
 from commitlake.operators import history, identity, sketches, transform
 from commitlake.plans.commits import DEFAULT_AS_OF, commit_docs, raw_commits
+from commitlake.sources.warehouse import RAW, Warehouse
+
+HISTORY_TABLE = "commit_history"
 
 
 def commit_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,6 +25,44 @@ def commit_history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.commit_history_upsert(commit_versions(spark, data_dir))
 
 
+def upsert_history(
+    warehouse: Warehouse, versions: DataFrame, buckets: int = history.HISTORY_BUCKETS
+) -> None:
+    """Upsert a batch of commit versions into the stored history, keyed by commit_sha.
+
+    The history table is partitioned by a hash bucket of the sha. A batch reads and rewrites
+    only the buckets its shas fall in (dynamic partition overwrite), so the cost follows the
+    batch, not the whole history. New shas are inserted; an existing sha is replaced only by a
+    newer version (landing time, then ingestion stamp, then comment count). The merged rows are
+    checkpointed before the write, so the table is never overwritten while it is being read.
+    """
+    spark = warehouse.spark
+    columns = versions.columns
+    batch = versions.where(F.col("commit_sha").isNotNull())
+    table = warehouse.table(RAW, HISTORY_TABLE)
+    if not warehouse.exists(RAW, HISTORY_TABLE):
+        warehouse.ensure(RAW)
+        first = history.upsert(batch.limit(0), batch).withColumn("sha_bucket", history.sha_bucket(buckets))
+        first.write.partitionBy("sha_bucket").saveAsTable(table)
+        return
+    stored = warehouse.read(RAW, HISTORY_TABLE)
+    touched = batch.select(history.sha_bucket(buckets).alias("sha_bucket")).distinct()
+    current = stored.join(F.broadcast(touched), "sha_bucket", "left_semi").select(*columns)
+    merged = history.upsert(current, batch).withColumn("sha_bucket", history.sha_bucket(buckets))
+    merged = session.checkpoint(merged.select(*stored.columns))
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        merged.write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+
+
+def read_history(warehouse: Warehouse) -> DataFrame:
+    """The stored history in the columns of the one-pass result."""
+    return warehouse.read(RAW, HISTORY_TABLE).select(*history.HISTORY_COLUMNS)
+
+
 def repo_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per repository and day: commits, merges, distinct authors and comments."""
     return history.repo_daily_activity(commit_history_upsert(spark, data_dir))

@@ -39,3 +39,20 @@ def start_snapshot_history(
 
 def read_history(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.parquet(store).select(*RAW_COMMIT_COLUMNS, "snapshot_object")
+
+
+def start_history_upsert(
+    docs: DataFrame, as_of: dt.datetime, warehouse, checkpoint: str, available_now: bool = True
+):
+    """Upsert each arriving batch of documents into the stored commit history (one current row
+    per sha). Replaying a batch after a failure is harmless: the upsert keeps the newest
+    version, so applying the same versions twice changes nothing."""
+    from commitlake.plans.history import upsert_history
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        versions = transform.transform_commits(batch, as_of, keep=("snapshot_object", "object_modified_at"))
+        upsert_history(warehouse, versions)
+
+    writer = docs.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
+    return writer.start()

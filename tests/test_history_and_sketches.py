@@ -74,3 +74,22 @@ def test_heavy_hitters(spark, data_dir):
     got = {r["author"]: r["rows_estimate"] for r in sketches.approx_top_authors(raw).collect()}
     assert all(a in got for a, c in exact.items() if c >= 0.01 * n)
     assert all(exact[a] >= 0.009 * n and abs(c - exact[a]) <= 0.001 * n for a, c in got.items())
+
+
+def test_stored_history_upserted_batch_by_batch_equals_one_pass(spark, data_dir):
+    from commitlake.plans import pipeline
+
+    versions = history_jobs.commit_versions(spark, data_dir).cache()
+    wh = pipeline.new_warehouse(spark, "history-test")
+    groups = (
+        versions.select("snapshot_object", "object_modified_at").distinct()
+        .orderBy("object_modified_at", "snapshot_object").collect()
+    )
+    chunk = max(1, len(groups) // 4)
+    for i in range(0, len(groups), chunk):
+        batch = versions.where(F.col("snapshot_object").isin([g[0] for g in groups[i:i + chunk]]))
+        history_jobs.upsert_history(wh, batch, buckets=16)
+    stored = history_jobs.read_history(wh)
+    one_pass = history.commit_history_upsert(versions)
+    assert sorted(map(tuple, stored.collect()), key=str) == sorted(map(tuple, one_pass.collect()), key=str)
+    versions.unpersist()

@@ -140,3 +140,23 @@ def test_log_search_by_exact_name_or_whole_name_regex(spark, data_dir):
     assert partial.count() == entries.where(F.col("container_name") == "pipeline").count()
     hits = logs.log_search(entries).collect()
     assert all("ERROR" in r["message"] and r["container_name"] == "analytics-pipeline" for r in hits)
+
+
+def test_history_upsert_stream_with_restart_equals_one_pass(spark, data_dir):
+    from commitlake.operators import history
+    from commitlake.plans import history as history_jobs
+
+    src = tempfile.mkdtemp(prefix="upsert-in-")
+    out = tempfile.mkdtemp(prefix="upsert-out-")
+    split_into_files(table_path(data_dir, "commit_docs"), src, 3)
+    schema = spark.read.parquet(src).schema
+    wh = pipeline.new_warehouse(spark, "upsert-stream-test")
+    for per_trigger in (1, 2):
+        q = snapshot_streams.start_history_upsert(
+            snapshot_streams.read_snapshot_stream(spark, src, schema, max_files_per_trigger=per_trigger),
+            AS_OF, wh, f"{out}/cp",
+        )
+        q.awaitTermination()
+    stored = history_jobs.read_history(wh)
+    one_pass = history.commit_history_upsert(history_jobs.commit_versions(spark, data_dir))
+    assert rows(stored) == rows(one_pass)
