@@ -45,8 +45,10 @@ def log_parse(relabeled: DataFrame) -> DataFrame:
     time is used.
     """
     doc = F.try_parse_json(F.col("line"))
+    # Valid JSON that opens with '{' and closes with '}' (nothing after it) is one object.
     is_object = F.coalesce(
-        F.schema_of_variant(doc).startswith("OBJECT") & F.col("line").rlike(r"\}[ \t\r\n]*\z"), F.lit(False)
+        doc.isNotNull() & F.col("line").rlike(r"^[ \t\r\n]*\{") & F.col("line").rlike(r"\}[ \t\r\n]*\z"),
+        F.lit(False),
     )
     level = F.try_variant_get(doc, "$.level", "string")
     message = F.try_variant_get(doc, "$.message", "string")

@@ -20,7 +20,9 @@ def body_document(body: Column) -> Column:
 
 def is_json_array(doc: Column, body: Column) -> Column:
     """The body is exactly one JSON array (nothing but white space after its closing bracket)."""
-    return F.coalesce(F.schema_of_variant(doc).startswith("ARRAY") & body.rlike(r"\][ \t\r\n]*\z"), F.lit(False))
+    return F.coalesce(
+        doc.isNotNull() & body.rlike(r"^[ \t\r\n]*\[") & body.rlike(r"\][ \t\r\n]*\z"), F.lit(False)
+    )
 
 
 def succeeded(status: Column, doc: Column, body: Column) -> Column:
