@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from pyspark.sql import types as T
 
 from commitlake.functions.patterns import EMAIL_ADDRESS, SHA
 from commitlake.functions.text import strip_whitespace
+from commitlake.schemas import RAW_COMMIT_COLUMNS
 
 # Columns a commit table must have for the checks to run, in report order.
 REQUIRED_COLUMNS = (
@@ -42,6 +44,8 @@ NOT_NULL_COLUMNS = {
 
 PASSED, FAILED, WARNING = "PASSED", "FAILED", "WARNING"
 
+log = logging.getLogger(__name__)
+
 
 def _status(failed) -> F.Column:
     return F.when(failed, F.lit(FAILED)).otherwise(F.lit(PASSED))
@@ -219,6 +223,25 @@ def dq_row_contract(raw: DataFrame) -> DataFrame:
     )
 
 
+CONTRACT_TABLE = "commits_checked"
+CONTRACT_COLUMNS = RAW_COMMIT_COLUMNS + ["valid", "violations"]
+
+
+def split_by_contract(warehouse, checked: DataFrame) -> None:
+    """Write checked rows once, partitioned by ``valid``: ``valid=true`` is the accepted
+    output, ``valid=false`` the quarantine with each row's violations."""
+    warehouse.ensure("raw")
+    checked.write.mode("overwrite").partitionBy("valid").saveAsTable(warehouse.table("raw", CONTRACT_TABLE))
+
+
+def accepted_rows(warehouse) -> DataFrame:
+    return warehouse.read("raw", CONTRACT_TABLE).where(F.col("valid")).select(*RAW_COMMIT_COLUMNS)
+
+
+def quarantined_rows(warehouse) -> DataFrame:
+    return warehouse.read("raw", CONTRACT_TABLE).where(~F.col("valid")).select(*RAW_COMMIT_COLUMNS, "violations")
+
+
 def dq_unique(df: DataFrame, key: str = "commit_sha", count_null: bool = False) -> DataFrame:
     """Key values that occur in more than one row, with their row count."""
     repeated = key_counts(df, key).where(F.col("n") > 1)
@@ -424,6 +447,12 @@ def run_quality_gate(
         "check string, status string, message string, details string",
     )
     passed = all(s != FAILED for _, s, _, _ in rows)
+    statuses = [s for _, s, _, _ in rows]
+    log.info(
+        "quality gate: %d checks, %d passed, %d failed, %d warnings, success rate %.2f%%",
+        len(rows), statuses.count(PASSED), statuses.count(FAILED), statuses.count(WARNING),
+        100.0 * statuses.count(PASSED) / len(rows),
+    )
     result = GateResult(results=results, report=dq_report(results), passed=passed)
     if not passed and fail_on_error:
         raise QualityGateFailed(result)

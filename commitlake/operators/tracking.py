@@ -15,6 +15,19 @@ def recent_runs(runs: DataFrame, k: int = 5) -> DataFrame:
     ).limit(k)
 
 
+def experiments(runs: DataFrame) -> DataFrame:
+    """The experiments with their run counts and first and latest start times, newest first."""
+    return (
+        runs.groupBy("experiment")
+        .agg(
+            F.count(F.lit(1)).alias("runs"),
+            F.min("start_time").alias("first_start"),
+            F.max("start_time").alias("latest_start"),
+        )
+        .orderBy(F.col("latest_start").desc(), "experiment")
+    )
+
+
 def run_params_latest(runs: DataFrame, params: DataFrame, k: int = 20) -> DataFrame:
     """Parameters of the most recently started runs, newest first, first k rows."""
     return (

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from commitlake import session
+from commitlake.sources.warehouse import RAW, Warehouse
+
 from commitlake.operators import marts, quality
 from commitlake.plans.commits import DEFAULT_AS_OF, raw_commits, staged_commits
 
@@ -51,9 +55,12 @@ def dq_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.report
 
 
-def dq_row_contract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw row with its field-contract violations."""
-    return quality.dq_row_contract(raw_commits(spark, data_dir))
+def dq_row_contract(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Every raw row with its field-contract violations; valid rows land in the accepted table
+    and rejected rows, with their violations, in the quarantine table."""
+    wh = warehouse or Warehouse(spark, session.fresh_location(spark, "contract"), namespace=f"w{uuid.uuid4().hex[:8]}_")
+    quality.split_by_contract(wh, quality.dq_row_contract(raw_commits(spark, data_dir)))
+    return wh.read(RAW, quality.CONTRACT_TABLE).select(*quality.CONTRACT_COLUMNS)
 
 
 def dq_unique(spark: SparkSession, data_dir: str, count_null: bool = False) -> DataFrame:

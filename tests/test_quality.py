@@ -136,3 +136,15 @@ def test_gate_with_missing_required_column_skips_sha_and_type_checks(spark):
     statuses = {r["check"]: (r["status"], r["message"]) for r in result.results.collect()}
     assert statuses["schema_validation"][0] == "FAILED" and "committer_date" in statuses["schema_validation"][1]
     assert not result.passed
+
+
+def test_contract_split_writes_accepted_and_quarantined_rows(spark):
+    from commitlake.plans import pipeline
+
+    rows = [doc(), doc(sha="abc", message=None), doc(sha="b" * 40)]
+    raw = transform.transform_commits(docs_frame(spark, rows), AS_OF)
+    wh = pipeline.new_warehouse(spark, "contract-test")
+    quality.split_by_contract(wh, quality.dq_row_contract(raw))
+    assert quality.accepted_rows(wh).count() == 2
+    bad = quality.quarantined_rows(wh).collect()
+    assert [(r["commit_sha"], r["violations"]) for r in bad] == [("abc", ["commit_sha", "commit_message"])]

@@ -160,3 +160,12 @@ def test_history_upsert_stream_with_restart_equals_one_pass(spark, data_dir):
     stored = history_jobs.read_history(wh)
     one_pass = history.commit_history_upsert(history_jobs.commit_versions(spark, data_dir))
     assert rows(stored) == rows(one_pass)
+
+
+def test_experiment_listing_counts_every_run(spark, data_dir):
+    from commitlake.operators import tracking
+
+    runs = spark.read.parquet(table_path(data_dir, "runs"))
+    listed = tracking.experiments(runs).collect()
+    assert sum(r["runs"] for r in listed) == runs.count()
+    assert [r["latest_start"] for r in listed] == sorted((r["latest_start"] for r in listed), reverse=True)
