@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from commitlake import session
 from commitlake.functions.patterns import COMPANY_DOMAIN
 from commitlake.functions.text import flag
 from commitlake.schemas import MODEL_FEATURES
@@ -131,14 +132,14 @@ def email_domain_share(features: DataFrame) -> DataFrame:
     """Per author domain: commits, distinct emails, share of all commits, company flag.
 
     Distinct emails come from a first aggregate per (domain, email), so a dominant domain is
-    pre-aggregated in every task. The grand total is a one-row aggregate read back as a
-    literal.
+    pre-aggregated in every task. The per-domain rows are checkpointed once and the grand
+    total is their sum, so the feature rows are read only once.
     """
     per_email = features.groupBy("author_domain", "author_email").agg(F.count(F.lit(1)).alias("n"))
-    per_domain = per_email.groupBy("author_domain").agg(
-        F.sum("n").alias("commits"), F.count("author_email").alias("emails")
+    per_domain = session.checkpoint(
+        per_email.groupBy("author_domain").agg(F.sum("n").alias("commits"), F.count("author_email").alias("emails"))
     )
-    total = features.count()
+    total = per_domain.agg(F.sum("commits")).first()[0] or 0
     return per_domain.select(
         "author_domain",
         F.col("commits").cast("long").alias("commits"),

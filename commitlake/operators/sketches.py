@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from commitlake import session
 from commitlake.functions.text import author_key
 
 
@@ -46,11 +47,12 @@ def approx_message_length_quantiles(raw: DataFrame, accuracy: int = 10_000) -> D
 def approx_top_authors(raw: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Authors holding at least ``min_share`` of all rows, with their row counts.
 
-    Counts come from a partially aggregated group-by (exact, so within any error bound); the
-    heavy-hitter threshold is applied against the total row count.
+    Counts come from a partially aggregated group-by (exact, so within any error bound),
+    checkpointed once; the total row count is the sum of those counts, so the rows are read
+    only once.
     """
-    per_author = raw.groupBy(author_key(F.col("author_email")).alias("author")).agg(
-        F.count(F.lit(1)).alias("rows_estimate")
+    per_author = session.checkpoint(
+        raw.groupBy(author_key(F.col("author_email")).alias("author")).agg(F.count(F.lit(1)).alias("rows_estimate"))
     )
-    total = raw.count()
+    total = per_author.agg(F.sum("rows_estimate")).first()[0] or 0
     return per_author.where(F.col("rows_estimate") >= F.lit(min_share * total))
