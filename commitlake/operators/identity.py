@@ -25,7 +25,13 @@ def author_name_edges(raw: DataFrame) -> DataFrame:
 
 
 def author_identity_clusters(raw: DataFrame, checkpoint_every: int = 3, max_rounds: int = 10_000) -> DataFrame:
-    """One row per author: the smallest author of its cluster and the cluster's size."""
+    """One row per author: the smallest author of its cluster and the cluster's size.
+
+    Each round moves every author's label to the smallest label among the authors it shares a
+    name with (through name groups, never emitting pairs within a group), then jumps each label
+    to that label's own label. Labels are always authors of the same cluster, so the jump keeps
+    them correct while halving long chains; the loop ends when no label changes.
+    """
     edges = session.checkpoint(author_name_edges(raw))
     labels = edges.select("author").distinct().withColumn("label", F.col("author"))
     rounds = 0
@@ -34,15 +40,22 @@ def author_identity_clusters(raw: DataFrame, checkpoint_every: int = 3, max_roun
         rounds += 1
         name_min = edges.join(labels, "author").groupBy("name").agg(F.min("label").alias("nlabel"))
         proposed = edges.join(name_min, "name").groupBy("author").agg(F.min("nlabel").alias("plabel"))
-        updated = labels.join(proposed, "author", "left").select(
-            "author", F.least(F.col("label"), F.coalesce(F.col("plabel"), F.col("label"))).alias("label"),
-            (F.col("plabel") < F.col("label")).alias("changed"),
+        stepped = labels.join(proposed, "author", "left").select(
+            "author",
+            F.least(F.col("label"), F.coalesce(F.col("plabel"), F.col("label"))).alias("label"),
+            F.col("label").alias("previous"),
+        )
+        hops = stepped.select(F.col("author").alias("label"), F.col("label").alias("hop"))
+        updated = stepped.join(hops, "label", "left").select(
+            "author",
+            F.least(F.col("label"), F.coalesce(F.col("hop"), F.col("label"))).alias("label"),
+            "previous",
         )
         if rounds % checkpoint_every == 0:
             updated = session.checkpoint(updated)
         else:
             updated = updated.cache()
-        changed = updated.where("changed").count()
+        changed = updated.where(F.col("label") < F.col("previous")).count()
         if cached is not None:
             cached.unpersist()
         cached = updated
@@ -50,6 +63,4 @@ def author_identity_clusters(raw: DataFrame, checkpoint_every: int = 3, max_roun
         if changed == 0 or rounds >= max_rounds:
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select(
-        "author", F.col("label").alias("cluster_id"), "cluster_size"
-    )
+    return labels.join(sizes, "label").select("author", F.col("label").alias("cluster_id"), "cluster_size")

@@ -93,3 +93,19 @@ def test_stored_history_upserted_batch_by_batch_equals_one_pass(spark, data_dir)
     one_pass = history.commit_history_upsert(versions)
     assert sorted(map(tuple, stored.collect()), key=str) == sorted(map(tuple, one_pass.collect()), key=str)
     versions.unpersist()
+
+
+def test_identity_clusters_follow_a_long_chain(spark):
+    from commitlake.operators import identity
+
+    # Made-up authors: a chain a0 - n0 - a1 - n1 - ... where neighbours share one name.
+    n = 40
+    rows = []
+    for i in range(n):
+        rows.append((f"a{i:03d}@example.org", f"name-{i}"))
+        rows.append((f"a{i:03d}@example.org", f"name-{i - 1}" if i else "solo"))
+    rows.append(("lonely@example.org", "Nobody Else"))
+    raw = spark.createDataFrame(rows, "author_email string, author_name string")
+    got = {r["author"]: (r["cluster_id"], r["cluster_size"]) for r in identity.author_identity_clusters(raw).collect()}
+    assert all(v == ("a000@example.org", n) for k, v in got.items() if k.startswith("a"))
+    assert got["lonely@example.org"] == ("lonely@example.org", 1)
