@@ -41,3 +41,11 @@ def test_results_do_not_depend_on_input_partitioning(spark, data_dir):
 
     frame = docs(spark, data_dir)
     assert mart(frame) == mart(frame.repartition(7))
+
+
+def test_command_line_runs_a_job_and_writes_parquet(spark, data_dir, tmp_path):
+    from commitlake.__main__ import main
+
+    out = tmp_path / "merge_distribution"
+    main(["reports.merge_distribution", data_dir, "--out", str(out)])
+    assert spark.read.parquet(str(out)).count() == 1
