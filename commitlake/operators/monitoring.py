@@ -62,3 +62,46 @@ def log_error_rate(entries: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("entries"),
         F.count_if(is_error).alias("errors"),
     ).withColumn("error_pct", F.col("errors") * F.lit(100.0) / F.col("entries"))
+
+
+REBASE_AFTER_DAYS = 30
+
+
+def commit_relanding(versions: DataFrame) -> DataFrame:
+    """Per repository: distinct commits, commits landed in more than one snapshot, commits
+    whose comment count changed between landings, and the most landings of one commit.
+
+    ``versions`` are raw commit rows with their ``snapshot_object``; rows without a sha are
+    left out. Rows are first reduced per (repository, sha), so no commit is held whole in a
+    task beyond its own copies.
+    """
+    per_commit = (
+        versions.where(F.col("commit_sha").isNotNull())
+        .groupBy("source_repository", "commit_sha")
+        .agg(
+            F.count_distinct("snapshot_object").alias("landings"),
+            F.min("comment_count").alias("low"),
+            F.max("comment_count").alias("high"),
+        )
+    )
+    return per_commit.groupBy("source_repository").agg(
+        F.count(F.lit(1)).alias("commits"),
+        F.count_if(F.col("landings") > 1).alias("relanded"),
+        F.count_if(F.col("high") > F.col("low")).alias("comment_count_changed"),
+        F.max("landings").cast("long").alias("max_landings"),
+    )
+
+
+def rebased_commits(raw: DataFrame, after_days: int = REBASE_AFTER_DAYS) -> DataFrame:
+    """Per repository: rows with both dates, rows committed more than ``after_days`` days after
+    they were authored (rebases, cherry-picks), and the largest such gap in days."""
+    gap_days = (F.unix_micros(F.col("committer_date")) - F.unix_micros(F.col("author_date"))) / F.lit(86_400_000_000.0)
+    return (
+        raw.select("source_repository", gap_days.alias("gap_days"))
+        .groupBy("source_repository")
+        .agg(
+            F.count("gap_days").alias("dated_rows"),
+            F.count_if(F.col("gap_days") > after_days).alias("rebased_rows"),
+            F.max("gap_days").alias("max_gap_days"),
+        )
+    )

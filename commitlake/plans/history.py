@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commitlake import session
-from commitlake.operators import history, identity, sketches, transform
+from commitlake.operators import history, identity, monitoring, sketches, transform
 from commitlake.plans.commits import DEFAULT_AS_OF, commit_docs, raw_commits
 from commitlake.sources.warehouse import RAW, Warehouse
 
@@ -91,3 +91,13 @@ def approx_top_authors(spark: SparkSession, data_dir: str) -> DataFrame:
 def author_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Emails linked through shared author names, as clusters."""
     return identity.author_identity_clusters(raw_commits(spark, data_dir))
+
+
+def commit_relanding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per repository, how many commits were landed again and had their comment count change."""
+    return monitoring.commit_relanding(commit_versions(spark, data_dir))
+
+
+def rebased_commits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per repository, commits committed more than thirty days after they were authored."""
+    return monitoring.rebased_commits(raw_commits(spark, data_dir))

@@ -66,6 +66,8 @@ QUERIES = {
     "landing_delay_by_repo": reports.landing_delay_by_repo,
     "bot_commit_share": reports.bot_commit_share,
     "log_error_rate": logs.log_error_rate,
+    "commit_relanding": history.commit_relanding,
+    "rebased_commits": history.rebased_commits,
 }
 
 STREAM_TWINS = {"log_level_counts": streams.log_level_counts_stream}
