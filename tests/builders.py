@@ -4,8 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from commitlake.schemas import COMMIT_DOCUMENT
-
 DOC_SCHEMA = (
     "sha string, commit struct<author: struct<name: string, email: string, date: string>, "
     "committer: struct<name: string, email: string, date: string>, message: string, comment_count: bigint>, "
@@ -44,5 +42,4 @@ def doc(
 
 
 def docs_frame(spark, rows):
-    assert COMMIT_DOCUMENT is not None
     return spark.createDataFrame(rows, DOC_SCHEMA)
