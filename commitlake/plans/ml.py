@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commitlake import session
-from commitlake.operators import features, ml, tracking, transform
+from commitlake.operators import features, ml, transform
 from commitlake.plans.commits import DEFAULT_AS_OF, commit_docs, raw_commits
 from commitlake.sources import snapshots
 from commitlake.sources.warehouse import RUNS, Warehouse

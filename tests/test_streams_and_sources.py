@@ -1,6 +1,5 @@
 """Streams against batch results (with a restart), the REST source, and the warehouse jobs."""
 
-import datetime as dt
 import json
 import tempfile
 
