@@ -53,10 +53,9 @@ def log_tail(
     """A container's last hour of entries, newest first; by default up to its newest entry."""
     entries = logs.log_entries(log_lines(spark, data_dir))
     if end is None:
-        end = (
-            entries.where(F.col("container_name") == container).agg(F.max("event_time")).first()[0]
-            or dt.datetime(1970, 1, 1)
-        ).replace(tzinfo=dt.timezone.utc)
+        end = session.newest_instant(entries.where(F.col("container_name") == container), "event_time") or (
+            dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+        )
     return logs.log_tail(entries, end, container, limit)
 
 

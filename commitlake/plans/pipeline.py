@@ -219,8 +219,8 @@ def run_pipeline(spark: SparkSession, data_dir: str, warehouse: Warehouse, landi
     statuses: list[tuple[str, int, str]] = []
     failed = False
     docs = commit_docs(spark, data_dir)
-    newest = docs.agg(F.max("object_modified_at")).first()[0]
-    as_of = max(DEFAULT_AS_OF, (newest + dt.timedelta(minutes=1)).replace(tzinfo=dt.timezone.utc)) if newest else DEFAULT_AS_OF
+    newest = session.newest_instant(docs, "object_modified_at")
+    as_of = max(DEFAULT_AS_OF, newest + dt.timedelta(minutes=1)) if newest else DEFAULT_AS_OF
 
     def ingest():
         ingest_responses(spark, read_table(spark, data_dir, "api_responses"), as_of, landing_root)
@@ -326,8 +326,8 @@ def warehouse_integration_checks(spark: SparkSession, data_dir: str) -> DataFram
     """Run the full pipeline into a fresh warehouse, then check what it published."""
     wh = new_warehouse(spark)
     run_pipeline(spark, data_dir, wh, f"{wh.location}/landing")
-    raw_loaded = wh.read(RAW, RAW_TABLE).agg(F.max("loaded_at")).first()[0] if wh.exists(RAW, RAW_TABLE) else None
-    as_of = raw_loaded.replace(tzinfo=dt.timezone.utc) if raw_loaded else DEFAULT_AS_OF
+    raw_loaded = session.newest_instant(wh.read(RAW, RAW_TABLE), "loaded_at") if wh.exists(RAW, RAW_TABLE) else None
+    as_of = raw_loaded or DEFAULT_AS_OF
     return integration_checks(wh, as_of)
 
 

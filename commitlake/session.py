@@ -82,3 +82,19 @@ def checkpoint(df):
     materialised = df.checkpoint(eager=True)
     df.unpersist()
     return materialised
+
+
+def newest_instant(df, column: str):
+    """The greatest value of a timestamp column as an aware UTC datetime (None when empty).
+
+    Read as epoch microseconds so the result does not depend on the local time zone of the
+    Python process.
+    """
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    micros = df.agg(F.max(F.unix_micros(F.col(column)))).first()[0]
+    if micros is None:
+        return None
+    return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=micros)
