@@ -158,8 +158,10 @@ def build_models(warehouse: Warehouse, mart_layer: str = MART_SCHEMA) -> ModelBu
     """Publish staging and the mart, then run the declared model tests."""
     stg, mart = publish_layers(warehouse, mart_layer)
     tests = model_tests(warehouse.read(RAW, RAW_TABLE), stg, mart).cache()
-    passed = tests.where(F.col("status") == "FAILED").isEmpty()
-    return ModelBuild(mart, tests, passed)
+    failing = tests.where(F.col("status") == "FAILED").collect()
+    for row in failing:
+        log.warning("model test %s failed on %d rows", row["test"], row["failing_rows"])
+    return ModelBuild(mart, tests, not failing)
 
 
 def warehouse_models_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,8 +216,18 @@ def landed_documents(spark: SparkSession, data_dir: str, landing_root: str) -> D
     return docs.unionByName(new.select(*docs.columns))
 
 
-def run_pipeline(spark: SparkSession, data_dir: str, warehouse: Warehouse, landing_root: str) -> DataFrame:
-    """Run the six stages in order; the first failure marks later stages SKIPPED."""
+def run_pipeline(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse, landing_root: str, start_at: str = STAGES[0]
+) -> DataFrame:
+    """Run the six stages in order; the first failure marks later stages SKIPPED.
+
+    Every stage reads only stored tables (the landing folder and the warehouse), so after a stop
+    the run can resume with ``start_at`` naming the first stage to run; stages before it are
+    not run again and are reported SKIPPED.
+    """
+    if start_at not in STAGES:
+        raise ValueError(f"unknown stage {start_at!r}; stages are {STAGES}")
+    first = STAGES.index(start_at)
     statuses: list[tuple[str, int, str]] = []
     failed = False
     docs = commit_docs(spark, data_dir)
@@ -248,7 +260,7 @@ def run_pipeline(spark: SparkSession, data_dir: str, warehouse: Warehouse, landi
         return True
 
     for position, (stage, step) in enumerate(zip(STAGES, (ingest, load, validate, models, feats, train)), start=1):
-        if failed:
+        if failed or position - 1 < first:
             statuses.append((stage, position, "SKIPPED"))
             continue
         try:

@@ -168,3 +168,15 @@ def test_experiment_listing_counts_every_run(spark, data_dir):
     listed = tracking.experiments(runs).collect()
     assert sum(r["runs"] for r in listed) == runs.count()
     assert [r["latest_start"] for r in listed] == sorted((r["latest_start"] for r in listed), reverse=True)
+
+
+def test_pipeline_resumes_from_a_stored_stage(spark, data_dir):
+    wh = pipeline.new_warehouse(spark, "resume-test")
+    landing = f"{wh.location}/landing"
+    first = {r["stage"]: r["status"] for r in pipeline.run_pipeline(spark, data_dir, wh, landing).collect()}
+    assert first["ingest"] == first["transform_load"] == "SUCCEEDED"
+    resumed = {r["stage"]: r["status"] for r in pipeline.run_pipeline(spark, data_dir, wh, landing, start_at="models").collect()}
+    assert [resumed[s] for s in pipeline.STAGES[:3]] == ["SKIPPED"] * 3
+    assert resumed["models"] in ("SUCCEEDED", "FAILED")
+    if resumed["models"] == "SUCCEEDED":
+        assert resumed["features"] == "SUCCEEDED" and wh.exists("analytics", pipeline.FEATURE_TABLE)
