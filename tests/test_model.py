@@ -125,3 +125,9 @@ def test_failed_artifact_copy_is_reported_not_raised(spark, data_root, fitted, t
     blocker.write_text("a file where the copy should go")
     path = ml_jobs.save_model(fitted.model, str(tmp_path / "model"), str(blocker / "copy"))
     assert path == str(tmp_path / "model")
+
+
+def test_split_rejects_rows_without_a_label(spark):
+    df = matrix_frame(spark, [("a", [1.0], 1.0), ("b", [2.0], None)])
+    with pytest.raises(ValueError):
+        ml.stratified_split(df)
