@@ -9,17 +9,19 @@ from commitlake import session
 from commitlake.functions.text import author_key
 
 
-def approx_distinct_authors(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per repository, a HyperLogLog++ estimate of distinct authors ('' excluded).
+def approx_distinct_authors(raw: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Per repository, a HyperLogLog estimate of distinct authors ('' excluded).
 
-    Each task keeps one fixed-size sketch per repository, so the shuffle carries sketches,
-    not authors; the estimate is deterministic for the same input.
+    Each task keeps one fixed-size DataSketches HLL sketch per repository (2**14 buckets, about
+    0.8% standard error, exact while a repository has few authors), so the shuffle carries
+    sketches, not authors. The estimate is deterministic for the same input, and the sketches
+    could be stored and merged for rollups over days or repositories.
     """
     return (
         raw.select("source_repository", author_key(F.col("author_email")).alias("author"))
         .where(F.col("author") != "")
         .groupBy("source_repository")
-        .agg(F.approx_count_distinct("author", rsd).alias("authors_estimate"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("author", lg_config_k)).alias("authors_estimate"))
     )
 
 
