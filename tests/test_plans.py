@@ -49,3 +49,19 @@ def test_command_line_runs_a_job_and_writes_parquet(spark, data_dir, tmp_path):
     out = tmp_path / "merge_distribution"
     main(["reports.merge_distribution", data_dir, "--out", str(out)])
     assert spark.read.parquet(str(out)).count() == 1
+
+
+def test_scans_read_only_the_nested_fields_a_query_needs(spark, data_dir):
+    from commitlake.operators import quality, reports
+
+    raw = transform.transform_commits(docs(spark, data_dir), DEFAULT_AS_OF)
+
+    def read_schema(df):
+        line = [line for line in plan_of(df).split("\n") if "ReadSchema" in line][0]
+        return line[line.index("ReadSchema"):]
+
+    stats = read_schema(features.author_stats(raw))
+    assert "email" in stats and "comment_count" in stats
+    assert "message" not in stats and "committer" not in stats and "name" not in stats
+    assert read_schema(quality.dq_sha_format(raw)) == "ReadSchema: struct<sha:string>"
+    assert read_schema(reports.merge_distribution(raw)) == "ReadSchema: struct<parents:array<struct<sha:string>>>"
