@@ -131,3 +131,13 @@ def test_split_rejects_rows_without_a_label(spark):
     df = matrix_frame(spark, [("a", [1.0], 1.0), ("b", [2.0], None)])
     with pytest.raises(ValueError):
         ml.stratified_split(df)
+
+
+def test_scaler_stage_matches_the_column_scaling(spark):
+    rows = [(f"{i}", [i * 1e-6, 1e7 + i, -3.5 * i], float(i % 2)) for i in range(12)]
+    split = ml.stratified_split(matrix_frame(spark, rows))
+    scaler = ml.fit_scaler(split)
+    staged = scaler.sql_stage().transform(split).select("commit_sha", F.array("_s0", "_s1", "_s2").alias("a"))
+    direct = split.select("commit_sha", scaler.scaled_array().alias("b"))
+    pairs = staged.join(direct, "commit_sha").collect()
+    assert pairs and all(r["a"] == pytest.approx(r["b"], rel=1e-12, abs=1e-12) for r in pairs)
