@@ -59,10 +59,37 @@ def start_level_counts(lines: DataFrame, store: str, checkpoint: str, available_
     return writer.start()
 
 
+def _compacted_through(spark: SparkSession, store: str) -> tuple[int, DataFrame | None]:
+    """The newest compaction of a level-count store: (last batch id it covers, its totals)."""
+    try:
+        compacted = spark.read.parquet(f"{store}/_compacted")
+    except Exception:
+        return -1, None
+    through = compacted.agg(F.max("through")).first()[0]
+    if through is None:
+        return -1, None
+    return through, compacted.where(F.col("through") == through).drop("through")
+
+
 def read_level_counts(spark: SparkSession, store: str) -> DataFrame:
-    """The current totals: partial counts of every committed batch, summed per key."""
-    return (
-        spark.read.parquet(store)
-        .groupBy("container_name", "level", "hour")
-        .agg(F.sum("lines").cast("long").alias("lines"))
-    )
+    """The current totals: the newest compaction plus the partial counts of every committed
+    batch after it, summed per key."""
+    through, compacted = _compacted_through(spark, store)
+    batches = spark.read.parquet(store)
+    parts = batches.where(F.col("batch_id") > through).drop("batch_id")
+    if compacted is not None:
+        parts = compacted.unionByName(parts)
+    return parts.groupBy("container_name", "level", "hour").agg(F.sum("lines").cast("long").alias("lines"))
+
+
+def compact_level_counts(spark: SparkSession, store: str) -> int:
+    """Write the current totals once, as ``_compacted/through=<last batch id>``, so later reads
+    combine one small table with only the batches that follow. Nothing is deleted; returns the
+    last batch id covered (-1 when the store has no batch yet)."""
+    last = spark.read.parquet(store).agg(F.max("batch_id")).first()[0]
+    through, _ = _compacted_through(spark, store)
+    if last is None or last <= through:
+        return through
+    totals = read_level_counts(spark, store).withColumn("through", F.lit(last))
+    totals.write.mode("append").partitionBy("through").parquet(f"{store}/_compacted")
+    return last

@@ -1,6 +1,8 @@
 """Streams against batch results (with a restart), the REST source, and the warehouse jobs."""
 
 import json
+import os
+import shutil
 import tempfile
 
 import pyarrow.parquet as pq
@@ -180,3 +182,26 @@ def test_pipeline_resumes_from_a_stored_stage(spark, data_dir):
     assert resumed["models"] in ("SUCCEEDED", "FAILED")
     if resumed["models"] == "SUCCEEDED":
         assert resumed["features"] == "SUCCEEDED" and wh.exists("analytics", pipeline.FEATURE_TABLE)
+
+
+def test_level_counts_compaction_keeps_totals(spark, data_dir):
+    src = tempfile.mkdtemp(prefix="compact-in-")
+    out = tempfile.mkdtemp(prefix="compact-out-")
+    split_into_files(table_path(data_dir, "log_lines"), src, 4)
+    first = tempfile.mkdtemp(prefix="compact-first-")
+    for name in sorted(os.listdir(src))[:2]:
+        shutil.copy(f"{src}/{name}", first)
+    store = f"{out}/counts"
+    log_streams.start_level_counts(
+        log_streams.read_log_stream(spark, first, max_files_per_trigger=1), store, f"{out}/cp"
+    ).awaitTermination()
+    assert log_streams.compact_level_counts(spark, store) == 1
+    for name in sorted(os.listdir(src))[2:]:
+        shutil.copy(f"{src}/{name}", first)
+    log_streams.start_level_counts(
+        log_streams.read_log_stream(spark, first, max_files_per_trigger=1), store, f"{out}/cp"
+    ).awaitTermination()
+    batch = logs.log_level_counts(logs.log_entries(spark.read.parquet(table_path(data_dir, "log_lines"))))
+    assert rows(log_streams.read_level_counts(spark, store)) == rows(batch)
+    assert log_streams.compact_level_counts(spark, store) == 3
+    assert rows(log_streams.read_level_counts(spark, store)) == rows(batch)
