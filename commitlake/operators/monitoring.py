@@ -105,3 +105,39 @@ def rebased_commits(raw: DataFrame, after_days: int = REBASE_AFTER_DAYS) -> Data
             F.max("gap_days").alias("max_gap_days"),
         )
     )
+
+
+def contributor_retention(history: DataFrame) -> DataFrame:
+    """Per repository and calendar month of commit date: active authors, how many of them were
+    also active the month before, and that share in percent ('' authors and undated rows are
+    left out).
+
+    Authors are reduced to one row per (repository, month, author) first; the previous month
+    is found with an equi-join on (repository, author, month), one partner per row; a NULL
+    repository is matched as its own repository.
+    """
+    active = (
+        history.select(
+            "source_repository",
+            F.trunc("commit_date", "month").alias("month"),
+            author_key(F.col("author_email")).alias("author"),
+        )
+        .where(F.col("month").isNotNull() & (F.col("author") != ""))
+        .distinct()
+    )
+    before = active.select(
+        F.col("source_repository").alias("b_repository"),
+        F.col("author").alias("b_author"),
+        F.add_months("month", 1).alias("b_month"),
+        F.lit(True).alias("was_active"),
+    )
+    on = (
+        F.col("source_repository").eqNullSafe(F.col("b_repository"))
+        & (F.col("author") == F.col("b_author"))
+        & (F.col("month") == F.col("b_month"))
+    )
+    joined = active.join(before, on, "left")
+    return joined.groupBy("source_repository", "month").agg(
+        F.count(F.lit(1)).alias("authors"),
+        F.count_if(F.col("was_active")).alias("returning_authors"),
+    ).withColumn("retention_pct", F.col("returning_authors") * F.lit(100.0) / F.col("authors"))

@@ -101,3 +101,8 @@ def commit_relanding(spark: SparkSession, data_dir: str) -> DataFrame:
 def rebased_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per repository, commits committed more than thirty days after they were authored."""
     return monitoring.rebased_commits(raw_commits(spark, data_dir))
+
+
+def contributor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per repository and month, active authors and the share also active the month before."""
+    return monitoring.contributor_retention(commit_history_upsert(spark, data_dir))

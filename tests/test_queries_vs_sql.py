@@ -68,6 +68,7 @@ QUERIES = {
     "log_error_rate": logs.log_error_rate,
     "commit_relanding": history.commit_relanding,
     "rebased_commits": history.rebased_commits,
+    "contributor_retention": history.contributor_retention,
 }
 
 STREAM_TWINS = {"log_level_counts": streams.log_level_counts_stream}
