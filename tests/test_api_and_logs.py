@@ -82,16 +82,20 @@ def test_log_parse_rules(spark):
         "2024-06-01 11:00:00,000 - ingestion - INFO - plain text",
         '{"time": "2024-06-01T10:00:00Z"}',
     ]
-    parsed = logs.log_parse(logs.log_relabel(lines(spark, raw))).collect()
+    parsed = (
+        logs.log_parse(logs.log_relabel(lines(spark, raw)))
+        .withColumn("event_time", F.date_format("event_time", "yyyy-MM-dd HH:mm:ss.SSSSSS"))
+        .collect()
+    )
     by_message = {r["message"]: r for r in parsed}
     boom = by_message["boom"]
-    assert boom["level"] == "ERROR" and boom["event_time"] == dt.datetime(2024, 6, 1, 9, 59, 0, 500000)
-    assert by_message["no time"]["event_time"] == dt.datetime(2024, 6, 1, 12, 0)
-    assert by_message["not rfc3339"]["event_time"] == dt.datetime(2024, 6, 1, 12, 0)
+    assert boom["level"] == "ERROR" and boom["event_time"] == "2024-06-01 09:59:00.500000"
+    assert by_message["no time"]["event_time"] == "2024-06-01 12:00:00.000000"
+    assert by_message["not rfc3339"]["event_time"] == "2024-06-01 12:00:00.000000"
     assert by_message[raw[3]]["level"] is None
     assert by_message[""]["level"] is None and by_message["   "]["message"] == "   "
     no_message = by_message[raw[7]]
-    assert no_message["level"] is None and no_message["event_time"] == dt.datetime(2024, 6, 1, 10, 0)
+    assert no_message["level"] is None and no_message["event_time"] == "2024-06-01 10:00:00.000000"
     assert {r["container_name"] for r in parsed} == {"analytics-pipeline"} and {r["job"] for r in parsed} == {"docker"}
 
 
