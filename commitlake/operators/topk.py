@@ -4,7 +4,9 @@ A window ranked over a hot group (one repository holding a third of all rows) wo
 group in a single task. Instead each group is first split into ``splits`` sub-groups by a hash
 of the row key; the top k of every sub-group are taken with a window over that smaller
 partition, and the final ranking runs over at most ``splits * k`` candidates per group. The
-global top k is always among the sub-group winners, so the result is exact.
+global top k is always among the sub-group winners, so the result is exact. Spark also adds
+a partial per-task limit (``WindowGroupLimit``) below each window's shuffle, so at most k rows
+per (sub-)group leave any task.
 """
 
 from __future__ import annotations
