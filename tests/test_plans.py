@@ -65,3 +65,15 @@ def test_scans_read_only_the_nested_fields_a_query_needs(spark, data_dir):
     assert "message" not in stats and "committer" not in stats and "name" not in stats
     assert read_schema(quality.dq_sha_format(raw)) == "ReadSchema: struct<sha:string>"
     assert read_schema(reports.merge_distribution(raw)) == "ReadSchema: struct<parents:array<struct<sha:string>>>"
+
+
+def test_command_line_rejects_unknown_jobs():
+    import pytest
+
+    from commitlake.__main__ import resolve
+
+    assert resolve("commits.commit_metrics").__name__ == "commit_metrics"
+    with pytest.raises(SystemExit):
+        resolve("commit_metrics")
+    with pytest.raises(SystemExit):
+        resolve("commits.no_such_job")
