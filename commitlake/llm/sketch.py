@@ -11,6 +11,8 @@ corpus, and that is what the driver gathers and broadcasts.
 
 from __future__ import annotations
 
+import uuid
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -48,14 +50,22 @@ def unpack_gaps(packed: bytes) -> np.ndarray:
 
 
 class RepeatSketch:
-    """The merged sketch, shipped to every worker."""
+    """The merged sketch, shipped compressed to every worker, which unpacks it once."""
 
-    def __init__(self, bits: Broadcast, width_bits: int, total: int):
-        self.bits, self.width_bits, self.total = bits, width_bits, total
+    _unpacked: dict[str, list[np.ndarray]] = {}
+
+    def __init__(self, rows: Broadcast, width_bits: int, total: int):
+        self.rows, self.width_bits, self.total, self.name = rows, width_bits, total, uuid.uuid4().hex
+
+    def _bits(self) -> list[np.ndarray]:
+        if self.name not in self._unpacked:
+            self._unpacked.clear()
+            self._unpacked[self.name] = [np.frombuffer(zlib.decompress(r), np.uint8) for r in self.rows.value]
+        return self._unpacked[self.name]
 
     def may_repeat(self, hashes: np.ndarray) -> np.ndarray:
         found = np.ones(len(hashes), bool)
-        for row, cells in zip(self.bits.value, _cells(hashes, self.width_bits), strict=True):
+        for row, cells in zip(self._bits(), _cells(hashes, self.width_bits), strict=True):
             found &= (row[cells >> np.uint32(3)] >> (cells & np.uint32(7)).astype(np.uint8)) & np.uint8(1) > 0
         return found
 
@@ -112,4 +122,5 @@ def sketch_repeats(texts: DataFrame, hashes_of: Callable[[pa.RecordBatch], Itera
     for row in merged.toLocalIterator():
         bits[row["row"], row["range"] * size : (row["range"] + 1) * size] = np.frombuffer(row["bits"], np.uint8)
         total += row["n"]
-    return RepeatSketch(texts.sparkSession.sparkContext.broadcast(bits), width_bits, total)
+    packed = [zlib.compress(row, 1) for row in bits]
+    return RepeatSketch(texts.sparkSession.sparkContext.broadcast(packed), width_bits, total)
