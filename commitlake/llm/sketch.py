@@ -6,7 +6,7 @@ from each other and become one bit per cell. Estimates are never too low: every
 twice passes, and so do a few that don't, which the caller's exact grouping drops.
 
 The merged sketch has a fixed size, ``2 * 2**width_bits`` bits (128 MB by default), whatever the
-corpus, and that is what the driver gathers and broadcasts.
+corpus. The driver gathers and broadcasts it compressed, range by range.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from commitlake.llm.words import mix
 
 WIDTH_BITS = 29
 _RANGE_BITS = 22
-_FLUSH = 1 << 23
+_FLUSH = 1 << 22
 
 
 def _cells(hashes: np.ndarray, width_bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -52,15 +52,19 @@ def unpack_gaps(packed: bytes) -> np.ndarray:
 class RepeatSketch:
     """The merged sketch, shipped compressed to every worker, which unpacks it once."""
 
-    _unpacked: dict[str, list[np.ndarray]] = {}
+    _unpacked: dict[str, np.ndarray] = {}
 
-    def __init__(self, rows: Broadcast, width_bits: int, total: int):
-        self.rows, self.width_bits, self.total, self.name = rows, width_bits, total, uuid.uuid4().hex
+    def __init__(self, ranges: Broadcast, width_bits: int, total: int):
+        self.ranges, self.width_bits, self.total, self.name = rows, width_bits, total, uuid.uuid4().hex
 
-    def _bits(self) -> list[np.ndarray]:
+    def _bits(self) -> np.ndarray:
         if self.name not in self._unpacked:
             self._unpacked.clear()
-            self._unpacked[self.name] = [np.frombuffer(zlib.decompress(r), np.uint8) for r in self.rows.value]
+            bits = np.zeros((2, max(1, 1 << self.width_bits >> 3)), np.uint8)
+            for row, first, packed in self.ranges.value:
+                part = np.frombuffer(zlib.decompress(packed), np.uint8)
+                bits[row, first * len(part) : (first + 1) * len(part)] = part
+            self._unpacked[self.name] = bits
         return self._unpacked[self.name]
 
     def may_repeat(self, hashes: np.ndarray) -> np.ndarray:
@@ -111,16 +115,14 @@ def sketch_repeats(texts: DataFrame, hashes_of: Callable[[pa.RecordBatch], Itera
                 twice[cells[1:][cells[1:] == cells[:-1]]] = True
                 once[cells] = True
             n += sum(part.column("n").to_pylist())
-        bits = np.packbits(twice, bitorder="little").tobytes()
+        bits = zlib.compress(np.packbits(twice, bitorder="little").tobytes(), 1)
         yield pa.record_batch([pa.array([key[0].as_py()], pa.int32()), pa.array([key[1].as_py()], pa.int32()), pa.array([bits], pa.binary()), pa.array([n], pa.int64())], names=["row", "range", "bits", "n"])
 
     merged = stored(
         texts.mapInArrow(partial, "row int, range int, cells binary, n long").groupBy("row", "range").applyInArrow(merge, "row int, range int, bits binary, n long"), "sketch"
     )
-    bits, total = np.zeros((2, max(1, 1 << width_bits >> 3)), np.uint8), 0
-    size = max(1, 1 << range_bits >> 3)
+    ranges, total = [], 0
     for row in merged.toLocalIterator():
-        bits[row["row"], row["range"] * size : (row["range"] + 1) * size] = np.frombuffer(row["bits"], np.uint8)
+        ranges.append((row["row"], row["range"], bytes(row["bits"])))
         total += row["n"]
-    packed = [zlib.compress(row, 1) for row in bits]
-    return RepeatSketch(texts.sparkSession.sparkContext.broadcast(packed), width_bits, total)
+    return RepeatSketch(texts.sparkSession.sparkContext.broadcast(ranges), width_bits, total)
