@@ -55,7 +55,7 @@ class RepeatSketch:
     _unpacked: dict[str, np.ndarray] = {}
 
     def __init__(self, ranges: Broadcast, width_bits: int, total: int):
-        self.ranges, self.width_bits, self.total, self.name = rows, width_bits, total, uuid.uuid4().hex
+        self.ranges, self.width_bits, self.total, self.name = ranges, width_bits, total, uuid.uuid4().hex
 
     def _bits(self) -> np.ndarray:
         if self.name not in self._unpacked:
