@@ -23,15 +23,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from commitlake.llm import spans
-from commitlake.llm.sketch import WIDTH_BITS, sketch_repeats
+from commitlake.llm.sketch import sketch_repeats
 from commitlake.llm.tables import keyed
 from commitlake.llm.words import _BYTE_VALUES, mix, powers, ranges, slices
 
 LENGTH = 100
 GRAM = 32
 RUN = 64
+WIDTH_BITS = 28
 _PER_SHARD = 30_000
-_FLUSH = 1 << 26
+_FLUSH = 1 << 24
 _FIELDS = {"keys": np.uint64, "docs": np.int64, "texts": np.int64, "starts": np.int32, "counts": np.int32, "sizes": np.int32, "again": np.bool_}
 
 
