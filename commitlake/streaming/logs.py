@@ -24,6 +24,8 @@ def start_log_ingest(lines: DataFrame, store: str, checkpoint: str, available_no
     """Relabel, parse and reject stale lines, then append them to a Parquet store partitioned by
     UTC event date. The file sink commits each micro-batch exactly once via its metadata log."""
     entries = logs.log_entries(lines).withColumn("event_date", F.to_date("event_time"))
+    # A day's entries meet in a few tasks, so that a batch doesn't write a file per task and day.
+    entries = entries.repartition("event_date", F.pmod(F.xxhash64("container_id", "message"), F.lit(8)))
     writer = (
         entries.writeStream.format("parquet")
         .option("path", store)
@@ -37,7 +39,8 @@ def start_log_ingest(lines: DataFrame, store: str, checkpoint: str, available_no
 
 def read_log_store(spark: SparkSession, store: str) -> DataFrame:
     """The committed entries of a log store (only files the stream committed are read)."""
-    return spark.read.parquet(store).select(*LOG_ENTRY_COLUMNS)
+    schema = logs.log_entries(spark.createDataFrame([], LOG_LINE)).schema.add("event_date", "date")
+    return spark.read.schema(schema).parquet(store).select(*LOG_ENTRY_COLUMNS)
 
 
 def start_level_counts(lines: DataFrame, store: str, checkpoint: str, available_now: bool = True):
@@ -49,6 +52,9 @@ def start_level_counts(lines: DataFrame, store: str, checkpoint: str, available_
     passed the 168-hour rule add to their own hour whenever they arrive.
     """
     entries = logs.log_entries(lines)
+    # An empty first part lets totals be read before any line has arrived.
+    nothing = logs.log_level_counts(logs.log_entries(lines.sparkSession.createDataFrame([], LOG_LINE)))
+    nothing.write.mode("ignore").parquet(f"{store}/batch_id=-1")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         counts = logs.log_level_counts(batch)
