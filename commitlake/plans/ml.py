@@ -1,8 +1,9 @@
 """Training, evaluation and scoring jobs for the merge-commit classifier.
 
-A forest of 100 trees is the expensive step, so one fit per (session, data directory) is
-shared by the jobs that inspect it; the split it was trained on is checkpointed so every job
-sees the same rows.
+Two inputs matter. Jobs that inspect the method (matrix, split, scaling, forest, metrics) run over
+every landed commit. Training for use, and what follows from it (run record, saved model, scores), runs
+over the feature table: the newest snapshot's commits. A fit is passed from job to job explicitly; a
+job called without one makes its own.
 """
 
 from __future__ import annotations
@@ -37,9 +38,6 @@ class Fitted:
     test_rows: int
 
 
-_FITS: dict[tuple[str, str], Fitted | None] = {}
-
-
 def fit(feature_rows: DataFrame) -> Fitted | None:
     """Split, scale and fit on feature rows; None when fewer than two label classes exist."""
     matrix = session.checkpoint(ml.feature_matrix(feature_rows))
@@ -53,15 +51,18 @@ def fit(feature_rows: DataFrame) -> Fitted | None:
 
 
 def fitted(spark: SparkSession, data_dir: str) -> Fitted | None:
-    """The classifier fitted on the feature rows of every landed commit (once per session)."""
-    key = (spark.sparkContext.applicationId, data_dir)
-    if key not in _FITS:
-        _FITS[key] = fit(features.ml_features(raw_commits(spark, data_dir)))
-    return _FITS[key]
+    """The classifier fitted on the feature rows of every landed commit."""
+    return fit(features.ml_features(raw_commits(spark, data_dir)))
+
 
+def feature_table_rows(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The rows the feature table holds after a load: features of the newest snapshot's commits."""
+    newest = snapshots.latest_snapshot_scan(commit_docs(spark, data_dir))
+    return features.ml_features(transform.transform_commits(newest, as_of))
 
-def _require(spark: SparkSession, data_dir: str) -> Fitted:
-    result = fitted(spark, data_dir)
+
+def _require(spark: SparkSession, data_dir: str, result: Fitted | None) -> Fitted:
+    result = result or fitted(spark, data_dir)
     if result is None:
         raise ValueError("the feature rows hold fewer than two label classes; no model was trained")
     return result
@@ -73,48 +74,47 @@ def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The seeded 80/20 split with exact class proportions."""
-    return _require(spark, data_dir).split
+    """The seeded 80/20 split with exact class proportions; nothing is trained."""
+    return ml.stratified_split(session.checkpoint(feature_matrix(spark, data_dir)))
 
 
 def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both splits standardised with the training statistics."""
-    f = _require(spark, data_dir)
-    return ml.standard_scale(f.split, f.scaler)
+    """Both splits standardised with the training statistics; nothing is trained."""
+    return ml.standard_scale(session.checkpoint(stratified_split(spark, data_dir)))
 
 
-def train_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_forest(spark: SparkSession, data_dir: str, f: Fitted | None = None) -> DataFrame:
     """A description of the fitted forest."""
-    f = _require(spark, data_dir)
+    f = _require(spark, data_dir, f)
     return spark.createDataFrame(
         [(len(ml.forest_stage(f.model).trees), ml.max_depth_reached(f.model), len(f.scaler.means), f.train_rows)],
         "num_trees int, max_depth_reached int, num_features int, train_rows bigint",
     )
 
 
-def predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = _require(spark, data_dir)
+def predictions(spark: SparkSession, data_dir: str, f: Fitted | None = None) -> DataFrame:
+    f = _require(spark, data_dir, f)
     return ml.predict(f.model, f.split, ["commit_sha", "split", "label"])
 
 
-def predict_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_merge(spark: SparkSession, data_dir: str, f: Fitted | None = None) -> DataFrame:
     """Probability and predicted class for every training and test row."""
-    return predictions(spark, data_dir)
+    return predictions(spark, data_dir, f)
 
 
-def accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+def accuracy(spark: SparkSession, data_dir: str, f: Fitted | None = None) -> DataFrame:
     """Training and test accuracy."""
-    return ml.accuracy(predictions(spark, data_dir))
+    return ml.accuracy(predictions(spark, data_dir, f))
 
 
-def weighted_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def weighted_metrics(spark: SparkSession, data_dir: str, f: Fitted | None = None) -> DataFrame:
     """Support-weighted test precision, recall and F1."""
-    return ml.weighted_metrics(predictions(spark, data_dir).where(F.col("split") == "test"))
+    return ml.weighted_metrics(predictions(spark, data_dir, f).where(F.col("split") == "test"))
 
 
-def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_importance(spark: SparkSession, data_dir: str, f: Fitted | None = None) -> DataFrame:
     """The forest's feature importances, highest first."""
-    f = _require(spark, data_dir)
+    f = _require(spark, data_dir, f)
     return ml.feature_importance(spark, f.model, f.names)
 
 
@@ -132,10 +132,15 @@ def save_model(model: PipelineModel, path: str, artifact_path: str | None = None
 
 
 def model_persist(
-    spark: SparkSession, data_dir: str, path: str | None = None, artifact_path: str | None = None
+    spark: SparkSession, data_dir: str, path: str | None = None, artifact_path: str | None = None, f: Fitted | None = None
 ) -> DataFrame:
-    """Save the fitted scaler and forest, load them back, and compare predictions row by row."""
-    f = _require(spark, data_dir)
+    """Save the trained scaler and forest, load them back, and compare predictions row by row.
+
+    Empty when the feature table has fewer than two label classes, as nothing is trained then.
+    """
+    f = f or fit(feature_table_rows(spark, data_dir))
+    if f is None:
+        return spark.createDataFrame([], "commit_sha string, label double, prediction int, reloaded_prediction int")
     path = save_model(f.model, path or f"{session.fresh_location(spark, 'model')}/pipeline", artifact_path)
     reloaded = PipelineModel.load(path)
     matrix = f.split.select("commit_sha", "label", "features")
@@ -230,10 +235,15 @@ def tracking_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, session.fresh_location(spark, "tracking"), namespace=f"w{uuid.uuid4().hex[:8]}_")
 
 
-def run_log(spark: SparkSession, data_dir: str, experiment: str = EXPERIMENT) -> DataFrame:
-    """Record a training run's seven parameters and five metrics in the run tables."""
-    run = evaluate(spark, _require(spark, data_dir))
-    return record_run(tracking_warehouse(spark), run, experiment)
+def run_log(spark: SparkSession, data_dir: str, experiment: str = EXPERIMENT, f: Fitted | None = None) -> DataFrame:
+    """Record a training run's seven parameters and five metrics in the run tables.
+
+    Empty, and nothing is recorded, when the feature table has fewer than two label classes.
+    """
+    f = f or fit(feature_table_rows(spark, data_dir))
+    if f is None:
+        return spark.createDataFrame([], "run_uuid string, experiment string, kind string, key string, value string")
+    return record_run(tracking_warehouse(spark), evaluate(spark, f), experiment)
 
 
 TRAINING_RESULT = (
@@ -266,15 +276,10 @@ def train_and_record(
 
 
 def merge_classifier_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train and evaluate on the feature rows of every landed commit, recording the run."""
+    """Train and evaluate on the rows of the feature table, recording the run."""
     session.configure(spark)
-    wh = tracking_warehouse(spark)
-    result, f = train_and_record(
-        spark, features.ml_features(raw_commits(spark, data_dir)), wh, session.fresh_location(spark, "models")
-    )
-    if f is not None:
-        _FITS[(spark.sparkContext.applicationId, data_dir)] = f
-    return result
+    rows = feature_table_rows(spark, data_dir)
+    return train_and_record(spark, rows, tracking_warehouse(spark), session.fresh_location(spark, "models"))[0]
 
 
 def score(model: PipelineModel, feature_rows: DataFrame) -> DataFrame:
@@ -284,10 +289,10 @@ def score(model: PipelineModel, feature_rows: DataFrame) -> DataFrame:
 
 
 def score_new_commits(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Score the newest snapshot's commits with the persisted classifier."""
-    f = _require(spark, data_dir)
+    """Score the newest snapshot's commits with the saved classifier; empty if none was trained."""
+    rows = feature_table_rows(spark, data_dir, as_of)
+    f = fit(rows)
+    if f is None:
+        return spark.createDataFrame([], "commit_sha string, probability double, prediction int")
     path = save_model(f.model, f"{session.fresh_location(spark, 'model')}/pipeline")
-    docs = commit_docs(spark, data_dir)
-    newest = snapshots.latest_snapshot_scan(docs)
-    rows = features.ml_features(transform.transform_commits(newest, as_of))
     return score(PipelineModel.load(path), rows)
