@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commitlake.functions.patterns import COMPANY_DOMAIN, EMAIL_DOMAIN, ISSUE_REF, PR_REF
+from commitlake.operators.joins import salted_join
 from commitlake.functions.text import contains_merge, flag, word_count
 from commitlake.schemas import FEATURE_COLUMNS
 
@@ -56,7 +57,7 @@ def time_features(df: DataFrame) -> DataFrame:
     return df.withColumns(
         {
             "hour_of_day": hour,
-            "is_weekend": flag(F.col("day_of_week").isin(5, 6)),
+            "is_weekend": flag(F.weekday("author_date").isin(5, 6)),
             "is_business_hours": flag(hour.between(9, 17)),
         }
     )
@@ -90,7 +91,7 @@ def row_features(raw: DataFrame) -> DataFrame:
 
 def author_feature_join(rows: DataFrame, stats: DataFrame) -> DataFrame:
     """Attach author statistics to every row by exact email; a NULL email gets NULL stats."""
-    return rows.join(stats, on="author_email", how="left")
+    return salted_join(rows, stats, ["author_email"])
 
 
 def ml_features(raw: DataFrame) -> DataFrame:

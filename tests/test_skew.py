@@ -1,9 +1,10 @@
 """A key holding a third of all rows: the mart join must split it across tasks and stay exact."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from commitlake import session
-from commitlake.operators import marts
+from commitlake.operators import features, marts
 
 
 def staged_rows_with_a_hot_email(spark, n):
@@ -31,28 +32,44 @@ def staged_rows_with_a_hot_email(spark, n):
     )
 
 
-def test_hot_email_is_split_and_the_fan_out_is_exact(spark):
+@pytest.fixture
+def no_broadcast(spark):
     session.configure(spark)
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1KB",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16KB",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
     }
     previous = {k: spark.conf.get(k, None) for k in settings}
     for k, v in settings.items():
         spark.conf.set(k, v)
-    try:
-        stg = staged_rows_with_a_hot_email(spark, 60000)
-        mart = marts.commit_metrics(stg)
-        n = mart._jdf.collectAsList().size()
-        plan = mart._jdf.queryExecution().executedPlan().toString()
-        assert "skew=true" in plan
-        names_per_email = stg.groupBy("author_email").agg(F.countDistinct("author_name").alias("k"))
-        expected = stg.join(names_per_email, "author_email").agg(F.sum("k")).first()[0]
-        assert n == expected
-    finally:
-        for k, v in previous.items():
-            if v is None:
-                spark.conf.unset(k)
-            else:
-                spark.conf.set(k, v)
+    yield
+    for k, v in previous.items():
+        spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def largest_share(joined):
+    """The share of all joined rows that the fullest partition holds."""
+    sizes = [r["n"] for r in joined.groupBy(F.spark_partition_id()).agg(F.count("*").alias("n")).collect()]
+    return max(sizes) / sum(sizes)
+
+
+def test_a_hot_email_spreads_over_tasks_and_the_fan_out_is_exact(spark, no_broadcast):
+    stg = staged_rows_with_a_hot_email(spark, 30000)
+    mart = marts.commit_metrics(stg)
+    names = stg.groupBy("author_email").agg(F.countDistinct("author_name").alias("k"))
+    assert mart.count() == stg.join(names, "author_email").agg(F.sum("k")).first()[0]
+    assert largest_share(mart) < 0.3
+
+
+def test_a_hot_author_spreads_in_the_mart_by_email_and_name(spark, no_broadcast):
+    stg = staged_rows_with_a_hot_email(spark, 30000)
+    mart = marts.commit_metrics(stg, by_author_key=True)
+    assert mart.count() == 30000 and mart.where("author_total_commits is null").count() == 0
+    assert largest_share(mart) < 0.3
+
+
+def test_a_hot_author_spreads_in_the_model_features(spark, no_broadcast):
+    raw = staged_rows_with_a_hot_email(spark, 30000)
+    rows = features.ml_features(raw)
+    assert rows.count() == 30000 and rows.where("author_email = ''").agg(F.max("author_commit_count")).first()[0] == 10000
+    assert largest_share(rows) < 0.3
