@@ -36,3 +36,15 @@ def author_key(email: Column) -> Column:
 def flag(condition: Column) -> Column:
     """A 0/1 integer flag; an unknown (NULL) condition counts as 0."""
     return F.coalesce(condition, F.lit(False)).cast("int")
+
+
+def single_json(text: Column) -> Column:
+    """The text as a VARIANT if it is exactly one JSON value, else NULL.
+
+    The parser stops after the first value, so the text is read as the only element of an array.
+    Repeated keys are accepted (the last one counts) under the session setting that ``configure`` makes.
+    Values beyond the VARIANT size limit (128 MB) are NULL.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    second = F.try_variant_get(wrapped, "$[1]", "variant")
+    return F.when(second.isNull(), F.try_variant_get(wrapped, "$[0]", "variant"))

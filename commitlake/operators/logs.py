@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from commitlake.functions.patterns import PLATFORM_CONTAINER_KEYWORDS
+from commitlake.functions.text import single_json
 from commitlake.functions.timeparse import parse_rfc3339
 from commitlake.schemas import LOG_ENTRY_COLUMNS
 
@@ -44,7 +45,7 @@ def log_parse(relabeled: DataFrame) -> DataFrame:
     the event time when it is RFC 3339 text; otherwise (and for every other line) the arrival
     time is used.
     """
-    doc = F.try_parse_json(F.col("line"))
+    doc = single_json(F.col("line"))
     # Valid JSON that opens with '{' and closes with '}' (nothing after it) is one object.
     is_object = F.coalesce(
         doc.isNotNull() & F.col("line").rlike(r"^[ \t\r\n]*\{") & F.col("line").rlike(r"\}[ \t\r\n]*\z"),

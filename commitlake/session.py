@@ -12,7 +12,6 @@ directory, which a cluster keeps on shared storage.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -24,6 +23,8 @@ from pyspark.sql import SparkSession
 # median and 64 MB, and the split is applied even when it needs an extra shuffle.
 _SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
+    # Log lines and API responses may repeat a key within a JSON object.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -65,10 +66,7 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_location(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the shared checkpoint root for one run of a job."""
     root = checkpoint_root(spark)
-    path = f"{root}/{label}-{uuid.uuid4().hex[:12]}"
-    if path.startswith("/") or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    return f"{root}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def checkpoint(df):

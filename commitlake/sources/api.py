@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from commitlake.functions.text import single_json
 from commitlake.schemas import COMMIT_DOCUMENT
 
 CURRENT_PREFIX = "commits-multi/"
@@ -15,7 +16,7 @@ LEGACY_PREFIX = "commits/"
 
 def body_document(body: Column) -> Column:
     """The body parsed strictly as JSON (VARIANT), NULL when it is not valid JSON."""
-    return F.try_parse_json(body)
+    return single_json(body)
 
 
 def is_json_array(doc: Column, body: Column) -> Column:
