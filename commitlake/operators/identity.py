@@ -60,7 +60,9 @@ def author_identity_clusters(raw: DataFrame, checkpoint_every: int = 3, max_roun
             cached.unpersist()
         cached = updated
         labels = updated.select("author", "label")
-        if changed == 0 or rounds >= max_rounds:
+        if changed == 0:
             break
+        if rounds >= max_rounds:
+            raise RuntimeError(f"clusters still change after {rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select("author", F.col("label").alias("cluster_id"), "cluster_size")

@@ -332,7 +332,7 @@ def quality_profile(raw: DataFrame, key: str, columns: tuple[str, ...]) -> dict:
     """
     per_key = raw.groupBy(key).agg(
         F.count(F.lit(1)).alias("n"),
-        F.count_if(~sha_is_valid(F.col(key))).alias("bad_sha"),
+        (F.count_if(~sha_is_valid(F.col("commit_sha"))) if "commit_sha" in raw.columns else F.lit(0).cast("long")).alias("bad_sha"),
         *[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in columns],
     )
     totals = per_key.agg(
@@ -373,7 +373,7 @@ def run_quality_gate(
     profile = (
         quality_profile(raw, key, present)
         if has_key
-        else {"total_rows": raw.count(), **{f"null_{c}": raw.where(F.col(c).isNull()).count() for c in present}}
+        else {"total_rows": raw.count(), "invalid_sha": raw.where(~sha_is_valid(F.col("commit_sha"))).count() if "commit_sha" in raw.columns else 0, **{f"null_{c}": raw.where(F.col(c).isNull()).count() for c in present}}
     )
     total = int(profile["total_rows"])
     rows = []

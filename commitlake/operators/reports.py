@@ -19,7 +19,8 @@ def rounded_percent(part: F.Column, whole: F.Column, decimals: int) -> F.Column:
     """
     scale = 10**decimals
     numerator = part.cast("long") * F.lit(200 * scale) + whole.cast("long")
-    return F.when(whole > 0, (numerator.cast("decimal(38,0)") / (whole.cast("long") * 2)).cast("long").cast("double") / F.lit(float(scale)))
+    halves = F.call_function("div", numerator, F.when(whole > 0, whole.cast("long") * 2))
+    return halves.cast("double") / F.lit(float(scale))
 
 
 def snapshot_stats(docs: DataFrame) -> DataFrame:

@@ -18,8 +18,7 @@ def approx_distinct_authors(raw: DataFrame, lg_config_k: int = 14) -> DataFrame:
     could be stored and merged for rollups over days or repositories.
     """
     return (
-        raw.select("source_repository", author_key(F.col("author_email")).alias("author"))
-        .where(F.col("author") != "")
+        raw.select("source_repository", F.nullif(author_key(F.col("author_email")), F.lit("")).alias("author"))
         .groupBy("source_repository")
         .agg(F.hll_sketch_estimate(F.hll_sketch_agg("author", lg_config_k)).alias("authors_estimate"))
     )

@@ -334,13 +334,16 @@ def integration_checks(warehouse: Warehouse, as_of: dt.datetime) -> DataFrame:
     return spark.createDataFrame(rows, "check_name string, observed bigint, status string")
 
 
-def warehouse_integration_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the full pipeline into a fresh warehouse, then check what it published."""
+def warehouse_integration_checks(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Run the full pipeline into a fresh warehouse, then check what it published.
+
+    ``as_of`` is the time of the check; without it the load is checked right after it was made.
+    """
     wh = new_warehouse(spark)
     run_pipeline(spark, data_dir, wh, f"{wh.location}/landing")
-    raw_loaded = session.newest_instant(wh.read(RAW, RAW_TABLE), "loaded_at") if wh.exists(RAW, RAW_TABLE) else None
-    as_of = raw_loaded or DEFAULT_AS_OF
-    return integration_checks(wh, as_of)
+    if as_of is None and wh.exists(RAW, RAW_TABLE):
+        as_of = session.newest_instant(wh.read(RAW, RAW_TABLE), "loaded_at")
+    return integration_checks(wh, as_of or DEFAULT_AS_OF)
 
 
 def latest_snapshot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
