@@ -16,11 +16,11 @@ AS_OF = dt.datetime(2024, 7, 2, tzinfo=dt.timezone.utc)
 
 def doc(
     sha="a" * 40,
-    name="Test User",
-    email="test@example.com",
-    date="2024-01-01T10:00:00Z",
-    message="Test commit",
-    comments=0,
+    name="Ines Kolar",
+    email="ines@kolar.example",
+    date="2024-03-06T21:40:00Z",
+    message="Sort the index once",
+    comments=3,
     parents=1,
     repo="org/repo",
     snapshot="commits-multi/2024-01-02/00-00-00.json",

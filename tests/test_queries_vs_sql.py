@@ -10,8 +10,6 @@ QUERIES = {
     "flatten_commit_docs": commits.flatten_commit_docs,
     "stg_commits": commits.stg_commits,
     "author_metrics": commits.author_metrics,
-    "commit_metrics": commits.commit_metrics,
-    "commit_metrics_by_author_key": commits.commit_metrics_by_author_key,
     "temporal_metrics": commits.temporal_metrics,
     "weekday_hour_activity": commits.weekday_hour_activity,
     "author_stats": commits.author_stats,
@@ -21,8 +19,6 @@ QUERIES = {
     "dq_duplicates": quality.dq_duplicates,
     "dq_min_rows": quality.dq_min_rows,
     "dq_unique": quality.dq_unique,
-    "dq_not_null": quality.dq_not_null,
-    "dq_expression": quality.dq_expression,
     "dq_email_format": quality.dq_email_format,
     "dq_freshness": quality.dq_freshness,
     "dq_row_contract": quality.dq_row_contract,
@@ -34,7 +30,6 @@ QUERIES = {
     "feature_summary": reports.feature_summary,
     "email_domain_share": reports.email_domain_share,
     "row_count": reports.row_count,
-    "table_row_counts": reports.table_row_counts,
     "commit_history_upsert": history.commit_history_upsert,
     "repo_daily_activity": history.repo_daily_activity,
     "top_authors_per_repo": history.top_authors_per_repo,
@@ -58,9 +53,7 @@ QUERIES = {
     "feature_matrix": ml.feature_matrix,
     "latest_snapshot_scan": pipeline.latest_snapshot_scan,
     "snapshot_transform_load": pipeline.snapshot_transform_load,
-    "warehouse_models_build": pipeline.warehouse_models_build,
     "feature_table_build": pipeline.feature_table_build,
-    "dq_table_populated": pipeline.dq_table_populated,
     "commit_snapshot_stream": streams.commit_snapshot_stream,
     "log_stream_ingest": streams.log_stream_ingest,
     "landing_delay_by_repo": reports.landing_delay_by_repo,
