@@ -164,11 +164,17 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH, width_bits: int =
             values = a[name][order]
             columns[name] = pa.array([values[i:j].tobytes() for i, j in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary())
         parts = [order[i:j] for i, j in zip(cuts[:-1], cuts[1:], strict=True)]
-        columns["bytes"] = pa.array([a["bytes"][ranges(at[p], a["sizes"][p].astype(np.int64))].tobytes() for p in parts], pa.binary())
+        # The runs' bytes are most of what is shuffled, and Zstandard halves what Spark's own codec leaves.
+        texts = [a["bytes"][ranges(at[p], a["sizes"][p].astype(np.int64))].tobytes() for p in parts]
+        columns["bytes"] = pa.array([pa.compress(t, codec="zstd", asbytes=True) for t in texts], pa.binary())
         return pa.record_batch(columns)
 
     def search(_: tuple, parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        a = spans.unblock(list(parts), _FIELDS | {"bytes": np.uint8})
+        parts = list(parts)
+        a = spans.unblock(parts, _FIELDS)
+        sizes = [int(np.frombuffer(x, np.int32).sum()) for p in parts for x in p.column("sizes").to_pylist()]
+        packed = [x for p in parts for x in p.column("bytes").to_pylist()]
+        a["bytes"] = np.frombuffer(b"".join(pa.decompress(x, n, codec="zstd", asbytes=True) for x, n in zip(packed, sizes, strict=True)), np.uint8)
         yield spans.by_document(*later_occurrences(a, length), buckets)
 
     fields = ", ".join(f"{k} binary" for k in [*_FIELDS, "bytes"])
