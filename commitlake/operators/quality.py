@@ -129,6 +129,12 @@ def key_counts(df: DataFrame, key: str) -> DataFrame:
     return df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
 
 
+def _repeated(key: str) -> F.Column:
+    """A key other than NULL with several rows. As one product the test stays above the
+    aggregate, so that totals and samples share its shuffle and the table is read once."""
+    return F.col("n") * F.col(key).isNotNull().cast("long") > 1
+
+
 def dq_duplicates(df: DataFrame, key: str = "commit_sha", samples: int = 5) -> DataFrame:
     """One row: surplus rows per key (NULLs equal), their share, the smallest repeated keys."""
     schema = (
@@ -143,7 +149,7 @@ def dq_duplicates(df: DataFrame, key: str = "commit_sha", samples: int = 5) -> D
         F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("long").alias("duplicate_count"),
     )
     sample = (
-        per_key.where((F.col("n") > 1) & F.col(key).isNotNull())
+        per_key.where(_repeated(key))
         .select(F.col(key).cast("string").alias("k"))
         .orderBy("k")
         .limit(samples)
@@ -327,14 +333,14 @@ class QualityGateFailed(RuntimeError):
 def quality_profile(raw: DataFrame, key: str, columns: tuple[str, ...]) -> dict:
     """Everything the gate needs, from one shuffle on the key with partial aggregation.
 
-    Rows are first reduced per key (row count, NULL counts, invalid shas); the single global
-    row that follows is the only thing collected.
+    Rows are first reduced per key (row count, NULL counts, invalid shas), which totals and samples
+    both read from the cache; one global row and five keys are all that is collected.
     """
     per_key = raw.groupBy(key).agg(
         F.count(F.lit(1)).alias("n"),
         (F.count_if(~sha_is_valid(F.col("commit_sha"))) if "commit_sha" in raw.columns else F.lit(0).cast("long")).alias("bad_sha"),
         *[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in columns],
-    )
+    ).persist()
     totals = per_key.agg(
         F.coalesce(F.sum("n"), F.lit(0)).alias("total_rows"),
         F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("duplicate_count"),
@@ -347,7 +353,10 @@ def quality_profile(raw: DataFrame, key: str, columns: tuple[str, ...]) -> dict:
         .orderBy("sample")
         .limit(5)
     )
-    rows = totals.unionByName(samples, allowMissingColumns=True).collect()
+    try:
+        rows = totals.unionByName(samples, allowMissingColumns=True).collect()
+    finally:
+        per_key.unpersist()
     profile = next(r for r in rows if r["total_rows"] is not None).asDict()
     profile["sample_duplicates"] = sorted(r["sample"] for r in rows if r["sample"] is not None)
     profile.pop("sample", None)
