@@ -12,23 +12,31 @@ from commitlake.schemas import RAW_COMMIT_COLUMNS
 HISTORY_COLUMNS = RAW_COMMIT_COLUMNS + ["snapshot_object"]
 
 
-def commit_history_upsert(versions: DataFrame) -> DataFrame:
+_NEWEST = ["object_modified_at", "ingestion_timestamp", "comment_count"]
+# The load time comes last: when a version was processed must not decide which one is kept.
+_TIES = [c for c in HISTORY_COLUMNS if c not in (*_NEWEST, "commit_sha", "loaded_at")] + ["loaded_at"]
+
+
+def newest_versions(versions: DataFrame) -> DataFrame:
     """One row per commit_sha (exact, case kept): the newest landed version wins.
 
-    ``versions`` are raw commit rows carrying ``snapshot_object`` and ``object_modified_at``.
-    The winner has the greatest modification time, then ingestion stamp, then comment count;
-    the remaining columns only break full ties, so the choice is deterministic and identical
-    copies collapse. ``max`` over a struct is a partial aggregate, so a sha repeated across
-    many snapshots is reduced inside each task before the shuffle.
+    ``versions`` are raw commit rows carrying ``snapshot_object`` and ``object_modified_at``,
+    which the result keeps. The winner has the greatest modification time, then ingestion stamp,
+    then comment count; the remaining columns only break full ties, so the choice is
+    deterministic and identical copies collapse. ``max`` over a struct is a partial aggregate, so
+    a sha repeated across many snapshots is reduced inside each task before the shuffle.
     """
-    order = ["object_modified_at", "ingestion_timestamp", "comment_count"]
-    rest = [c for c in HISTORY_COLUMNS if c not in order and c != "commit_sha"]
     best = (
         versions.where(F.col("commit_sha").isNotNull())
         .groupBy("commit_sha")
-        .agg(F.max(F.struct(*order, *rest)).alias("v"))
+        .agg(F.max(F.struct(*_NEWEST, *_TIES)).alias("v"))
     )
-    return best.select("commit_sha", *[F.col(f"v.{c}").alias(c) for c in HISTORY_COLUMNS[1:]])
+    return best.select("commit_sha", *[F.col(f"v.{c}").alias(c) for c in [*HISTORY_COLUMNS[1:], "object_modified_at"]])
+
+
+def commit_history_upsert(versions: DataFrame) -> DataFrame:
+    """The newest landed version of every commit, in the history's columns."""
+    return newest_versions(versions).select(*HISTORY_COLUMNS)
 
 
 def upsert(history: DataFrame, batch: DataFrame) -> DataFrame:
@@ -37,23 +45,24 @@ def upsert(history: DataFrame, batch: DataFrame) -> DataFrame:
     New shas are inserted; an existing sha is replaced only by a newer version. Applying
     snapshots one at a time in landing order equals one pass over all of them.
     """
-    order = ["object_modified_at", "ingestion_timestamp", "comment_count"]
-    rest = [c for c in HISTORY_COLUMNS if c not in order and c != "commit_sha"]
-    both = history.unionByName(batch.select(*history.columns))
-    best = (
-        both.where(F.col("commit_sha").isNotNull())
-        .groupBy("commit_sha")
-        .agg(F.max(F.struct(*order, *rest)).alias("v"))
-    )
-    return best.select("commit_sha", *[F.col(f"v.{c}").alias(c) for c in history.columns[1:]])
+    return newest_versions(history.unionByName(batch.select(*history.columns))).select(*history.columns)
 
 
-HISTORY_BUCKETS = 256
+def missing_parent_commits(docs: DataFrame) -> DataFrame:
+    """Parents that landed documents name but that never landed themselves, per repository.
 
-
-def sha_bucket(buckets: int = HISTORY_BUCKETS) -> F.Column:
-    """The history partition of a commit: a hash bucket of its sha."""
-    return F.pmod(F.xxhash64(F.col("commit_sha")), F.lit(buckets)).cast("int")
+    Shas compare in lower case. ``children`` counts the distinct commits that name the parent, and
+    ``last_named_at`` is the latest landing time of their documents. A parent landed by any
+    repository isn't missing; null parents name nothing.
+    """
+    named = docs.select(
+        "source_repository", F.lower("sha").alias("child"), "object_modified_at", F.explode(F.col("parents.sha")).alias("parent")
+    ).where(F.col("parent").isNotNull())
+    missing = named.groupBy("source_repository", F.lower("parent").alias("missing_sha")).agg(
+        F.count_distinct("child").alias("children"), F.max("object_modified_at").alias("last_named_at")
+    )
+    landed = docs.select(F.lower("sha").alias("missing_sha")).distinct()
+    return missing.join(landed, "missing_sha", "left_anti").select("source_repository", "missing_sha", "children", "last_named_at")
 
 
 def repo_daily_activity(history: DataFrame) -> DataFrame:

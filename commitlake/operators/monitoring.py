@@ -11,6 +11,27 @@ from commitlake.functions.text import author_key
 LATE_AFTER_HOURS = 24 * 7
 
 
+def merge_label_agreement(features: DataFrame) -> DataFrame:
+    """Per repository, how the merge label taken from messages agrees with true merges (several
+    parents): rows with both, either and neither, and the label's precision and recall, which are
+    NULL where nothing was labelled or merged."""
+    label = F.coalesce(F.col("is_merge") == 1, F.lit(False))
+    merge = F.coalesce(F.col("is_actual_merge"), F.lit(False))
+    counts = features.groupBy("source_repository").agg(
+        F.count_if(label & merge).alias("both"),
+        F.count_if(label & ~merge).alias("label_only"),
+        F.count_if(~label & merge).alias("merge_only"),
+        F.count_if(~label & ~merge).alias("neither"),
+    )
+    both = F.col("both").cast("double")
+    return counts.withColumns(
+        {
+            "label_precision": F.try_divide(both, F.col("both") + F.col("label_only")),
+            "label_recall": F.try_divide(both, F.col("both") + F.col("merge_only")),
+        }
+    )
+
+
 def landing_delay_by_repo(raw: DataFrame, late_after_hours: int = LATE_AFTER_HOURS) -> DataFrame:
     """Per repository: rows with both an author date and a landing stamp, the mean and
     largest delay between them in hours, and how many landed more than a week later.

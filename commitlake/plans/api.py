@@ -12,7 +12,7 @@ from commitlake import session
 from commitlake.operators import reports
 from commitlake.plans.commits import DEFAULT_AS_OF
 from commitlake.schemas import LANDED_DOCUMENT
-from commitlake.sources import api, snapshots
+from commitlake.sources import api, rest, snapshots
 from commitlake.sources.tables import read_table
 
 
@@ -39,15 +39,33 @@ def ingest_responses(
     documents = api.response_documents(responses, as_of)
     if documents.isEmpty():
         raise NoCommitsFetched("no commits in any response")
+    return land_documents(spark, documents, landing_root)
+
+
+def land_documents(spark: SparkSession, documents: DataFrame, landing_root: str) -> tuple[DataFrame, DataFrame]:
+    """Land stamped documents as a new snapshot; return them as landed, and their counts, which are
+    logged in total and per repository."""
     path = snapshots.raw_snapshot_sink(documents, landing_root)
     landed = snapshots.read_snapshot(spark, path, LANDED_DOCUMENT)
     stats = reports.snapshot_stats(landed)
-    for row in stats.where(F.col("repository").isNull()).collect():
-        log.info("landed %s: %d commits, %d merges, %d regular, %d repositories",
-                 row["snapshot_object"], row["commits"], row["merge_commits"], row["regular_commits"], row["repositories"])
+    for row in stats.collect():
+        log.info("landed %s, %s: %d commits, %d merges, %d regular", row["snapshot_object"],
+                 row["repository"] or "all repositories", row["commits"], row["merge_commits"], row["regular_commits"])
     return landed, stats
 
 
+def fetch_and_land(
+    spark: SparkSession, repositories: DataFrame, as_of: dt.datetime, landing_root: str, **options: str
+) -> tuple[DataFrame, DataFrame]:
+    """Fetch the newest commits of every enabled repository and land them as one new snapshot.
+
+    One request is sent per repository; a failed one is logged and doesn't stop the others. Fails,
+    landing nothing, when no repository returned a commit. ``options`` go to the REST source.
+    """
+    fetched = rest.fetch_commits(spark, repositories, as_of, **options)
+    return land_documents(spark, api.ingest_stamp(fetched, F.col("source_repository"), as_of), landing_root)
+
+
 def api_commit_ingest(
     spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF, landing_root: str | None = None
 ) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from commitlake import session
 from commitlake.operators import history, identity, monitoring, sketches, transform
 from commitlake.plans.commits import DEFAULT_AS_OF, commit_docs, raw_commits
-from commitlake.sources.warehouse import RAW, Warehouse
+from commitlake.plans.pipeline import new_warehouse
+from commitlake.sources.warehouse import RAW, Warehouse, truncate_load
 
 HISTORY_TABLE = "commit_history"
 
@@ -20,57 +21,63 @@ def commit_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def commit_history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current row per commit sha, the newest landed version winning."""
+def current_commits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One current row per commit sha, from all landed documents in one pass."""
     return history.commit_history_upsert(commit_versions(spark, data_dir))
 
 
-def upsert_history(
-    warehouse: Warehouse, versions: DataFrame, buckets: int = history.HISTORY_BUCKETS
-) -> None:
-    """Upsert a batch of commit versions into the stored history, keyed by commit_sha.
+def upsert_history(warehouse: Warehouse, versions: DataFrame) -> None:
+    """Bring the stored history up to date with a batch of landed commit versions.
 
-    The history table is partitioned by a hash bucket of the sha. A batch reads and rewrites
-    only the buckets its shas fall in (dynamic partition overwrite), so the cost follows the
-    batch, not the whole history. New shas are inserted; an existing sha is replaced only by a
-    newer version (landing time, then ingestion stamp, then comment count). The merged rows are
-    checkpointed before the write, so the table is never overwritten while it is being read.
+    The batch's newest version of each commit is appended, and readers take the newest stored one.
+    So a batch costs what it holds itself, whatever the history's size, and no earlier file is
+    rewritten. Applying a batch twice, or batches in another order, gives the same history.
     """
-    spark = warehouse.spark
-    columns = versions.columns
-    batch = versions.where(F.col("commit_sha").isNotNull())
-    table = warehouse.table(RAW, HISTORY_TABLE)
-    if not warehouse.exists(RAW, HISTORY_TABLE):
-        warehouse.ensure(RAW)
-        first = history.upsert(batch.limit(0), batch).withColumn("sha_bucket", history.sha_bucket(buckets))
-        first.write.partitionBy("sha_bucket").saveAsTable(table)
-        return
-    stored = warehouse.read(RAW, HISTORY_TABLE)
-    touched = batch.select(history.sha_bucket(buckets).alias("sha_bucket")).distinct()
-    current = stored.join(F.broadcast(touched), "sha_bucket", "left_semi").select(*columns)
-    merged = history.upsert(current, batch).withColumn("sha_bucket", history.sha_bucket(buckets))
-    merged = session.checkpoint(merged.select(*stored.columns))
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        merged.write.insertInto(table, overwrite=True)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    warehouse.append(RAW, HISTORY_TABLE, history.newest_versions(versions))
+
+
+def compact_history(warehouse: Warehouse) -> None:
+    """Rewrite the stored history without replaced versions; run it between batches."""
+    truncate_load(warehouse, RAW, HISTORY_TABLE, session.checkpoint(history.newest_versions(warehouse.read(RAW, HISTORY_TABLE))))
 
 
 def read_history(warehouse: Warehouse) -> DataFrame:
-    """The stored history in the columns of the one-pass result."""
-    return warehouse.read(RAW, HISTORY_TABLE).select(*history.HISTORY_COLUMNS)
+    """The stored history: one current row per commit."""
+    return history.commit_history_upsert(warehouse.read(RAW, HISTORY_TABLE))
+
+
+def commit_history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert all landed documents into a new history table and return its current rows."""
+    wh = new_warehouse(spark, "history")
+    upsert_history(wh, commit_versions(spark, data_dir))
+    return read_history(wh)
+
+
+def commit_history_table(spark: SparkSession, data_dir: str, recent: int = 3) -> DataFrame:
+    """The stored history after loading the backlog and then each of the ``recent`` newest snapshots."""
+    versions, name = commit_versions(spark, data_dir), F.col("snapshot_object")
+    landed = versions.groupBy(name).agg(F.max("object_modified_at").alias("landed_at"))
+    newest = [r[0] for r in landed.orderBy(F.col("landed_at").desc(), name.desc()).limit(recent).collect()]
+    wh = new_warehouse(spark, "history")
+    upsert_history(wh, versions.where(~name.isin(newest)))
+    for snapshot in reversed(newest):
+        upsert_history(wh, versions.where(name == snapshot))
+    return read_history(wh)
+
+
+def missing_parent_commits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parent commits that were never landed, for a backfill to request."""
+    return history.missing_parent_commits(commit_docs(spark, data_dir))
 
 
 def repo_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per repository and day: commits, merges, distinct authors and comments."""
-    return history.repo_daily_activity(commit_history_upsert(spark, data_dir))
+    return history.repo_daily_activity(current_commits(spark, data_dir))
 
 
 def top_authors_per_repo(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ten most active authors of each repository."""
-    return history.top_authors_per_repo(commit_history_upsert(spark, data_dir), k)
+    return history.top_authors_per_repo(current_commits(spark, data_dir), k)
 
 
 def approx_distinct_authors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,4 +112,4 @@ def rebased_commits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contributor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per repository and month, active authors and the share also active the month before."""
-    return monitoring.contributor_retention(commit_history_upsert(spark, data_dir))
+    return monitoring.contributor_retention(current_commits(spark, data_dir))

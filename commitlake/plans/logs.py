@@ -8,10 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commitlake import session
-from commitlake.operators import logs, monitoring
+from commitlake.operators import lag, logs, monitoring
 from commitlake.sources.tables import read_table
 
 
+def log_ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per container and day, how long stored entries took from event to arrival."""
+    return lag.log_ingest_lag(logs.log_entries(log_lines(spark, data_dir)))
+
+
 def log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     session.configure(spark)
     return read_table(spark, data_dir, "log_lines")

@@ -70,6 +70,11 @@ def table_preview(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     return reports.table_preview(raw_commits(spark, data_dir), n)
 
 
+def merge_label_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per repository, how well the message-based merge label matches true merges."""
+    return monitoring.merge_label_agreement(_features(spark, data_dir))
+
+
 def landing_delay_by_repo(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per repository, how long after authoring commits land, and how many land a week late."""
     return monitoring.landing_delay_by_repo(raw_commits(spark, data_dir))

@@ -12,6 +12,7 @@ The transport is injectable: ``transport=http`` (default) calls ``<base_url>/rep
 from __future__ import annotations
 
 import json
+import logging
 import urllib.request
 from collections.abc import Iterator
 from typing import Any
@@ -20,8 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
+from commitlake import session
 from commitlake.sources.api import ingestion_stamp
 
+log = logging.getLogger(__name__)
+
 SCHEMA = (
     "sha string, commit struct<author: struct<name: string, email: string, date: string>, "
     "committer: struct<name: string, email: string, date: string>, message: string, comment_count: bigint>, "
@@ -96,9 +100,11 @@ class RestCommitReader(DataSourceReader):
     def read(self, partition: RepositoryPartition) -> Iterator[tuple]:
         try:
             items = _fetch(self.options, partition.repo, partition.per_page)
-        except Exception:
+        except Exception as error:
+            log.warning("fetching %s failed: %s", partition.repo, error)
             return
         if not isinstance(items, list):
+            log.warning("fetching %s failed: the response is no list of commits", partition.repo)
             return
         stamp = self.options.get("ingestion_timestamp", "")
         for item in items[: partition.per_page]:
@@ -137,6 +143,8 @@ def fetch_commits(spark: SparkSession, repositories: DataFrame, as_of, **options
         .option("ingestion_timestamp", ingestion_stamp(as_of))
         .load()
     )
+    # Later actions read the stored rows; each would send the requests again otherwise.
+    df = session.checkpoint(df)
     if df.isEmpty():
         raise NoCommitsFetched("no repository returned a commit")
     return df

@@ -60,6 +60,3 @@ def raw_snapshot_sink(documents: DataFrame, root: str) -> str:
 def read_snapshot(spark, path: str, schema) -> DataFrame:
     """Read a landed snapshot back with an explicit schema."""
     return spark.read.schema(schema).json(path)
-
-
-land_snapshot = raw_snapshot_sink

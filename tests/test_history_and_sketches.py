@@ -88,10 +88,14 @@ def test_stored_history_upserted_batch_by_batch_equals_one_pass(spark, data_dir)
     chunk = max(1, len(groups) // 4)
     for i in range(0, len(groups), chunk):
         batch = versions.where(F.col("snapshot_object").isin([g[0] for g in groups[i:i + chunk]]))
-        history_jobs.upsert_history(wh, batch, buckets=16)
-    stored = history_jobs.read_history(wh)
-    one_pass = history.commit_history_upsert(versions)
-    assert sorted(map(tuple, stored.collect()), key=str) == sorted(map(tuple, one_pass.collect()), key=str)
+        before = set(wh.read("raw", history_jobs.HISTORY_TABLE).inputFiles()) if i else set()
+        history_jobs.upsert_history(wh, batch)
+        assert before <= set(wh.read("raw", history_jobs.HISTORY_TABLE).inputFiles())
+    one_pass = sorted(map(tuple, history.commit_history_upsert(versions).collect()), key=str)
+    assert sorted(map(tuple, history_jobs.read_history(wh).collect()), key=str) == one_pass
+    history_jobs.compact_history(wh)
+    assert wh.read("raw", history_jobs.HISTORY_TABLE).count() == len(one_pass)
+    assert sorted(map(tuple, history_jobs.read_history(wh).collect()), key=str) == one_pass
     versions.unpersist()
 
 
