@@ -26,13 +26,15 @@ def token_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets of every document by kind, with their places."""
     found = secrets.find_secrets(corpus_table(spark, data_dir, "documents"))
-    base = F.filter("spans", lambda s: s["kind"].isin("assign", "access", "hex"))
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter("spans", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}") for kind in secrets.KINDS]
-    return found.select("doc_id", *counts[:3], F.sha2(listed(base).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"), *counts[3:])
+    counts = [F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in secrets.KINDS]
+    return found.select("doc_id", *counts[:3], F.sha2(listed(of_kind("assign", "access", "hex")).cast("binary"), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"), *counts[3:])
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
