@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from commitlake.functions.text import author_key
+from commitlake.operators.joins import salted_join
 from commitlake.operators.topk import top_k_per_group
 from commitlake.schemas import RAW_COMMIT_COLUMNS
 
@@ -17,8 +18,8 @@ _NEWEST = ["object_modified_at", "ingestion_timestamp", "comment_count"]
 _TIES = [c for c in HISTORY_COLUMNS if c not in (*_NEWEST, "commit_sha", "loaded_at")] + ["loaded_at"]
 
 
-def newest_versions(versions: DataFrame) -> DataFrame:
-    """One row per commit_sha (exact, case kept): the newest landed version wins.
+def newest_versions(versions: DataFrame, keys: tuple[str, ...] = ("commit_sha",)) -> DataFrame:
+    """One row per commit_sha (exact, case kept), or per ``keys``: the newest landed version wins.
 
     ``versions`` are raw commit rows carrying ``snapshot_object`` and ``object_modified_at``,
     which the result keeps. The winner has the greatest modification time, then ingestion stamp,
@@ -28,7 +29,7 @@ def newest_versions(versions: DataFrame) -> DataFrame:
     """
     best = (
         versions.where(F.col("commit_sha").isNotNull())
-        .groupBy("commit_sha")
+        .groupBy(*keys)
         .agg(F.max(F.struct(*_NEWEST, *_TIES)).alias("v"))
     )
     return best.select("commit_sha", *[F.col(f"v.{c}").alias(c) for c in [*HISTORY_COLUMNS[1:], "object_modified_at"]])
@@ -48,6 +49,54 @@ def upsert(history: DataFrame, batch: DataFrame) -> DataFrame:
     return newest_versions(history.unionByName(batch.select(*history.columns))).select(*history.columns)
 
 
+# Stamps of a landing, which differ although the commit's content is the same.
+_LANDING_STAMPS = ("ingestion_timestamp", "loaded_at", "snapshot_object")
+
+
+def commit_version_periods(versions: DataFrame) -> DataFrame:
+    """Every distinct content a commit had, with the period between landings in which it was valid.
+
+    Landings that change nothing but their own stamps extend a period; content that returns after
+    a change starts a new one. ``version`` counts from 1, and the current period has no ``valid_to``.
+    A commit takes at most one row per landing time into its window.
+    """
+    content = [c for c in HISTORY_COLUMNS if c not in ("commit_sha", *_LANDING_STAMPS)]
+    in_time = Window.partitionBy("commit_sha").orderBy("object_modified_at")
+    landed = newest_versions(versions, ("commit_sha", "object_modified_at")).withColumn("_content", F.struct(*content))
+    changed = landed.withColumn("_before", F.lag("_content").over(in_time)).where(~F.col("_content").eqNullSafe(F.col("_before")))
+    return changed.select(
+        "commit_sha",
+        *[c for c in content if c != "source"],
+        F.row_number().over(in_time).alias("version"),
+        F.col("object_modified_at").alias("valid_from"),
+        F.lead("object_modified_at").over(in_time).alias("valid_to"),
+    )
+
+
+REVERT_NOTE = "This reverts commit ([0-9a-f]{40})(?![0-9a-f])"
+
+
+def reverted_commits(history: DataFrame) -> DataFrame:
+    """Each revert with the commit its message says it undoes, that commit's author and how long it lasted.
+
+    A message may name several commits; naming one twice counts once. A commit that isn't in the
+    history has ``found`` false. ``survived_seconds`` lies between the two committer dates.
+    """
+    named = F.array_distinct(F.regexp_extract_all("commit_message", F.lit(REVERT_NOTE), F.lit(1)))
+    reverts = history.select(F.col("commit_sha").alias("revert_sha"), F.explode(named).alias("reverted_sha"), "source_repository", F.col("committer_date").alias("reverted_at"))
+    # The history is first cut down to commits that some revert names, one row each.
+    undone = history.select(F.col("commit_sha").alias("reverted_sha"), F.col("author_email").alias("reverted_author"), "committer_date", F.lit(True).alias("found"))
+    undone = undone.join(reverts.select("reverted_sha").distinct(), "reverted_sha")
+    return salted_join(reverts, undone, ["reverted_sha"]).select(
+        "revert_sha",
+        "reverted_sha",
+        "source_repository",
+        F.coalesce("found", F.lit(False)).alias("found"),
+        "reverted_author",
+        F.timestamp_diff("SECOND", F.col("committer_date"), F.col("reverted_at")).alias("survived_seconds"),
+    )
+
+
 def missing_parent_commits(docs: DataFrame) -> DataFrame:
     """Parents that landed documents name but that never landed themselves, per repository.
 

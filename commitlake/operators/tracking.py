@@ -82,3 +82,23 @@ def experiment_run_summary(runs: DataFrame, metrics: DataFrame, key: str = "test
     return counts.join(best, "experiment", "left").select(
         "experiment", "runs", "finished", "failed", "running", "killed", "best_run_uuid", f"best_{key}"
     )
+
+
+def training_trend_daily(runs: DataFrame, metrics: DataFrame) -> DataFrame:
+    """Per experiment and UTC day of start: runs, finished runs, and the finished ones' mean duration,
+    test accuracy and test F1.
+
+    A run counts with the latest value of a metric; missing and NaN values stay out of the means.
+    """
+    names = ("test_accuracy", "test_f1")
+    latest = metrics.where(F.col("key").isin(*names)).groupBy("run_uuid").agg(
+        *[F.max(F.when(F.col("key") == name, F.struct("step", "logged_at", "value")))["value"].alias(name) for name in names]
+    )
+    finished = F.col("status") == "FINISHED"
+    seconds = (F.unix_micros("end_time") - F.unix_micros("start_time")) / F.lit(1_000_000.0)
+    return runs.join(latest, "run_uuid", "left").groupBy("experiment", F.to_date("start_time").alias("day")).agg(
+        F.count(F.lit(1)).alias("runs"),
+        F.count_if(finished).alias("finished"),
+        F.avg(F.when(finished, seconds)).alias("avg_duration_seconds"),
+        *[F.avg(F.when(finished & ~F.isnan(name), F.col(name))).alias(f"avg_{name}") for name in names],
+    )

@@ -12,6 +12,7 @@ from commitlake.plans.pipeline import new_warehouse
 from commitlake.sources.warehouse import RAW, Warehouse, truncate_load
 
 HISTORY_TABLE = "commit_history"
+PERIODS_TABLE = "commit_version_periods"
 
 
 def commit_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,6 +66,18 @@ def commit_history_table(spark: SparkSession, data_dir: str, recent: int = 3) ->
     return read_history(wh)
 
 
+def commit_version_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every distinct version of each commit with its period of validity, and read them back."""
+    wh = new_warehouse(spark, "history")
+    truncate_load(wh, RAW, PERIODS_TABLE, history.commit_version_periods(commit_versions(spark, data_dir)))
+    return wh.read(RAW, PERIODS_TABLE)
+
+
+def reverted_commits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reverts in the commit history, linked to the commits they undo."""
+    return history.reverted_commits(current_commits(spark, data_dir))
+
+
 def missing_parent_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parent commits that were never landed, for a backfill to request."""
     return history.missing_parent_commits(commit_docs(spark, data_dir))

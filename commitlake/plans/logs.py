@@ -72,3 +72,8 @@ def log_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per container and day, the share of stored entries logged at error level."""
     return monitoring.log_error_rate(logs.log_entries(log_lines(spark, data_dir)))
+
+
+def log_error_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recurring faults: error entries grouped by container and message pattern."""
+    return monitoring.log_error_signatures(logs.log_entries(log_lines(spark, data_dir)))

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from commitlake.operators import features, marts, monitoring, reports
-from commitlake.plans.commits import commit_docs, raw_commits, staged_commits
+from commitlake.operators import drift, features, marts, monitoring, reports, transform
+from commitlake.plans.commits import DEFAULT_AS_OF, commit_docs, raw_commits, staged_commits
 from commitlake.sources.tables import INPUT_TABLES, read_table
 
 
@@ -83,3 +83,9 @@ def landing_delay_by_repo(spark: SparkSession, data_dir: str) -> DataFrame:
 def bot_commit_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per repository, the share of commit rows authored by bot accounts."""
     return monitoring.bot_commit_share(raw_commits(spark, data_dir))
+
+
+def feature_drift_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landing day and model feature, how far the day's commits depart from all data."""
+    raw = transform.transform_commits(commit_docs(spark, data_dir), DEFAULT_AS_OF, keep=("object_modified_at",))
+    return drift.feature_drift_daily(features.ml_features(raw))

@@ -32,3 +32,8 @@ def run_metrics_latest(spark: SparkSession, data_dir: str, k: int = 20) -> DataF
 def experiment_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per experiment: runs by status and the best finished run by latest test F1."""
     return tracking.experiment_run_summary(_read(spark, data_dir, "runs"), _read(spark, data_dir, "run_metrics"))
+
+
+def training_trend_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per experiment and day: how often training ran, how long it took and how good it was."""
+    return tracking.training_trend_daily(_read(spark, data_dir, "runs"), _read(spark, data_dir, "run_metrics"))
