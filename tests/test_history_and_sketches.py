@@ -44,8 +44,11 @@ def test_distinct_author_estimates_are_within_bounds(spark, data_dir):
         for r in raw.select("source_repository", author_key(F.col("author_email")).alias("a"))
         .where("a <> ''").groupBy("source_repository").agg(F.countDistinct("a")).collect()
     }
-    for r in sketches.approx_distinct_authors(raw).collect():
-        e = exact[r["source_repository"]]
+    estimates = sketches.approx_distinct_authors(raw).collect()
+    assert {r["source_repository"] for r in estimates} == {r[0] for r in raw.select("source_repository").distinct().collect()}
+    for r in estimates:
+        # A repository whose addresses are all blank has no authors.
+        e = exact.get(r["source_repository"], 0)
         bound = 2 if e < 40 else 0.05 * e
         assert abs(r["authors_estimate"] - e) <= bound
 
