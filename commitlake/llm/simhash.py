@@ -18,12 +18,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from commitlake.llm import spans
 from commitlake.llm.components import components, forest
-from commitlake.llm.tables import NULL_ID, id_order, stored
+from commitlake.llm.tables import NULL_ID, id_order, keyed, stored
 
 SHINGLE_WORDS = 3
 MAX_BITS = 3
@@ -49,14 +49,15 @@ def fingerprint(text: bytes, words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(documents: DataFrame, words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and ``print``, the fingerprint's bits as a long, of every row."""
+    """The other columns, all longs, and ``print``, the fingerprint's bits as a long, of every row."""
+    keys = [c for c in documents.columns if c != "text"]
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            prints = np.array([fingerprint(t or b"", words) for t in batch.column(1).cast(pa.binary()).to_pylist()], np.uint64)
-            yield pa.record_batch({"doc_id": batch.column(0), "print": pa.array(prints.view(np.int64))})
+            prints = np.array([fingerprint(t or b"", words) for t in batch.column(len(keys)).cast(pa.binary()).to_pylist()], np.uint64)
+            yield pa.record_batch({k: batch.column(i) for i, k in enumerate(keys)} | {"print": pa.array(prints.view(np.int64))})
 
-    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(compute, "doc_id long, print long")
+    return documents.select(*keys, "text").mapInArrow(compute, ", ".join(f"{k} long" for k in [*keys, "print"]))
 
 
 @dataclass
@@ -157,6 +158,16 @@ def links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     return placed.groupBy("bucket").applyInArrow(search, "a long, b long")
 
 
+def groups(prints: DataFrame, member: Column, max_bits: int = MAX_BITS) -> DataFrame:
+    """Each distinct ``print`` with ``component``, the smallest ``member`` of all rows its links reach."""
+    first = stored(prints.groupBy("print").agg(F.min(member).alias("first")), "distinct-prints")
+    nodes = components(links(first, max_bits))
+    members = nodes.union(nodes.select("root", "root").distinct()).join(first.withColumnRenamed("print", "node"), "node")
+    smallest = members.groupBy("root").agg(F.min("first").alias("component"))
+    linked = members.select("node", "root").join(smallest, "root").select(F.col("node").alias("print"), "component")
+    return first.join(linked, "print", "left").select("print", F.coalesce("component", "first").alias("component"))
+
+
 def near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id`` for every row.
 
@@ -165,13 +176,8 @@ def near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS, max_bits:
     like any other. Repeated rows get the same component. A null ``doc_id`` is the smallest, so its
     component's id is null.
     """
-    prints = stored(fingerprints(documents, words), "prints")
-    first = stored(prints.groupBy("print").agg(F.min(id_order(F.col("doc_id"))).alias("first")), "distinct-prints")
-    nodes = components(links(first, max_bits))
-    members = nodes.union(nodes.select("root", "root").distinct()).join(first.withColumnRenamed("print", "node"), "node")
-    smallest = members.groupBy("root").agg(F.min("first").alias("component"))
-    linked = members.select("node", "root").join(smallest, "root").select(F.col("node").alias("print"), "component")
-    classes = first.join(linked, "print", "left").select("print", F.coalesce("component", "first").alias("component"))
+    prints = stored(fingerprints(documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), words), "prints")
+    classes = groups(prints, id_order(F.col("doc_id")), max_bits)
     return prints.join(classes, "print").select(
         "doc_id",
         F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"),
@@ -182,9 +188,13 @@ def near_duplicates(documents: DataFrame, words: int = SHINGLE_WORDS, max_bits:
 def keep_first(documents: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """The documents with one row left of each component: that of its smallest ``doc_id``.
 
-    Of rows that repeat this id one stays. All columns are kept.
+    Different texts can share an id, or have none: of those in one component the text with the smallest
+    hash stays, and each component keeps a row of its own. Of rows that repeat both one stays. All
+    columns are kept.
     """
-    ids = near_duplicates(documents, words, max_bits).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    winners = ids.select(id_order(F.col("doc_id")).alias("_id_order")).distinct()
-    rows = documents.withColumn("_id_order", id_order(F.col("doc_id")))
-    return rows.join(winners.hint("shuffle_hash"), "_id_order", "left_semi").dropDuplicates(["_id_order"]).drop("_id_order")
+    prints = stored(fingerprints(keyed(documents).select("doc_key", "text_key", "text"), words), "prints")
+    winners = groups(prints, F.struct("doc_key", "text_key"), max_bits).select("component.*").distinct()
+    winners = winners.select(F.col("doc_key").alias("_doc_key"), F.col("text_key").alias("_text_key"))
+    rows = documents.withColumns({"_doc_key": id_order(F.col("doc_id")), "_text_key": F.xxhash64(F.coalesce("text", F.lit("")))})
+    keys = ["_doc_key", "_text_key"]
+    return rows.join(winners.hint("shuffle_hash"), keys, "left_semi").dropDuplicates(keys).drop(*keys)

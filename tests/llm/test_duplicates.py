@@ -76,7 +76,14 @@ def test_groups_are_the_components_of_close_fingerprints(spark, monkeypatch):
     got = simhash.near_duplicates(docs).collect()
     assert Counter((key(r["doc_id"]), r["fingerprint"], key(r["component_id"])) for r in got) == wanted
     kept = simhash.keep_first(docs)
-    assert kept.columns == docs.columns and sorted(key(r["doc_id"]) for r in kept.collect()) == sorted(set(least.values()))
+    assert kept.columns == docs.columns and sorted(key(r["doc_id"]) for r in kept.collect()) == sorted(least.values())
+
+
+def test_different_texts_without_an_id_or_with_a_shared_one_all_stay(spark):
+    a, b, *others = (" ".join(f"{name}{k}" for k in range(30)) for name in ("river", "stone", "light", "tree", "road"))
+    rows = [(4, a), (4, b), (5, b), (None, others[0]), (None, others[1]), (None, others[2]), (None, others[2]), (None, None)]
+    kept = simhash.keep_first(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, kept)) == Counter({(4, a), (4, b), *((None, t) for t in others), (None, None)})
 
 
 def test_fingerprint_is_the_majority_of_shingle_hashes():
