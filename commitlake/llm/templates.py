@@ -2,8 +2,9 @@
 
 Texts become templates: a number, a name or a unit turns into a placeholder of its type, other words
 are lower-cased without punctuation. Windows of templates are joined by hash, and the windows one
-document shares with one item at the same displacement are judged together: every value of the item
-must correspond to a single value of the document, and enough words must be covered.
+document shares with one item at the same displacement are judged together. Enough words must be
+covered, and either they are the item's own but for a few, or every value of the item corresponds to a
+single value of the document.
 
 - number: a word that begins with a digit
 - name: a word that begins with a capital, wherever it stands, so that a template doesn't depend on
@@ -17,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from commitlake.llm.tables import keyed
@@ -27,6 +28,8 @@ from commitlake.llm.words import slices, span_hashes, window_hashes, word_bounds
 WINDOW = 8
 MIN_WORDS = 13
 MIN_LITERALS = 3
+# A copy in which at most so many words differ is verbatim, whatever was changed.
+MAX_CHANGED_PERCENT = 10
 FILTER_BITS = 27
 
 # Measures that may follow a number in a question.
@@ -109,12 +112,24 @@ def _windows(texts: DataFrame, keys: list[str], size: int, wanted=None) -> DataF
     return texts.select(*keys, "text").mapInArrow(find, f"{fields}, window long, at long, word_values array<long>, slots array<boolean>")
 
 
+def _longest_row(numbers: Column) -> Column:
+    """How many of the different numbers follow one another without a gap, at most."""
+
+    def step(a: Column, n: Column) -> Column:
+        row = F.when(n == a["last"] + 1, a["row"] + 1).otherwise(1)
+        return F.struct(n.alias("last"), row.alias("row"), F.greatest(a["most"], row).alias("most"))
+
+    start = F.struct(F.lit(-2).cast("long").alias("last"), F.lit(0).alias("row"), F.lit(0).alias("most"))
+    return F.aggregate(F.sort_array(numbers), start, step, lambda a: a["most"])
+
+
 def contaminated(documents: DataFrame, benchmark: DataFrame, size: int = WINDOW, min_words: int = MIN_WORDS) -> DataFrame:
     """One row per document and benchmark item it holds, verbatim or with other values.
 
     ``doc_key`` and ``text_key`` name the document (see ``keyed``); ``item_id``, ``n_words`` (words of the
     item found) and ``n_changed`` (values that differ) follow. ``min_words`` words must be covered, or
-    as many as the item has. Items of fewer than ``size`` words, null and empty texts match nothing.
+    as many as the item has. Values must correspond unless so many words in a row are equal, or that many
+    are and at most ``MAX_CHANGED_PERCENT`` of all differ. Items of fewer than ``size`` words, null and empty texts match nothing.
 
     Only documents' windows that hit a fixed 16 MB bit map of the items' windows enter the join.
     """
@@ -137,8 +152,10 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, size: int = WINDOW,
         F.size(F.collect_set(slot)).alias("n_values"),
         F.size(F.collect_set(F.when(F.col("w.slots"), F.struct("w.item_values", "w.word_values")))).alias("n_pairs"),
         F.count_if(F.col("w.item_values") != F.col("w.word_values")).alias("n_changed"),
+        _longest_row(F.collect_list(F.when(F.col("w.item_values") == F.col("w.word_values"), F.col("word")))).alias("n_in_a_row"),
     )
-    found = runs.join(lengths, ["item_id", "item_key"]).where(f"n_values = n_pairs and n_words >= least({min_words}, item_words)")
+    verbatim = f"n_in_a_row >= {min_words} or (n_words - n_changed >= {min_words} and 100 * n_changed <= {MAX_CHANGED_PERCENT} * n_words)"
+    found = runs.join(lengths, ["item_id", "item_key"]).where(f"n_words >= least({min_words}, item_words) and (n_values = n_pairs or {verbatim})")
     best = F.max(F.struct("n_words", (-F.col("n_changed")).alias("same")))
     return found.groupBy("doc_key", "text_key", "item_id").agg(best.alias("b")).select("doc_key", "text_key", "item_id", F.col("b.n_words").alias("n_words"), (-F.col("b.same")).alias("n_changed"))
 

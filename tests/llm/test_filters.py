@@ -43,6 +43,17 @@ def test_questions_with_other_values_are_found_if_the_values_correspond(spark):
     assert templates.find_contaminated(docs, items.limit(0)).count() == templates.find_contaminated(docs.limit(0), items).count() == 0
 
 
+def test_copies_are_found_whatever_single_word_was_changed(spark):
+    first = "The river runs past 9 old mills and under a stone bridge before it turns"
+    item = f"{first} north. The valley then opens to a wide plain with 9 farms and some orchards"
+    texts = [item.replace("The valley", "This valley"), item.replace("9 farms", "10 farms"), f"{first} south"]
+    short = "The river runs past old mills and The valley opens to a wide green plain below"
+    texts += [short.replace("The valley", "This valley")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = templates.find_contaminated(docs, spark.createDataFrame([(1, item), (2, short)], "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["item_id"], r["n_changed"]) for r in found} == {(0, 1, 1), (1, 1, 1), (2, 1, 0), (3, 2, 1)}
+
+
 def line_statistics(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
     filled = [x for x in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
