@@ -3,28 +3,32 @@
 Every string of ``length`` bytes has a key: the smallest hash among the 32-byte grams inside it. Equal
 strings have equal keys, and neighbouring strings mostly share one, so a text falls into runs of
 starts with one key. A count-min sketch drops runs whose key occurs once. The rest are sent, with the
-bytes their strings reach, to the shard of their key. There
+bytes their strings reach, to the shard of their key; of equal runs in a task only the first is sent. In the shard
 
 1. equal runs become one with many occurrences,
 2. a suffix array is built over the starts of the different runs,
 3. a stack scan of its common prefixes yields the intervals of at least ``length`` bytes,
 4. an interval is a maximal repeat if its occurrences differ in the byte before them.
 
+A shard with too many different runs for one suffix array, as at the edges of a passage that much of the
+corpus shares, deals its strings out once more by their own hashes.
+
 All occurrences of a repeat but the first go. No string leaves its shard's context, so a longer
 repeat comes out as overlapping pieces, which are joined per document at the end.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from commitlake.llm import spans
 from commitlake.llm.sketch import sketch_repeats
-from commitlake.llm.tables import keyed
+from commitlake.llm.tables import keyed, stored
 from commitlake.llm.words import _BYTE_VALUES, mix, powers, ranges, slices
 
 LENGTH = 100
@@ -32,7 +36,10 @@ GRAM = 32
 RUN = 64
 WIDTH_BITS = 28
 _PER_SHARD = 30_000
+# Bytes of text that one suffix array is built over at most; even shards have about half of it.
+SHARD_BYTES = 1 << 23
 _FLUSH = 1 << 24
+_STRINGS = {"hashes": np.uint64, "docs": np.int64, "texts": np.int64, "starts": np.int32}
 _FIELDS = {"keys": np.uint64, "docs": np.int64, "texts": np.int64, "starts": np.int32, "counts": np.int32, "sizes": np.int32, "again": np.bool_}
 
 
@@ -113,7 +120,26 @@ def maximal_repeats(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, befo
             yield size, order[first : last + 1]
 
 
-def repeated_spans(documents: DataFrame, length: int = LENGTH, width_bits: int = WIDTH_BITS) -> DataFrame:
+def later(content: np.ndarray, docs: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Which entries stand after the first with their content. Rows that share id and place aren't
+    earlier than each other."""
+    order = np.lexsort((starts, docs, content))
+    group = np.flatnonzero(np.append(True, content[order][1:] != content[order][:-1])[: len(order)])
+    lead = np.repeat(order[group], np.diff(np.append(group, len(order))))
+    found = np.zeros(len(order), bool)
+    found[order] = (docs[order] != docs[lead]) | (starts[order] != starts[lead])
+    return found
+
+
+def run_hashes(data: np.ndarray, at: np.ndarray, sizes: np.ndarray | int) -> np.ndarray:
+    """The hash of the ``sizes`` bytes from ``at`` on."""
+    up, down = powers(len(data) + 1)
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_BYTE_VALUES[data] * up[: len(data)], out=total[1:])
+    return mix((total[at + sizes] - total[at]) * down[at])
+
+
+def repeated_spans(documents: DataFrame, length: int = LENGTH, width_bits: int = WIDTH_BITS, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """``doc_key``, ``text_key`` and the byte ``spans`` covered by strings that also start earlier."""
 
     def keys(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
@@ -143,20 +169,28 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH, width_bits: int =
                         "sizes": sizes.astype(np.int32),
                         "again": again[hit],
                         "bytes": data[ranges(start, sizes)],
+                        "content": run_hashes(data, start, sizes),
                     }
                 )
                 size += int(sizes.sum())
             if size >= _FLUSH:
-                yield settle(held)
+                out = settle(held)
                 held, size = [], 0
+                yield from out
         if held:
-            yield settle(held)
+            yield from settle(held)
 
-    def settle(held: list[dict]) -> pa.RecordBatch:
+    def settle(held: list[dict]) -> list[pa.RecordBatch]:
         a = {k: np.concatenate([h[k] for h in held]) for k in held[0]}
+        at = np.cumsum(a["sizes"], dtype=np.int64) - a["sizes"]
+        copy = later(a["content"], a["docs"], a["starts"])
+        out = []
+        if copy.any():
+            docs, texts, starts, sizes = (a[k][copy] for k in ("docs", "texts", "starts", "sizes"))
+            out.append(widened(spans.by_document(docs, texts, starts, starts + sizes, buckets), sent))
         bucket = (a["keys"] % np.uint64(buckets)).astype(np.int64)
         order = np.argsort(bucket, kind="stable")
-        at = np.cumsum(a["sizes"], dtype=np.int64) - a["sizes"]
+        order = order[~copy[order]]
         ids, cuts = np.unique(bucket[order], return_index=True)
         cuts = np.append(cuts, len(order)).tolist()
         columns = {"bucket": pa.array(ids, pa.int32())}
@@ -167,19 +201,70 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH, width_bits: int =
         # The runs' bytes are most of what is shuffled, and Zstandard halves what Spark's own codec leaves.
         texts = [a["bytes"][ranges(at[p], a["sizes"][p].astype(np.int64))].tobytes() for p in parts]
         columns["bytes"] = pa.array([pa.compress(t, codec="zstd", asbytes=True) for t in texts], pa.binary())
-        return pa.record_batch(columns)
+        if len(order):
+            out.append(widened(pa.record_batch(columns), sent))
+        return out
 
     def search(_: tuple, parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = list(parts)
+        held, size, crowded = [], 0, False
+        for part in parts:
+            settled = part.filter(pc.is_valid(part.column("ends")))
+            if len(settled):
+                a = spans.unblock([settled], spans.FIELDS)
+                yield widened(spans.by_document(*a.values(), buckets), found)
+            for k in np.flatnonzero(pc.is_valid(part.column("keys")).to_numpy(zero_copy_only=False)).tolist():
+                held.append(part.slice(k, 1))
+                size += int(np.frombuffer(held[-1].column("sizes")[0].as_py(), np.int32).sum())
+                if size > shard_bytes:
+                    yield from deal(unpack(held))
+                    held, size, crowded = [], 0, True
+        if held and crowded:
+            yield from deal(unpack(held))
+        elif held:
+            yield widened(spans.by_document(*later_occurrences(unpack(held), length), buckets), found)
+
+    def unpack(parts: list[pa.RecordBatch]) -> dict[str, np.ndarray]:
         a = spans.unblock(parts, _FIELDS)
         sizes = [int(np.frombuffer(x, np.int32).sum()) for p in parts for x in p.column("sizes").to_pylist()]
         packed = [x for p in parts for x in p.column("bytes").to_pylist()]
-        a["bytes"] = np.frombuffer(b"".join(pa.decompress(x, n, codec="zstd", asbytes=True) for x, n in zip(packed, sizes, strict=True)), np.uint8)
-        yield spans.by_document(*later_occurrences(a, length), buckets)
+        return a | {"bytes": np.frombuffer(b"".join(pa.decompress(x, n, codec="zstd", asbytes=True) for x, n in zip(packed, sizes, strict=True)), np.uint8)}
+
+    def deal(a: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+        """Every string of a crowded shard's runs by its own hash; copies among them are settled at once."""
+        counts, sizes = a["counts"].astype(np.int64), a["sizes"].astype(np.int64)
+        run, inner = np.repeat(np.arange(len(counts)), counts), ranges(np.zeros(len(counts), np.int64), counts)
+        hashes = run_hashes(a["bytes"], (np.cumsum(sizes) - sizes)[run] + inner, length)
+        strings = {"hashes": hashes, "docs": a["docs"][run], "texts": a["texts"][run], "starts": a["starts"][run] + inner.astype(np.int32)}
+        yield from split(strings, lambda rest: spans.blocks((rest["hashes"] % np.uint64(buckets)).astype(np.int64), rest))
+
+    def split(strings: dict[str, np.ndarray], send: Callable[[dict], pa.RecordBatch] | None) -> Iterator[pa.RecordBatch]:
+        copy = later(strings["hashes"], strings["docs"], strings["starts"])
+        if copy.any():
+            docs, texts, starts = (strings[k][copy] for k in ("docs", "texts", "starts"))
+            yield widened(spans.by_document(docs, texts, starts, starts + np.int32(length), buckets), found)
+        if send:
+            yield widened(send({k: v[~copy] for k, v in strings.items()}), found)
+
+    def compare(_: tuple, parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from split(spans.unblock(list(parts), _STRINGS), None)
+
+    sent = ["bucket", *_FIELDS, "ends", "bytes"]
+    found = ["bucket", *spans.FIELDS, "hashes"]
+    runs = documents.select("doc_key", "text_key", "text").mapInArrow(candidates, _schema(sent))
+    searched = stored(runs.groupBy("bucket").applyInArrow(search, _schema(found)), "repeats")
+    settled, strings = searched.where("hashes is null"), searched.where("hashes is not null")
+    if not strings.isEmpty():
+        settled = settled.union(strings.groupBy("bucket").applyInArrow(compare, _schema(found)))
+    return spans.merged(settled.drop("hashes"))
 
-    fields = ", ".join(f"{k} binary" for k in [*_FIELDS, "bytes"])
-    runs = documents.select("doc_key", "text_key", "text").mapInArrow(candidates, f"bucket int, {fields}")
-    return spans.merged(runs.groupBy("bucket").applyInArrow(search, spans.SCHEMA))
+
+def _schema(names: list[str]) -> str:
+    return ", ".join(f"{k} {'int' if k == 'bucket' else 'binary'}" for k in names)
+
+
+def widened(batch: pa.RecordBatch, names: list[str]) -> pa.RecordBatch:
+    """The batch with null columns for the names it lacks."""
+    return pa.record_batch([batch.column(k) if k in batch.schema.names else pa.nulls(len(batch), pa.binary()) for k in names], names=names)
 
 
 def later_occurrences(a: dict[str, np.ndarray], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -188,16 +273,8 @@ def later_occurrences(a: dict[str, np.ndarray], length: int) -> tuple[np.ndarray
     at = np.cumsum(sizes) - sizes
     up, down = powers(len(data) + 1)
     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE_VALUES[data] * up[: len(data)])])
-    content = mix((total[at + sizes] - total[at]) * down[at])
-    order = np.lexsort((a["starts"], a["docs"], content))
-    same = np.zeros(len(order), bool)
-    same[1:] = content[order][1:] == content[order][:-1]
-    later = same.copy()
-    # Rows that share id and place aren't earlier than each other.
-    group = np.flatnonzero(~same)
-    lead = np.repeat(order[group], np.diff(np.append(group, len(order))))
-    later &= (a["docs"][order] != a["docs"][lead]) | (a["starts"][order] != a["starts"][lead])
-    copies, different = order[later], order[~later]
+    copy = later(mix((total[at + sizes] - total[at]) * down[at]), a["docs"], a["starts"])
+    copies, different = np.flatnonzero(copy), np.flatnonzero(~copy)
     found = [(a["docs"][copies], a["texts"][copies], a["starts"][copies], a["starts"][copies] + a["sizes"][copies])]
 
     _, key_at, key_count = np.unique(a["keys"][different], return_inverse=True, return_counts=True)
@@ -223,7 +300,7 @@ def later_occurrences(a: dict[str, np.ndarray], length: int) -> tuple[np.ndarray
     return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
-def drop_repeats(documents: DataFrame, length: int = LENGTH, width_bits: int = WIDTH_BITS) -> DataFrame:
+def drop_repeats(documents: DataFrame, length: int = LENGTH, width_bits: int = WIDTH_BITS, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     """Remove every byte covered by a string of ``length`` bytes that also starts earlier in the corpus.
 
     Earlier means a smaller ``doc_id``, or the same one and a smaller start. Returns ``doc_id``, ``n_bytes``,
@@ -231,7 +308,7 @@ def drop_repeats(documents: DataFrame, length: int = LENGTH, width_bits: int = W
     judged on the input. Null and empty texts have no bytes; repeated rows lose the same bytes.
     """
     rows = keyed(documents)
-    found = spans.with_spans(rows, repeated_spans(rows, length, width_bits))
+    found = spans.with_spans(rows, repeated_spans(rows, length, width_bits, shard_bytes))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

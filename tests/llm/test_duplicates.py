@@ -26,8 +26,8 @@ def test_words_of_windows_seen_in_smaller_ids_go(spark, size):
     assert Counter((key(r["doc_id"]), r["n_words"], r["n_removed"], r["kept"]) for r in got) == wanted
 
 
-@pytest.mark.parametrize("length", [20, 100])
-def test_bytes_of_strings_seen_earlier_go(spark, length):
+@pytest.mark.parametrize(("length", "shard_bytes"), [(20, 1 << 23), (100, 1 << 23), (20, 3000)])
+def test_bytes_of_strings_seen_earlier_go(spark, length, shard_bytes):
     docs = documents(spark, seed=8)
     rows, first = [(i, t.encode()) for i, t in collected(docs)], {}
     for i, text in rows:
@@ -41,7 +41,7 @@ def test_bytes_of_strings_seen_earlier_go(spark, length):
                 gone[k : k + length] = True
         spans = int((gone[:-1] & ~np.concatenate([[False], gone[:-2]])).sum()) if text else 0
         wanted[i, len(text), int(gone.sum()), spans, np.frombuffer(text, np.uint8)[~gone[:-1]].tobytes()] += 1
-    got = repeats.drop_repeats(docs, length, width_bits=16).collect()
+    got = repeats.drop_repeats(docs, length, width_bits=16, shard_bytes=shard_bytes).collect()
     assert Counter((key(r["doc_id"]), r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in got) == wanted
 
 
