@@ -6,6 +6,9 @@ document shares with one item at the same displacement are judged together. Enou
 covered, and either they are the item's own but for a few, or every value of the item corresponds to a
 single value of the document.
 
+Texts are compared in two forms: word by word, and with neighbouring names as one, so that "Mary Ann"
+can stand for "Tom". Names of titles and headings, which the second form shortens, are found by the first.
+
 - number: a word that begins with a digit
 - name: a word that begins with a capital, wherever it stands, so that a template doesn't depend on
   what precedes it
@@ -51,16 +54,18 @@ def _unit_hashes() -> np.ndarray:
     return span_hashes(data, starts, ends)
 
 
-def templates(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every word that isn't mere punctuation: its text's row, its value's hash, and its template
-    hash, which is small for placeholders."""
+def templates(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """For every word that isn't mere punctuation: its text's row, its value's hash, its template hash,
+    which is small for placeholders, and whether punctuation follows."""
     starts, ends, word_at = word_bounds(data, offsets)
     row = np.repeat(np.arange(len(offsets) - 1), np.diff(word_at))
+    whole = ends.copy()
     for edge, step in ((starts, 1), (ends, -1)):
         open_ = np.arange(len(starts))
         while len(open_ := open_[(starts[open_] < ends[open_])]) and len(open_ := open_[_PUNCTUATION[data[edge[open_] - (step < 0)]]]):
             edge[open_] += step
-    solid = starts < ends
+    solid = np.flatnonzero(starts < ends)
+    closed = (ends < whole)[solid] | (np.diff(solid, append=len(whole)) > 1)
     starts, ends, row = starts[solid], ends[solid], row[solid]
     lower = LOWER[data]
     value = span_hashes(lower, starts, ends)
@@ -72,27 +77,45 @@ def templates(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nda
     unit = np.zeros(len(first), bool)
     unit[1:] = number[:-1] & (row[1:] == row[:-1])
     unit &= np.isin(value, _unit_hashes())
-    return row, value, np.select([number, name, unit], [_NUMBER, _NAME, _UNIT], value)
-
-
-def template_windows(column: pa.Array, size: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Hash, row and first word of every window with enough literal words, with all values and templates."""
+    return row, value, np.select([number, name, unit], [_NUMBER, _NAME, _UNIT], value), closed
+
+
+def join_names(row: np.ndarray, value: np.ndarray, template: np.ndarray, closed: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The same with neighbouring names, unless punctuation parts them, as one word. Its value depends on
+    all of them; the last three bits of a placeholder's value are the number of names."""
+    name = template == _NAME
+    first = np.ones(len(row), bool)
+    first[1:] = ~name[1:] | ~name[:-1] | closed[:-1] | (row[1:] != row[:-1])
+    first = np.flatnonzero(first)
+    if not len(first):
+        return row, value, template
+    count = np.diff(np.append(first, len(row)))
+    inner = np.arange(len(row)) - np.repeat(first, count)
+    value, template = np.add.reduceat(value * (2 * inner + 1).astype(np.uint64), first), template[first]
+    names = np.where(template == _NAME, np.minimum(count, 7), 0).astype(np.uint64)
+    return row[first], np.where(template < 32, value & ~np.uint64(7) | names, value), template
+
+
+def template_windows(column: pa.Array, size: int) -> Iterator[tuple[bool, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Whether names are joined, then hash, row and first word of every window with enough literal words,
+    with all values and templates."""
     for first, _, data, offsets in slices(column):
-        row, value, template = templates(data, offsets)
-        hashes = window_hashes(template, size)
-        if not len(hashes):
-            continue
-        literals = np.concatenate([[0], np.cumsum(template >= 32)])
-        usable = np.flatnonzero((row[: len(hashes)] == row[size - 1 :]) & (literals[size:] - literals[:-size] >= min(MIN_LITERALS, size)))
-        yield hashes[usable], first + row[usable], usable, value, template
+        words = templates(data, offsets)
+        for joined, (row, value, template) in ((False, words[:3]), (True, join_names(*words))):
+            hashes = window_hashes(template, size)
+            if not len(hashes):
+                continue
+            literals = np.concatenate([[0], np.cumsum(template >= 32)])
+            usable = np.flatnonzero((row[: len(hashes)] == row[size - 1 :]) & (literals[size:] - literals[:-size] >= min(MIN_LITERALS, size)))
+            yield joined, hashes[usable], first + row[usable], usable, value, template
 
 
 def _windows(texts: DataFrame, keys: list[str], size: int, wanted=None) -> DataFrame:
-    """``keys``, ``window`` (hash), ``at`` (word number in the text), ``word_values`` and ``slots`` of each window."""
+    """``keys``, ``joined``, ``window`` (hash), ``at`` (word number), ``word_values`` and ``slots`` of each window."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for hashes, row, start, value, template in template_windows(batch.column(len(keys)), size):
+            for joined, hashes, row, start, value, template in template_windows(batch.column(len(keys)), size):
                 if wanted is not None:
                     cell = hashes >> np.uint64(64 - FILTER_BITS)
                     hit = np.flatnonzero((wanted.value[cell >> np.uint64(3)] >> (cell & np.uint64(7)).astype(np.uint8)) & np.uint8(1))
@@ -102,6 +125,7 @@ def _windows(texts: DataFrame, keys: list[str], size: int, wanted=None) -> DataF
                 inside = start[:, None] + np.arange(size)
                 cuts = pa.array(np.arange(0, size * len(start) + 1, size), pa.int32())
                 columns = {k: batch.column(i).take(pa.array(row)) for i, k in enumerate(keys)}
+                columns["joined"] = pa.array(np.full(len(start), joined))
                 columns["window"] = pa.array(hashes.view(np.int64))
                 columns["at"] = pa.array(start, pa.int64())
                 columns["word_values"] = pa.ListArray.from_arrays(cuts, pa.array(value[inside].ravel().view(np.int64)))
@@ -109,7 +133,7 @@ def _windows(texts: DataFrame, keys: list[str], size: int, wanted=None) -> DataF
                 yield pa.record_batch(columns)
 
     fields = ", ".join(f"{k} long" for k in keys)
-    return texts.select(*keys, "text").mapInArrow(find, f"{fields}, window long, at long, word_values array<long>, slots array<boolean>")
+    return texts.select(*keys, "text").mapInArrow(find, f"{fields}, joined boolean, window long, at long, word_values array<long>, slots array<boolean>")
 
 
 def _longest_row(numbers: Column) -> Column:
@@ -127,7 +151,7 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, size: int = WINDOW,
     """One row per document and benchmark item it holds, verbatim or with other values.
 
     ``doc_key`` and ``text_key`` name the document (see ``keyed``); ``item_id``, ``n_words`` (words of the
-    item found) and ``n_changed`` (values that differ) follow. ``min_words`` words must be covered, or
+    item found; a name of several words may count once) and ``n_changed`` (values that differ) follow. ``min_words`` words must be covered, or
     as many as the item has. Values must correspond unless so many words in a row are equal, or that many
     are and at most ``MAX_CHANGED_PERCENT`` of all differ. Items of fewer than ``size`` words, null and empty texts match nothing.
 
@@ -140,22 +164,25 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, size: int = WINDOW,
         bits[cell >> 3] |= 1 << (cell & 7)
     wanted = documents.sparkSession.sparkContext.broadcast(bits)
 
-    lengths = windows.groupBy("item_id", "item_key").agg((F.max("at") - F.min("at") + size).alias("item_words"))
-    theirs = windows.select("item_id", "item_key", "window", F.col("at").alias("item_at"), F.col("word_values").alias("item_values"))
-    shared = _windows(documents, ["doc_key", "text_key"], size, wanted).join(theirs, "window")
-    place = ["doc_key", "text_key", "item_id", "item_key", (F.col("at") - F.col("item_at")).alias("shift")]
+    lengths = windows.groupBy("item_id", "item_key", "joined").agg((F.max("at") - F.min("at") + size).alias("item_words"))
+    theirs = windows.select("item_id", "item_key", "joined", "window", F.col("at").alias("item_at"), F.col("word_values").alias("item_values"))
+    shared = _windows(documents, ["doc_key", "text_key"], size, wanted).join(theirs, ["window", "joined"])
+    place = ["doc_key", "text_key", "item_id", "item_key", "joined", (F.col("at") - F.col("item_at")).alias("shift")]
     words = shared.select(*place, "item_at", F.posexplode(F.arrays_zip("word_values", "item_values", "slots")).alias("k", "w"))
-    words = words.groupBy("doc_key", "text_key", "item_id", "item_key", "shift", (F.col("item_at") + F.col("k")).alias("word")).agg(F.first("w").alias("w"))
+    words = words.groupBy("doc_key", "text_key", "item_id", "item_key", "joined", "shift", (F.col("item_at") + F.col("k")).alias("word")).agg(F.first("w").alias("w"))
     slot = F.when(F.col("w.slots"), F.col("w.item_values"))
-    runs = words.groupBy("doc_key", "text_key", "item_id", "item_key", "shift").agg(
+    runs = words.groupBy("doc_key", "text_key", "item_id", "item_key", "joined", "shift").agg(
         F.count("*").alias("n_words"),
         F.size(F.collect_set(slot)).alias("n_values"),
         F.size(F.collect_set(F.when(F.col("w.slots"), F.struct("w.item_values", "w.word_values")))).alias("n_pairs"),
         F.count_if(F.col("w.item_values") != F.col("w.word_values")).alias("n_changed"),
+        F.count_if(F.col("w.slots") & (F.col("w.item_values").bitwiseXOR(F.col("w.word_values")).bitwiseAND(F.lit(7)) != 0)).alias("n_longer"),
         _longest_row(F.collect_list(F.when(F.col("w.item_values") == F.col("w.word_values"), F.col("word")))).alias("n_in_a_row"),
     )
     verbatim = f"n_in_a_row >= {min_words} or (n_words - n_changed >= {min_words} and 100 * n_changed <= {MAX_CHANGED_PERCENT} * n_words)"
-    found = runs.join(lengths, ["item_id", "item_key"]).where(f"n_words >= least({min_words}, item_words) and (n_values = n_pairs or {verbatim})")
+    # Where all names are as long as the item's, the comparison word by word is the stricter one and decides.
+    runs = runs.where("not joined or n_longer > 0")
+    found = runs.join(lengths, ["item_id", "item_key", "joined"]).where(f"n_words >= least({min_words}, item_words) and (n_values = n_pairs or {verbatim})")
     best = F.max(F.struct("n_words", (-F.col("n_changed")).alias("same")))
     return found.groupBy("doc_key", "text_key", "item_id").agg(best.alias("b")).select("doc_key", "text_key", "item_id", F.col("b.n_words").alias("n_words"), (-F.col("b.same")).alias("n_changed"))
 

@@ -54,6 +54,15 @@ def test_copies_are_found_whatever_single_word_was_changed(spark):
     assert {(r["doc_id"], r["item_id"], r["n_changed"]) for r in found} == {(0, 1, 1), (1, 1, 1), (2, 1, 0), (3, 2, 1)}
 
 
+def test_questions_with_longer_names_are_found(spark):
+    ask = "On one day {0} picks {1} ripe apples from the old tree and then {2} gives {3} of them away to a friend"
+    docs = spark.createDataFrame([(1, ask.format("Mary Ann", 9, "Mary Ann", 4)), (2, ask.format("Mary Ann", 9, "Eve Lee", 4))], "doc_id long, text string")
+    items = spark.createDataFrame([(7, ask.format("Tom", 12, "Tom", 5)), (8, "Old Mill Road Is Closed from now on for Heavy Trucks And Buses")], "item_id long, text string")
+    assert [(r["doc_id"], r["item_id"]) for r in templates.find_contaminated(docs, items).collect()] == [(1, 7)]
+    title = docs.limit(1).selectExpr("3L AS doc_id", "'Old Mill Road Is Closed from now on for Heavy Trucks And Buses' AS text")
+    assert [(r["doc_id"], r["item_id"], r["n_words"]) for r in templates.find_contaminated(title, items).collect()] == [(3, 8, 13)]
+
+
 def line_statistics(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
     filled = [x for x in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
