@@ -5,7 +5,10 @@ A line fails if it is
 - navigation: items between separators such as ``|``,
 - boilerplate: a short line with a licence, cookie or log-in phrase,
 - unpunctuated shouting: three words or more without a lower-case letter,
-- marked up: more symbols than words.
+- marked up: more symbols than words,
+- a list entry: one of three or more neighbouring lines without any sentence punctuation, such as menu
+  entries, link titles or keywords. One or two such lines are headings and stay. Only alphabets with
+  lower case are judged, as others have marks of their own or none.
 
 Failing lines are removed, and a document that loses too much of its text with them is rejected. Each
 step is an expression over one row: no shuffle, no Python.
@@ -29,6 +32,7 @@ BOILERPLATE = (
     "all rights reserved", "licensed under", "terms of use", "terms of service", "privacy policy", "cookie", "enable javascript",
     "sign in", "sign up", "log in", "subscribe", "click here", "read more", "share this", "powered by", "back to top",
 )
+SENTENCE_MARKS = r"[.,;:!?\u2026\u037E\u0589]"
 SEPARATORS = (" | ", " » ", " › ", " :: ")
 # Bits of a packed window that hold its position: texts of up to 16 million words.
 POSITION_BITS = 24
@@ -55,6 +59,12 @@ def line_fails(line: Column) -> Column:
     )
 
 
+def in_list(bare: Column, k: Column) -> Column:
+    """Whether line ``k`` is one of three neighbours or more that are ``bare`` of punctuation."""
+    before, after = F.get(bare, k - 1), F.get(bare, k + 1)
+    return F.coalesce(F.get(bare, k) & ((before & after) | (before & F.get(bare, k - 2)) | (after & F.get(bare, k + 2))), F.lit(False))
+
+
 def clean_lines(documents: DataFrame, max_lost: int = MAX_LOST_PERCENT) -> DataFrame:
     """Every row's ``doc_id`` with its counts, ``cleaned`` text and verdict.
 
@@ -71,6 +81,7 @@ def clean_lines(documents: DataFrame, max_lost: int = MAX_LOST_PERCENT) -> DataF
         words(F.col("text")).alias("tokens"),
         F.filter(F.split("text", "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")).alias("lines"),
     )
+    split = split.withColumn("bare", F.transform("lines", lambda x: ~x.rlike(SENTENCE_MARKS) & x.rlike(r"\p{Ll}")))
     hashes = F.transform(F.sequence(F.lit(0), F.size("tokens") - 3), lambda i: F.xxhash64(F.get("tokens", i), F.get("tokens", i + 1), F.get("tokens", i + 2)))
     counted = split.select(
         "doc_id",
@@ -80,7 +91,7 @@ def clean_lines(documents: DataFrame, max_lost: int = MAX_LOST_PERCENT) -> DataF
         F.regexp_count("text", F.lit(SYMBOLS)).alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).alias("n_dup_lines"),
         _characters(F.col("lines")).alias("line_chars"),
-        F.filter("lines", lambda x: ~line_fails(x)).alias("good"),
+        F.filter("lines", lambda x, k: ~in_list(F.col("bare"), k) & ~line_fails(x)).alias("good"),
         F.when(F.size("tokens") > 3, hashes).alias("hashes"),
     )
 

@@ -87,6 +87,16 @@ def test_navigation_and_notices_go_and_prose_stays(spark):
     assert first["kept"] and first["cleaned"] == prose and not second["kept"] and not second["base_failed"]
 
 
+def test_plain_menu_lines_go_and_headings_stay(spark):
+    menu = "\n".join(f"Our offers for winter{k}\nPlaces near town{k}\nnews" for k in range(20))
+    prose = "A heading\nAnd one below it\n" + "\n".join(f"Word{k} goes{k} on to thing{k}, and number {k * 7} is last." for k in range(12))
+    thai = "\n".join(f"\u0e2a\u0e27\u0e31\u0e2a\u0e14\u0e35{k} \u0e04\u0e23\u0e31\u0e1a{k} \u0e44\u0e17\u0e22{k}" for k in range(20))
+    docs = spark.createDataFrame([(1, menu), (2, prose), (3, thai), (4, prose + "\n" + "\n".join(menu.split("\n")[:4]))], "doc_id long, text string")
+    got = {r["doc_id"]: r for r in lines.clean_lines(docs).collect()}
+    assert {k: (r["base_failed"], r["kept"]) for k, r in got.items()} == {1: (False, False), 2: (False, True), 3: (False, True), 4: (False, True)}
+    assert got[1]["cleaned"] == "" and got[2]["cleaned"] == got[4]["cleaned"] == prose
+
+
 def test_quality_is_learned_and_holds_on_unseen_documents(spark):
     pick = random.Random(3)
     words = "river stone walks under green light where old trees bend".split()
