@@ -35,6 +35,8 @@ CHROME_NAMES = frozenset(
     "disclaimer footer header menu modal nav navbar navigation newsletter notice notices popup promo promotion related "
     "responses share sharing sidebar social sponsor sponsored subscribe widget".split()
 )
+# What a class such as "has-sidebar" begins with: it tells of the page around, not of the element.
+STATES = frozenset("has is no not with without".split())
 CHROME_ROLES = frozenset("alert banner complementary contentinfo dialog form menu navigation search".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
@@ -55,14 +57,28 @@ def _is_chrome(tag: str, attributes: str, in_article: bool) -> bool:
         if kind.lower() == "role":
             if CHROME_ROLES.intersection(words):
                 return True
-        elif any(w in CHROME_NAMES or CHROME_NAMES.intersection(re.split("[-_]+", w)[:1] + re.split("[-_]+", w)[-1:]) for w in words):
+        elif any(p[0] not in STATES and (p[0] in CHROME_NAMES or p[-1] in CHROME_NAMES) for p in (re.split("[-_]+", w) for w in words)):
             return True
     return False
 
 
 def parse(page: str) -> tuple[list[tuple[str, str]], list[str]]:
     """The blocks of text outside menus, adverts and the like, each with ``article``, ``main`` or ``""`` for
-    where it stands, and the page's structural tokens."""
+    where it stands, and the page's structural tokens.
+
+    A ``main`` element is never skipped. Articles inside menus and the like are teasers or comments, unless
+    they hold more text than all that is left of the page: then what surrounds them is its wrapper.
+    """
+    blocks, tokens = _parse(page)
+    if "<article" in page.lower() and not any(place for place, _ in blocks):
+        inside = [x for x in _parse(page, wrapped=True)[0] if x[0]]
+        if sum(len(t) for _, t in inside) > sum(len(t) for _, t in blocks):
+            return inside, tokens
+    return blocks, tokens
+
+
+def _parse(page: str, wrapped: bool = False) -> tuple[list[tuple[str, str]], list[str]]:
+    """``parse`` without regard to wrappers, or with all articles that aren't comments themselves."""
     blocks, tokens, held = [], [], []
     place, inner, skip, depth, at = "", 0, "", 0, 0
 
@@ -82,10 +98,13 @@ def parse(page: str) -> tuple[list[tuple[str, str]], list[str]]:
         tag, ends = tag.lower(), found[2] == "/"
         if tag in BLOCK_TAGS or tag in CHROME_TAGS:
             tokens.append(found[2] + tag + ("" if ends or not found[4] else "".join("".join(m[1:]) for m in _NAMES.findall(found[4]))))
+        if tag == "svg" and not ends and found[4].endswith("/"):
+            continue
         if skip:
             if tag == skip:
                 depth += -1 if ends else 1
-            if depth and not (tag in ("article", "main") and not ends and skip in ("nav", "header", "head")):
+            stays = not ends and (tag == "main" or (tag == "article" and (wrapped or skip in ("nav", "header", "head")) and not _is_chrome(tag, found[4], False)))
+            if depth and not stays:
                 continue
             skip, depth = "", 0
             if ends:

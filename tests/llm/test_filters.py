@@ -124,3 +124,13 @@ def test_page_text_is_the_article_without_template_text(spark):
     assert got[3] == "Title 3 & more\nBody of page 3 goes on"
     assert got[50] == "Title 50 & more\nWritten by our staff\nBody of page 50 goes on"
     assert got[51] == "" and got[52] == "plain <text>"
+
+
+def test_wrappers_and_closed_icons_hide_no_article():
+    article, teaser = "<article><p>The whole long story</p></article>", "<article><p>Teaser</p></article>"
+    for around in ("<div class='site has-sidebar'>{}</div>", "<div class='sidebar-right'>{}</div>", "<form>{}</form>", "<svg class='icon' />{}<svg></svg>"):
+        assert pages.main_text(pages.parse(around.format(article))[0], set()) == "The whole long story"
+        assert pages.main_text(pages.parse(around.format("<main>Main part</main>"))[0], set()) == "Main part"
+    assert pages.main_text(pages.parse("<div class='no-sidebar'><p>Text</p><div class='sidebar'>Links</div></div>")[0], set()) == "Text"
+    assert pages.main_text(pages.parse(f"<aside>{teaser}</aside><div>A story in a plain element</div>")[0], set()) == "A story in a plain element"
+    assert pages.main_text(pages.parse(f"<aside>{teaser}</aside>{article}")[0], set()) == "The whole long story"
