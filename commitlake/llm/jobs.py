@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commitlake import session
-from commitlake.llm import archive, lines, packing, pages, quality, repeats, secrets, simhash, templates, windows
+from commitlake.llm import archive, byte_tokens, infill, lines, packing, pages, quality, repeats, secrets, simhash, templates, whitening, windows
 from commitlake.llm.tables import corpus_table
 from commitlake.llm.tokens import tokenizer_json
 
@@ -81,3 +81,44 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every web page."""
     return pages.extract(corpus_table(spark, data_dir, "pages")).select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def fill_in_middle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as a fill-in-middle example, and the text rebuilt from it."""
+    examples = infill.fill_in_middle(corpus_table(spark, data_dir, "documents"))
+    return examples.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2(F.col("output").cast("binary"), 256).alias("output_sha256"),
+        F.sha2(infill.restored(F.col("output"), F.col("form")).cast("binary"), 256).alias("restored_sha256"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's whitened components, one row each, with the fit they come from."""
+    whitened = whitening.whiten(corpus_table(spark, data_dir, "embeddings"))
+    rows = whitened.select("*", F.posexplode("whitened").alias("at", "value"))
+    return rows.select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        "n",
+        F.expr("try_cast(deviation as long)").alias("deviation"),
+        F.col("value").alias("whitened"),
+        F.col("explained")[F.col("at")].alias("explained"),
+        "identity_error",
+    )
+
+
+def byte_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's byte-level token ids, and the bytes they decode to."""
+    definition = byte_tokens.byte_tokenizer_json()
+    decoded = byte_tokens.decode(byte_tokens.encode(corpus_table(spark, data_dir, "documents"), definition), definition)
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2("data", 256).alias("decoded_sha256"),
+    )
