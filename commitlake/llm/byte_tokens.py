@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from commitlake.llm.words import ranges, slices
 
-SEGMENT = 1 << 20
+SEGMENT = 1 << 18
 # No id spans the end of a word that white space follows, so a text can be encoded in parts cut there.
 _WORD_END = re.compile(r"[!-~](?=[ \n])")
 
@@ -81,13 +81,20 @@ class ByteTable:
         return self.pool[ranges(self.starts[ids], self.lengths[ids])]
 
 
+def byte_table(definition: str) -> ByteTable:
+    from tokenizers import Tokenizer
+
+    return ByteTable(Tokenizer.from_str(definition).get_vocab())
+
+
 @lru_cache(maxsize=2)
 def _loaded(definition: str):
-    """The tokenizer and its table, once per Python worker."""
+    """The tokenizer, once per Python worker. A task has one core, so the library gets no threads of its own,
+    each of which would keep memory."""
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_str(definition)
-    return tokenizer, ByteTable(tokenizer.get_vocab())
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return Tokenizer.from_str(definition)
 
 
 def segments(text: str, size: int = SEGMENT) -> Iterator[str]:
@@ -111,14 +118,15 @@ def encode(documents: DataFrame, definition: str) -> DataFrame:
     parts, with the same ids. Repeated rows are encoded again; other columns are dropped.
     """
 
+    table = byte_table(definition)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, table = _loaded(definition)
+        tokenizer = _loaded(definition)
         for batch in batches:
-            for first, end, data, offsets in slices(batch.column(1)):
+            for first, end, data, offsets in slices(batch.column(1), SEGMENT):
                 texts = [data[a:b].tobytes().decode("utf-8", "replace") for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
                 parts = [list(segments(t)) for t in texts]
-                encoded = iter(tokenizer.encode_batch_fast([p for ps in parts for p in ps], add_special_tokens=False))
-                ids = [np.array([i for _ in ps for i in next(encoded).ids], np.int64) for ps in parts]
+                ids = [np.concatenate([np.array(tokenizer.encode_batch_fast([p], add_special_tokens=False)[0].ids, np.int64) for p in ps]) for ps in parts]
                 sizes, flat = np.array([len(i) for i in ids]), np.concatenate(ids)
                 ends = np.cumsum(table.lengths[flat]) - np.repeat(offsets[:-1], sizes)
                 yield pa.record_batch([batch.column(0)[first:end], _lists(flat, sizes), _lists(ends, sizes)], names=["doc_id", "ids", "ends"])
@@ -135,8 +143,9 @@ def decode(encoded: DataFrame, definition: str) -> DataFrame:
     next piece finishes. Null ids, and ids outside the vocabulary, stand for no bytes.
     """
 
+    table = byte_table(definition)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, table = _loaded(definition)
         for batch in batches:
             lists = batch.column("ids")
             sizes = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
