@@ -110,6 +110,16 @@ def _lists(flat: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), pa.array(flat, pa.int32()))
 
 
+def _runs(batch: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
+    """The batch in runs of rows with about ``size`` ids; decoding takes many times their memory."""
+    before = np.concatenate([[0], np.cumsum(batch.column("ids").value_lengths().fill_null(0).to_numpy(zero_copy_only=False))])
+    at = 0
+    while at < len(batch):
+        end = max(at + 1, int(np.searchsorted(before, before[at] + size, "right")) - 1)
+        yield batch.slice(at, end - at)
+        at = end
+
+
 def encode(documents: DataFrame, definition: str) -> DataFrame:
     """``doc_id``, ``ids`` and ``ends`` of every text: its token ids without special tokens, and the byte
     of the text's UTF-8 form at which each one ends.
@@ -147,16 +157,17 @@ def decode(encoded: DataFrame, definition: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = batch.column("ids")
-            sizes = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-            ids = table.known(lists.flatten().fill_null(-1).to_numpy(zero_copy_only=False))
-            ends = np.concatenate([[0], np.cumsum(table.lengths[ids])])[np.concatenate([[0], np.cumsum(sizes)])]
-            raw = table.bytes_of(ids).tobytes()
-            data = [raw[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)]
-            yield pa.record_batch(
-                [batch.column("doc_id"), lists, pa.array(data, pa.binary()), pa.array([lead(d) for d in data], pa.int32()), pa.array([rest(d) for d in data], pa.int32())],
-                names=["doc_id", "ids", "data", "lead", "rest"],
-            )
+            for rows in _runs(batch, SEGMENT):
+                lists = rows.column("ids")
+                sizes = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+                ids = table.known(lists.flatten().fill_null(-1).to_numpy(zero_copy_only=False))
+                ends = np.concatenate([[0], np.cumsum(table.lengths[ids])])[np.concatenate([[0], np.cumsum(sizes)])]
+                raw = table.bytes_of(ids).tobytes()
+                data = [raw[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)]
+                yield pa.record_batch(
+                    [rows.column("doc_id"), lists, pa.array(data, pa.binary()), pa.array([lead(d) for d in data], pa.int32()), pa.array([rest(d) for d in data], pa.int32())],
+                    names=["doc_id", "ids", "data", "lead", "rest"],
+                )
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, data binary, lead int, rest int")
 
