@@ -13,6 +13,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -22,9 +23,13 @@ from pyspark.sql import functions as F
 
 from commitlake.llm.words import ranges, slices
 
-SEGMENT = 1 << 18
-# No id spans the end of a word that white space follows, so a text can be encoded in parts cut there.
-_WORD_END = re.compile(r"[!-~](?=[ \n])")
+SLICE = 1 << 18
+KEPT = 2_000_000
+# No id spans these places, and what follows one doesn't change the ids before it: the end of a word that white
+# space follows, and a letter that punctuation follows. A text's ids are those of its parts between them.
+_BREAK = re.compile(r"(?<=[!-~])(?=[ \n])|(?<=[A-Za-z])(?=[!-/:-@\[-`{-~])")
+# Parts of one kind of character, which the vocabulary's merges alone cut into ids.
+_PLAIN = re.compile(r" ?(?:[A-Za-zÀ-ÖØ-öø-ÿ]+|[0-9]+|[!-&(-/:-@\[-`{-~]+)")
 
 
 def byte_letters() -> list[str]:
@@ -87,23 +92,44 @@ def byte_table(definition: str) -> ByteTable:
     return ByteTable(Tokenizer.from_str(definition).get_vocab())
 
 
-@lru_cache(maxsize=2)
-def _loaded(definition: str):
-    """The tokenizer, once per Python worker. A task has one core, so the library gets no threads of its own,
-    each of which would keep memory."""
-    from tokenizers import Tokenizer
-
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return Tokenizer.from_str(definition)
+class WordEncoder:
+    """Ids of whole texts. Words repeat, so the ids of those met before are kept up to ``KEPT`` characters,
+    and only new words go to the library; one that is all letters, digits or punctuation straight to its merges."""
+
+    def __init__(self, definition: str):
+        from tokenizers import Tokenizer
+
+        # A task has one core; threads of the library's own would only keep memory.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_str(definition)
+        letters = byte_letters()
+        self.latin = {c: "".join(letters[b] for b in chr(c).encode()) for c in range(256)}
+        self.known: dict[str, list[int]] = {}
+        self.size = 0
+
+    def _ids(self, words: list[str]) -> list[list[int]]:
+        merge, plain, latin = self.tokenizer.model.tokenize, _PLAIN.fullmatch, self.latin
+        ids = [[t.id for t in merge(w.translate(latin))] if plain(w) else None for w in words]
+        others = [k for k, i in enumerate(ids) if i is None]
+        for k, e in zip(others, self.tokenizer.encode_batch_fast([words[k] for k in others], add_special_tokens=False), strict=True):
+            ids[k] = e.ids
+        return ids
+
+    def encode(self, text: str) -> np.ndarray:
+        words = _BREAK.split(text) if text else []
+        new = [w for w in set(words) if w not in self.known]
+        if new:
+            if self.size > KEPT:
+                self.known, self.size, new = {}, 0, list(set(words))
+            self.size += sum(map(len, new))
+            self.known.update(zip(new, self._ids(new), strict=True))
+        return np.fromiter(chain.from_iterable(map(self.known.__getitem__, words)), np.int64)
 
 
-def segments(text: str, size: int = SEGMENT) -> Iterator[str]:
-    """The text in parts of about ``size`` characters whose ids, put together, are the text's."""
-    at = 0
-    while len(text) - at > size and (cut := _WORD_END.search(text, at + size)):
-        yield text[at : cut.end()]
-        at = cut.end()
-    yield text[at:]
+@lru_cache(maxsize=2)
+def word_encoder(definition: str) -> WordEncoder:
+    """One encoder per Python worker, with the words it has met in earlier tasks."""
+    return WordEncoder(definition)
 
 
 def _lists(flat: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
@@ -124,19 +150,18 @@ def encode(documents: DataFrame, definition: str) -> DataFrame:
     """``doc_id``, ``ids`` and ``ends`` of every text: its token ids without special tokens, and the byte
     of the text's UTF-8 form at which each one ends.
 
-    The name of a special token is ordinary text. A null or empty text has no ids. Long texts are encoded in
-    parts, with the same ids. Repeated rows are encoded again; other columns are dropped.
+    The name of a special token is ordinary text. A null or empty text has no ids; texts may have any
+    length. Repeated rows are encoded again; other columns are dropped.
     """
 
     table = byte_table(definition)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _loaded(definition)
+        encoder = word_encoder(definition)
         for batch in batches:
-            for first, end, data, offsets in slices(batch.column(1), SEGMENT):
+            for first, end, data, offsets in slices(batch.column(1), SLICE):
                 texts = [data[a:b].tobytes().decode("utf-8", "replace") for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
-                parts = [list(segments(t)) for t in texts]
-                ids = [np.concatenate([np.array(tokenizer.encode_batch_fast([p], add_special_tokens=False)[0].ids, np.int64) for p in ps]) for ps in parts]
+                ids = [encoder.encode(t) for t in texts]
                 sizes, flat = np.array([len(i) for i in ids]), np.concatenate(ids)
                 ends = np.cumsum(table.lengths[flat]) - np.repeat(offsets[:-1], sizes)
                 yield pa.record_batch([batch.column(0)[first:end], _lists(flat, sizes), _lists(ends, sizes)], names=["doc_id", "ids", "ends"])
@@ -157,7 +182,7 @@ def decode(encoded: DataFrame, definition: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in _runs(batch, SEGMENT):
+            for rows in _runs(batch, SLICE):
                 lists = rows.column("ids")
                 sizes = lists.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
                 ids = table.known(lists.flatten().fill_null(-1).to_numpy(zero_copy_only=False))

@@ -103,12 +103,13 @@ def test_byte_ids_equal_rank_merging_and_decode_exactly(spark, definition, plain
     assert got == sorted((i, t.encode(), plain_encoding.encode_ordinary(t)) for i, t in collected(docs))
 
 
-def test_long_texts_are_encoded_in_parts_with_the_same_ids(plain_encoding):
-    text = " a b,  c\n\n d 　 e. \t f" * 300
-    for size in (1, 7, 100):
-        parts = list(byte_tokens.segments(text, size))
-        assert "".join(parts) == text and len(parts) > 10
-        assert [i for p in parts for i in plain_encoding.encode_ordinary(p)] == plain_encoding.encode_ordinary(text)
+def test_kept_words_give_the_same_ids(definition, plain_encoding, monkeypatch):
+    monkeypatch.setattr(byte_tokens, "KEPT", 40)
+    encoder = byte_tokens.WordEncoder(definition)
+    text = " a b,  c\n\n d 　 e. \t f\x1c\n g\x85 h\xa0 i  \n it's o''re's2 é'll Ünï_x-- 12,3%a"
+    for k in range(len(text)):
+        for t in (text[k:], text[:k], text[k:] + text[:k]):
+            assert encoder.encode(t).tolist() == plain_encoding.encode_ordinary(t)
 
 
 def test_pieces_name_the_bytes_of_split_characters(spark, definition, plain_encoding):
