@@ -52,11 +52,16 @@ def merge_label(df: DataFrame) -> DataFrame:
 
 
 def time_features(df: DataFrame) -> DataFrame:
-    """``hour_of_day``, ``is_weekend`` (Saturday, Sunday) and ``is_business_hours`` (9-17)."""
+    """``hour_of_day``, ``is_weekend`` (Saturday, Sunday) and ``is_business_hours`` (9-17).
+
+    ``day_of_week`` is set anew with Monday = 0: the mart counts from Sunday, and a model must see the
+    same numbers whichever table it is trained on.
+    """
     hour = F.hour("author_date")
     return df.withColumns(
         {
             "hour_of_day": hour,
+            "day_of_week": F.weekday("author_date"),
             "is_weekend": flag(F.weekday("author_date").isin(5, 6)),
             "is_business_hours": flag(hour.between(9, 17)),
         }

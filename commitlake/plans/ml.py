@@ -134,7 +134,7 @@ def save_model(model: PipelineModel, path: str, artifact_path: str | None = None
 def model_persist(
     spark: SparkSession, data_dir: str, path: str | None = None, artifact_path: str | None = None, f: Fitted | None = None
 ) -> DataFrame:
-    """Save the trained scaler and forest, load them back, and compare predictions row by row.
+    """Save the trained scaler and forest, load them back, and compare their predictions for every commit row.
 
     Empty when the feature table has fewer than two label classes, as nothing is trained then.
     """
@@ -143,7 +143,7 @@ def model_persist(
         return spark.createDataFrame([], "commit_sha string, label double, prediction int, reloaded_prediction int")
     path = save_model(f.model, path or f"{session.fresh_location(spark, 'model')}/pipeline", artifact_path)
     reloaded = PipelineModel.load(path)
-    matrix = f.split.select("commit_sha", "label", "features")
+    matrix = feature_matrix(spark, data_dir)
     first = (
         ml.predict(f.model, matrix, ["commit_sha", "label", "features"])
         .drop("probability")

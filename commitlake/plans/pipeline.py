@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commitlake import session
-from commitlake.operators import features, marts, quality, reports, transform
+from commitlake.operators import features, marts, quality, reports, staging, transform
 from commitlake.plans import ml as ml_jobs
 from commitlake.plans.api import ingest_responses
 from commitlake.plans.commits import DEFAULT_AS_OF, commit_docs
@@ -94,30 +94,6 @@ def raw_quality_gate(spark: SparkSession, data_dir: str, fail_on_error: bool = F
 
 # --- models ----------------------------------------------------------------------------------
 
-# The staging view's definition over the raw table (the same rules as operators.staging).
-STAGING_VIEW_SQL = """
-SELECT
-    commit_sha,
-    trim(author_name) AS author_name,
-    lower(trim(author_email)) AS author_email,
-    author_date,
-    trim(committer_name) AS committer_name,
-    lower(trim(committer_email)) AS committer_email,
-    committer_date,
-    trim(commit_message) AS commit_message,
-    coalesce(comment_count, 0L) AS comment_count,
-    coalesce(lower(commit_message) LIKE '%merge%', false) AS is_merge_commit,
-    length(commit_message) AS message_length,
-    to_date(author_date) AS commit_date,
-    hour(author_date) AS commit_hour,
-    dayofweek(author_date) - 1 AS day_of_week,
-    loaded_at,
-    source
-FROM {raw}
-WHERE commit_sha IS NOT NULL AND author_date IS NOT NULL
-"""
-
-
 @dataclass
 class ModelBuild:
     mart: DataFrame
@@ -148,7 +124,7 @@ def model_tests(raw: DataFrame, stg: DataFrame, mart: DataFrame) -> DataFrame:
 
 def publish_layers(warehouse: Warehouse, mart_layer: str = MART_SCHEMA) -> tuple[DataFrame, DataFrame]:
     """Publish staging as a view over the raw table and the mart as a table (replaced)."""
-    warehouse.publish_view(STAGING, STAGING_VIEW, STAGING_VIEW_SQL.format(raw=warehouse.table(RAW, RAW_TABLE)))
+    warehouse.publish_view(STAGING, STAGING_VIEW, staging.view_sql(warehouse.table(RAW, RAW_TABLE)))
     stg = warehouse.read(STAGING, STAGING_VIEW).select(*STAGING_COLUMNS)
     truncate_load(warehouse, mart_layer, MART_TABLE, marts.commit_metrics(stg))
     return stg, table_scan(warehouse, mart_layer, MART_TABLE)
@@ -282,7 +258,7 @@ def full_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- post-run checks -------------------------------------------------------------------------
 
-PUBLISHED = (("raw.commits", RAW, RAW_TABLE), ("analytics.commit_metrics", ANALYTICS, MART_TABLE),
+PUBLISHED = (("raw.commits", RAW, RAW_TABLE), ("analytics.commit_metrics", MART_SCHEMA, MART_TABLE),
              ("analytics.ml_features", ANALYTICS, FEATURE_TABLE))
 
 

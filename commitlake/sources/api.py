@@ -50,14 +50,6 @@ def ingest_stamp(documents: DataFrame, repo: Column, as_of: dt.datetime) -> Data
     )
 
 
-def union_sources(batches: list[DataFrame]) -> DataFrame:
-    """Concatenate per-repository batches by column name, keeping duplicates."""
-    result = batches[0]
-    for batch in batches[1:]:
-        result = result.unionByName(batch, allowMissingColumns=True)
-    return result
-
-
 def response_documents(responses: DataFrame, as_of: dt.datetime) -> DataFrame:
     """One stamped commit document per array element of every usable response.
 

@@ -47,6 +47,22 @@ class Warehouse:
         df.write.mode("overwrite").option("overwriteSchema", "true").saveAsTable(self.table(layer, name))
         return self.read(layer, name).count()
 
+    def replace_partitions(self, layer: str, name: str, df: DataFrame, partition: str) -> None:
+        """Replace the partitions that ``df`` has rows for, and create the table if it is missing.
+
+        All other partitions keep their files. ``df`` may read the table itself: new files are written
+        beside the old ones and take their place at the end. It is dealt out by ``partition`` first, so
+        that each partition gets one file.
+        """
+        self.ensure(layer)
+        rows = df.repartition(partition)
+        if not self.exists(layer, name):
+            rows.write.partitionBy(partition).saveAsTable(self.table(layer, name))
+            return
+        columns = self.read(layer, name).columns
+        writer = rows.select(*columns).write.option("partitionOverwriteMode", "dynamic")
+        writer.insertInto(self.table(layer, name), overwrite=True)
+
     def append(self, layer: str, name: str, df: DataFrame) -> None:
         self.ensure(layer)
         df.write.mode("append").saveAsTable(self.table(layer, name))
@@ -78,39 +94,3 @@ def table_scan(warehouse: Warehouse, layer: str, name: str) -> DataFrame:
 def fallback_scan(warehouse: Warehouse, candidates: list[tuple[str, str]]) -> tuple[str, DataFrame]:
     """The first candidate table that exists; only a missing table moves on to the next."""
     return warehouse.read_first(candidates)
-
-
-def jdbc_truncate_load(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None) -> None:
-    """Full refresh of a table in an external database over JDBC.
-
-    Overwrites with ``truncate`` so the table (and views that depend on it) is kept and only
-    its rows are replaced; rows are inserted in batches of 1,000 from every partition in
-    parallel. Truncate and insert are separate statements, as in any truncate-and-load.
-    """
-    options = {"truncate": "true", "batchsize": "1000", **(properties or {})}
-    df.write.mode("overwrite").options(**options).jdbc(url, table)
-
-
-def jdbc_table_scan(
-    spark: SparkSession,
-    url: str,
-    table: str,
-    partition_column: str | None = None,
-    lower_bound: int | None = None,
-    upper_bound: int | None = None,
-    num_partitions: int | None = None,
-    properties: dict[str, str] | None = None,
-) -> DataFrame:
-    """A whole external table over JDBC; with a numeric ``partition_column`` and its bounds the
-    read is split into ``num_partitions`` range queries that run in parallel."""
-    reader = spark.read.options(**(properties or {}))
-    if partition_column is not None:
-        return reader.jdbc(
-            url,
-            table,
-            column=partition_column,
-            lowerBound=lower_bound,
-            upperBound=upper_bound,
-            numPartitions=num_partitions or spark.sparkContext.defaultParallelism,
-        )
-    return reader.jdbc(url, table)

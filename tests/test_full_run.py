@@ -39,7 +39,9 @@ def test_clean_input_passes_all_stages_and_ages(spark):
     assert wh.read("raw", pipeline.RAW_TABLE).count() == wh.read("analytics", pipeline.FEATURE_TABLE).count() == 60
     for days, status in ((0, "PASSED"), (60, FAILED)):
         checks = {r["check_name"]: r["status"] for r in pipeline.integration_checks(wh, AS_OF + dt.timedelta(days=days)).collect()}
-        assert checks["raw_freshness"] == status and checks["raw_duplicate_shas"] == checks["features_populated"] == "PASSED"
+        assert checks["raw_freshness"] == status and checks["raw_duplicate_shas"] == checks["features_populated"] == checks["mart_populated"] == "PASSED"
+    populated = [(r["table_name"], r["present"], r["row_count"], r["status"]) for r in pipeline.table_populated(wh).collect()]
+    assert populated == [(t, True, 60, "PASSED") for t in ("raw.commits", "analytics.commit_metrics", "analytics.ml_features")]
 
 
 @pytest.mark.parametrize(

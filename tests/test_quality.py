@@ -97,11 +97,12 @@ def test_required_columns_and_types(spark):
 
 
 def test_row_contract(spark):
-    rows = [doc(), doc(sha="abc", message=None, comments=-1), doc(email="  ", date="bad")]
+    address = "ines@kolar.example"
+    rows = [doc(email=address), doc(sha="abc", email=address, message=None, comments=-1), doc(email="  ", date="bad")]
     raw = transform.transform_commits(docs_frame(spark, rows), AS_OF)
     out = {(r["commit_sha"], r["author_email"]): r for r in quality.dq_row_contract(raw).collect()}
-    assert out[("a" * 40, "test@example.com")]["valid"]
-    assert out[("abc", "test@example.com")]["violations"] == ["commit_sha", "commit_message", "comment_count"]
+    assert out[("a" * 40, address)]["valid"]
+    assert out[("abc", address)]["violations"] == ["commit_sha", "commit_message", "comment_count"]
     assert out[("a" * 40, "")]["violations"] == ["author_email", "author_date", "committer_email", "committer_date"]
 
 
