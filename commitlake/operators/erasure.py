@@ -28,8 +28,8 @@ def erase_contributors(docs: DataFrame, domain: str) -> DataFrame:
     return docs.withColumn("commit", commit.withField("message", F.array_join(lines, "\n")))
 
 
-def erasure_report(docs: DataFrame, domain: str) -> DataFrame:
-    """One row: how many documents, and how many snapshots, erasing the domain's people changes."""
+def changed_documents(docs: DataFrame, domain: str) -> DataFrame:
+    """The documents, as they are, that erasing the domain's people would change."""
     after = erase_contributors(docs.withColumn("_before", F.col("commit")), domain)
     changed = after.where(~F.col("commit").eqNullSafe(F.col("_before")))
-    return changed.agg(F.count(F.lit(1)).alias("documents"), F.count_distinct("snapshot_object").alias("snapshots"))
+    return changed.withColumn("commit", F.col("_before")).select(*docs.columns)

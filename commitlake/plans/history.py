@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commitlake import session
-from commitlake.operators import history, identity, monitoring, sketches, transform
+from commitlake.operators import ancestry, history, identity, monitoring, sketches, transform
 from commitlake.plans.commits import DEFAULT_AS_OF, commit_docs, raw_commits
 from commitlake.plans.pipeline import new_warehouse
 from commitlake.sources.warehouse import RAW, Warehouse, truncate_load
 
 HISTORY_TABLE = "commit_history"
+MERGED_TABLE = "current_commits"
+BUCKETS = 64
 PERIODS_TABLE = "commit_version_periods"
 
 
@@ -47,6 +49,31 @@ def read_history(warehouse: Warehouse) -> DataFrame:
     return history.commit_history_upsert(warehouse.read(RAW, HISTORY_TABLE))
 
 
+def merge_history(warehouse: Warehouse, versions: DataFrame, buckets: int = BUCKETS) -> list[int]:
+    """Bring a stored table with exactly one row per commit up to date with a batch of landed versions.
+
+    Commits are dealt to buckets by their sha, and a batch rewrites only the buckets that it has commits
+    for; all others keep their files. Returns those buckets. Applying a batch twice, or batches in another
+    order, gives the same rows. ``buckets`` counts when the table is created, which then remembers it: choose
+    it so that a bucket holds a few GB and a batch has commits for few of them. ``upsert_history`` suits many
+    small batches better, ``merge_history`` many readers.
+    """
+    table = warehouse.table(RAW, MERGED_TABLE)
+    stored = warehouse.exists(RAW, MERGED_TABLE)
+    if stored:
+        buckets = int(warehouse.spark.sql(f"SHOW TBLPROPERTIES {table} ('buckets')").first()["value"])
+    bucket = F.pmod(F.xxhash64("commit_sha"), F.lit(buckets)).cast("int").alias("bucket")
+    batch = session.checkpoint(history.newest_versions(versions).select("*", bucket))
+    touched = sorted(r[0] for r in batch.select("bucket").distinct().collect())
+    if stored:
+        current = warehouse.read(RAW, MERGED_TABLE).where(F.col("bucket").isin(touched))
+        batch = history.newest_versions(current.unionByName(batch)).select("*", bucket)
+    warehouse.replace_partitions(RAW, MERGED_TABLE, batch, "bucket")
+    if not stored:
+        warehouse.spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('buckets' = '{buckets}')")
+    return touched
+
+
 def commit_history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert all landed documents into a new history table and return its current rows."""
     wh = new_warehouse(spark, "history")
@@ -60,10 +87,10 @@ def commit_history_table(spark: SparkSession, data_dir: str, recent: int = 3) ->
     landed = versions.groupBy(name).agg(F.max("object_modified_at").alias("landed_at"))
     newest = [r[0] for r in landed.orderBy(F.col("landed_at").desc(), name.desc()).limit(recent).collect()]
     wh = new_warehouse(spark, "history")
-    upsert_history(wh, versions.where(~name.isin(newest)))
+    merge_history(wh, versions.where(~name.isin(newest)))
     for snapshot in reversed(newest):
-        upsert_history(wh, versions.where(name == snapshot))
-    return read_history(wh)
+        merge_history(wh, versions.where(name == snapshot))
+    return wh.read(RAW, MERGED_TABLE).select(*history.HISTORY_COLUMNS)
 
 
 def commit_version_periods(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,6 +110,11 @@ def missing_parent_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.missing_parent_commits(commit_docs(spark, data_dir))
 
 
+def commit_ancestry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each landed commit's generation and oldest landed ancestor."""
+    return ancestry.commit_ancestry(commit_docs(spark, data_dir))
+
+
 def repo_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per repository and day: commits, merges, distinct authors and comments."""
     return history.repo_daily_activity(current_commits(spark, data_dir))

@@ -60,8 +60,13 @@ class Warehouse:
             rows.write.partitionBy(partition).saveAsTable(self.table(layer, name))
             return
         columns = self.read(layer, name).columns
-        writer = rows.select(*columns).write.option("partitionOverwriteMode", "dynamic")
-        writer.insertInto(self.table(layer, name), overwrite=True)
+        setting = "spark.sql.sources.partitionOverwriteMode"
+        before = self.spark.conf.get(setting)
+        self.spark.conf.set(setting, "dynamic")
+        try:
+            rows.select(*columns).write.insertInto(self.table(layer, name), overwrite=True)
+        finally:
+            self.spark.conf.set(setting, before)
 
     def append(self, layer: str, name: str, df: DataFrame) -> None:
         self.ensure(layer)

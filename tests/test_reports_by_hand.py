@@ -67,7 +67,7 @@ def test_erasure_removes_one_domain_only_and_is_stable(spark):
     assert got[0]["commit"]["message"] == "Fix\n\nend"
     assert got[1]["commit"]["message"] == "" and got[1]["commit"]["author"] == before[1]["commit"]["author"]
     assert got[2:] == before[2:] and erasure.erase_contributors(once, "gone.example").collect() == got
-    assert tuple(erasure.erasure_report(docs, "gone.example").first()) == (2, 1)
+    assert erasure.changed_documents(docs, "gone.example").count() == 2
 
 
 def entries(spark, rows):
