@@ -90,15 +90,19 @@ def log_error_rate(entries: DataFrame) -> DataFrame:
 _NUMBERED = "(?<![A-Za-z0-9])[A-Za-z]*+[0-9][A-Za-z0-9]*+"
 
 
+def error_entries(entries: DataFrame) -> DataFrame:
+    """Entries with the level 'error' in any case or 'ERROR' in their message."""
+    return entries.where((F.lower("level") == "error") | F.col("message").contains("ERROR"))
+
+
 def log_error_signatures(entries: DataFrame) -> DataFrame:
     """Per container and message pattern: error entries, and when the first and the last one happened.
 
-    An error has the level 'error' in any case or 'ERROR' in its message. The pattern is the message's
-    first line with '#' for every word that has a digit, so ids, times and counts don't tell faults apart.
+    The pattern is the message's first line with '#' for every word that has a digit, so ids, times and counts
+    don't tell faults apart.
     """
-    is_error = (F.lower("level") == "error") | F.col("message").contains("ERROR")
     signature = F.regexp_replace(F.substring_index("message", "\n", 1), _NUMBERED, "#")
-    return entries.where(is_error).groupBy("container_name", signature.alias("signature")).agg(
+    return error_entries(entries).groupBy("container_name", signature.alias("signature")).agg(
         F.count(F.lit(1)).alias("entries"), F.min("event_time").alias("first_seen"), F.max("event_time").alias("last_seen")
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from commitlake import session
-from commitlake.operators import lag, logs, monitoring
+from commitlake.operators import incidents, lag, logs, monitoring
 from commitlake.sources.tables import read_table
 
 
@@ -77,3 +77,15 @@ def log_error_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def log_error_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recurring faults: error entries grouped by container and message pattern."""
     return monitoring.log_error_signatures(logs.log_entries(log_lines(spark, data_dir)))
+
+
+def training_run_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Containers that logged errors while a training run was in progress, per run."""
+    errors = monitoring.error_entries(logs.log_entries(log_lines(spark, data_dir)))
+    return incidents.errors_during_runs(read_table(spark, data_dir, "runs"), errors)
+
+
+def errors_after_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors per container, by the snapshot that landed last before them."""
+    errors = monitoring.error_entries(logs.log_entries(log_lines(spark, data_dir)))
+    return incidents.errors_after_landing(read_table(spark, data_dir, "commit_docs"), errors)

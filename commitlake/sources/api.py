@@ -50,19 +50,25 @@ def ingest_stamp(documents: DataFrame, repo: Column, as_of: dt.datetime) -> Data
     )
 
 
-def response_documents(responses: DataFrame, as_of: dt.datetime) -> DataFrame:
+def response_documents(responses: DataFrame, as_of: dt.datetime, known_sha: str | None = None) -> DataFrame:
     """One stamped commit document per array element of every usable response.
 
+    Responses list the newest commit first. Where the column named by ``known_sha`` holds a commit of the
+    list, that one and all behind it were fetched before and are left out.
+
     Elements are read against the explicit document schema: extra fields are dropped, missing
     fields and objects become NULL, values are kept as sent.
     """
     doc = body_document(F.col("body"))
-    usable = responses.select("repo", "http_status", "body", doc.alias("doc")).where(
+    known = F.col(known_sha) if known_sha else F.lit(None).cast("string")
+    usable = responses.select("repo", "http_status", "body", doc.alias("doc"), known.alias("known")).where(
         succeeded(F.col("http_status"), F.col("doc"), F.col("body"))
     )
-    elements = usable.select(
-        "repo", F.explode(F.try_variant_get(F.col("doc"), "$", "array<variant>")).alias("e")
-    )
+    items = F.try_variant_get(F.col("doc"), "$", "array<variant>")
+    if known_sha:
+        at = F.array_position(F.transform(items, lambda e: F.try_variant_get(e, "$.sha", "string")), F.col("known"))
+        items = F.when(at > 0, F.slice(items, F.lit(1), F.greatest(at - 1, F.lit(0)).cast("int"))).otherwise(items)
+    elements = usable.select("repo", F.explode(items).alias("e"))
     parsed = elements.select("repo", F.from_json(F.to_json("e"), COMMIT_DOCUMENT).alias("d"))
     documents = parsed.select("repo", "d.sha", "d.commit", "d.parents")
     return ingest_stamp(documents, F.col("repo"), as_of).drop("repo")

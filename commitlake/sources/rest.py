@@ -3,10 +3,14 @@
 One input partition per repository, so fetches run in parallel on executors and a failing
 repository only loses its own partition. Each partition makes one request for one page
 (``per_page`` commits, default 50) with a timeout; an error, a non-200 status or a body that
-is not a JSON array yields no rows for that repository. There is no paging and no retry.
+is not a JSON array yields no rows for that repository. There is no retry.
+
+A repository that was fetched before can name its newest commit of then (``known_sha``): only newer ones
+are returned, and with the option ``pages`` the source asks for further pages until it meets that commit.
 
 The transport is injectable: ``transport=http`` (default) calls ``<base_url>/repos/<repo>/commits``;
-``transport=file`` reads ``<base_url>/<owner>__<name>.json`` instead, for tests and replays.
+``transport=file`` reads ``<base_url>/<owner>__<name>.json`` instead (``.page2.json`` and so on for further
+pages), for tests and replays.
 """
 
 from __future__ import annotations
@@ -38,21 +42,22 @@ class NoCommitsFetched(RuntimeError):
 
 
 class RepositoryPartition(InputPartition):
-    def __init__(self, repo: str, per_page: int):
-        super().__init__((repo, per_page))
+    def __init__(self, repo: str, per_page: int, known_sha: str | None):
+        super().__init__((repo, per_page, known_sha))
         self.repo = repo
         self.per_page = per_page
+        self.known_sha = known_sha
 
 
-def _fetch(options: dict[str, str], repo: str, per_page: int) -> Any:
+def _fetch(options: dict[str, str], repo: str, per_page: int, page: int) -> Any:
     transport = options.get("transport", "http")
     base = options.get("base_url", "https://api.github.com").rstrip("/")
     timeout = float(options.get("timeout", "30"))
     if transport == "file":
-        with open(f"{base}/{repo.replace('/', '__')}.json", encoding="utf-8") as handle:
+        with open(f"{base}/{repo.replace('/', '__')}{f'.page{page}' if page > 1 else ''}.json", encoding="utf-8") as handle:
             return json.load(handle)
     request = urllib.request.Request(
-        f"{base}/repos/{repo}/commits?per_page={per_page}",
+        f"{base}/repos/{repo}/commits?per_page={per_page}&page={page}",
         headers={"Accept": "application/vnd.github+json", "User-Agent": "commitlake"},
     )
     if options.get("token"):
@@ -95,20 +100,25 @@ class RestCommitReader(DataSourceReader):
 
     def partitions(self) -> list[RepositoryPartition]:
         repos = json.loads(self.options.get("repositories", "[]"))
-        return [RepositoryPartition(r["repo"], int(r.get("per_page") or 50)) for r in repos]
+        return [RepositoryPartition(r["repo"], int(r.get("per_page") or 50), r.get("known_sha")) for r in repos]
 
     def read(self, partition: RepositoryPartition) -> Iterator[tuple]:
+        stamp, documents = self.options.get("ingestion_timestamp", ""), []
         try:
-            items = _fetch(self.options, partition.repo, partition.per_page)
+            for page in range(1, int(self.options.get("pages", "1")) + 1):
+                items = _fetch(self.options, partition.repo, partition.per_page, page)
+                if not isinstance(items, list):
+                    raise ValueError("the response is no list of commits")
+                found = [_document(item, partition.repo, stamp) for item in items[: partition.per_page]]
+                known = next((k for k, d in enumerate(found) if d[0] and d[0] == partition.known_sha), None)
+                documents += found[:known]
+                if known is not None or len(found) < partition.per_page:
+                    break
         except Exception as error:
+            # Nothing of a repository is kept unless all its pages came, or a gap would stay behind its newest commit.
             log.warning("fetching %s failed: %s", partition.repo, error)
             return
-        if not isinstance(items, list):
-            log.warning("fetching %s failed: the response is no list of commits", partition.repo)
-            return
-        stamp = self.options.get("ingestion_timestamp", "")
-        for item in items[: partition.per_page]:
-            yield _document(item, partition.repo, stamp)
+        yield from documents
 
 
 class RestCommitSource(DataSource):
@@ -128,14 +138,13 @@ class RestCommitSource(DataSource):
 def fetch_commits(spark: SparkSession, repositories: DataFrame, as_of, **options: str) -> DataFrame:
     """Fetch one page of newest commits for every enabled repository of ``repositories``.
 
-    The repository list is a small configuration table; only its names and page sizes are
-    passed to the source. Raises ``NoCommitsFetched`` when no repository returned a commit.
+    The repository list is a small configuration table; only its names, page sizes and, if it has
+    the column, ``known_sha`` are passed to the source. Raises ``NoCommitsFetched`` when no repository returned a commit.
     """
     spark.dataSource.register(RestCommitSource)
-    repos = [
-        {"repo": r["repo_name"], "per_page": r["per_page"]}
-        for r in repositories.where(F.col("enabled")).select("repo_name", "per_page").orderBy("repo_name").collect()
-    ]
+    known = F.col("known_sha") if "known_sha" in repositories.columns else F.lit(None)
+    enabled = repositories.where(F.col("enabled")).select(F.col("repo_name").alias("repo"), "per_page", known.cast("string").alias("known_sha"))
+    repos = [r.asDict() for r in enabled.orderBy("repo").collect()]
     df = (
         spark.read.format("rest_commits")
         .options(**options)
