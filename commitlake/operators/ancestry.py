@@ -1,74 +1,131 @@
 """Generations and oldest ancestors of landed commits, however deep the history is.
 
-Every commit starts with one pointer per landed parent. A round does two things to all of them at once.
-Pointers to finished commits are settled: what the parent found is taken over. Pointers to a commit that
-has a single pointer left are moved on to that one's target, taking over what it found so far; two that
-then meet count as one. So a chain shrinks by half each round, also between merges, and only histories in
-which merges of several open branches follow each other need a round for each. Finished commits leave the
-working set. Commits that hang on a cycle never finish, which is how bad data is recognised.
+A history can be as deep as it is long, and a step per round would never end. Commits are therefore dealt to
+blocks of bounded size, each some small repositories or a stretch of a large one's time, in which most parents
+lie. A round solves every block as far as it goes, in one pass over its commits, and then hands results across
+the edges between blocks. So rounds count the changes of block on the way back, not commits. Commits that hang
+on a cycle are never finished, which is how bad data is recognised.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from commitlake import session
 from commitlake.functions.timeparse import parse_iso_instant
 
-# Steps along a cycle double each round; held here, they can't overflow. No history is this long.
-_LONGEST = 1 << 40
+BLOCK = 200_000
+# ``inside`` and ``outside`` are a commit's unfinished parents in its own block and in others; ``date`` and
+# ``ancestor`` describe the oldest ancestor met so far.
+_STATE = (
+    "block bigint, id string, landed_parents bigint, generation bigint, date bigint, ancestor string, "
+    "inside array<string>, outside array<string>, finished boolean"
+)
 
 
-def landed_graph(docs: DataFrame) -> DataFrame:
-    """One row per landed commit: ``id`` (the sha in lower case), ``landed_parents``, and as a start of the
-    search ``generation`` 1, ``oldest`` (its earliest committer date and itself) and its ``pointers``."""
-    commits = docs.where(F.col("sha").isNotNull()).select(F.lower("sha").alias("id"), "parents", parse_iso_instant(F.col("commit.committer.date")).alias("date"))
-    landed = commits.groupBy("id").agg(F.min("date").alias("date"))
-    named = commits.select(F.col("id").alias("child"), F.explode("parents.sha").alias("parent")).select("child", F.lower("parent").alias("id")).distinct()
-    pointer = F.struct(F.col("id").alias("to"), F.lit(1).cast("long").alias("steps"))
-    parents = named.join(landed.select("id"), "id", "left_semi").groupBy(F.col("child").alias("id")).agg(F.collect_list(pointer).alias("pointers"))
-    return landed.join(parents, "id", "left").select(
-        "id",
-        F.coalesce(F.size("pointers"), F.lit(0)).cast("long").alias("landed_parents"),
-        F.lit(1).cast("long").alias("generation"),
-        F.when(F.col("date").isNotNull(), F.struct("date", "id")).alias("oldest"),
-        F.coalesce("pointers", F.array().cast("array<struct<to:string,steps:bigint>>")).alias("pointers"),
-        F.lit(True).alias("changed"),
+def landed_graph(docs: DataFrame, block_size: int = BLOCK) -> DataFrame:
+    """One row per landed commit, with its distinct landed parents, dealt to blocks."""
+    commits = docs.where(F.col("sha").isNotNull()).select(
+        F.lower("sha").alias("id"), "parents", "source_repository", F.unix_micros(parse_iso_instant(F.col("commit.committer.date"))).alias("date")
+    )
+    landed = commits.groupBy("id").agg(F.min("date").alias("date"), F.min("source_repository").alias("repository"))
+    landed = session.checkpoint(landed.withColumn("day", F.floor(F.coalesce("date", F.lit(0)) / 86_400_000_000)))
+    # Commits are numbered by repository, then day, and cut every ``block_size``; a day with more commits than
+    # that is split by sha.
+    days = landed.groupBy(F.col("repository").alias("r"), F.col("day").alias("d")).agg(F.count(F.lit(1)).alias("n"))
+    within = days.withColumn("before", F.sum("n").over(Window.partitionBy("r").orderBy("d")) - F.col("n"))
+    repositories = days.groupBy(F.col("r").alias("name")).agg(F.sum("n").alias("total"))
+    numbered = repositories.withColumn("first", F.sum("total").over(Window.orderBy("name")) - F.col("total"))
+    part = F.floor((F.col("first") + F.col("before")) / block_size)
+    days = within.join(numbered, F.col("r").eqNullSafe(F.col("name"))).select("r", "d", part.alias("part"), F.ceil(F.col("n") / block_size).alias("splits"))
+    split = F.pmod(F.xxhash64("id"), F.col("splits"))
+    blocks = landed.join(days, F.col("repository").eqNullSafe(F.col("r")) & (F.col("day") == F.col("d"))).select(
+        "id", "date", F.xxhash64("part", split).alias("block")
     )
+    named = commits.select("id", F.explode("parents.sha").alias("parent")).select("id", F.lower("parent").alias("parent")).distinct()
+    placed = named.join(blocks.select(F.col("id").alias("parent"), F.col("block").alias("parent_block")), "parent")
+    parents = placed.groupBy("id").agg(F.collect_list(F.struct("parent", "parent_block")).alias("parents"))
+    none = F.array().cast("array<string>")
 
+    def of_block(same: bool) -> F.Column:
+        chosen = F.filter("parents", lambda p: (p["parent_block"] == F.col("block")) == F.lit(same))
+        return F.coalesce(F.transform(chosen, lambda p: p["parent"]), none)
 
-def _follow(open_commits: DataFrame, targets: DataFrame) -> DataFrame:
-    """The open commits after looking up each pointer among ``targets``."""
-    found = targets.select(F.col("id").alias("to"), F.col("generation").alias("g"), F.col("oldest").alias("o"), F.col("pointers").alias("p"))
-    edges = open_commits.select("id", F.explode("pointers").alias("pointer")).select("id", "pointer.to", "pointer.steps")
-    passed = F.coalesce(F.size("p") <= 1, F.lit(False))
-    moved = edges.join(found, "to", "left").select(
+    return blocks.join(parents, "id", "left").select(
+        "block",
         "id",
-        F.when(passed, F.try_element_at("p", F.lit(1))["to"]).otherwise(F.col("to")).alias("to"),
-        F.when(passed, F.least(F.col("steps") + F.try_element_at("p", F.lit(1))["steps"], F.lit(_LONGEST))).otherwise(F.col("steps")).alias("steps"),
-        F.when(passed, F.least(F.col("g") + F.col("steps"), F.lit(_LONGEST))).alias("g"),
-        "o",
-    )
-    met = moved.groupBy("id", "to").agg(F.max("steps").alias("steps"), F.max("g").alias("g"), F.min("o").alias("o"))
-    # A pointer without a target is settled; collecting skips it.
-    left = met.groupBy("id").agg(
-        F.collect_list(F.when(F.col("to").isNotNull(), F.struct("to", "steps"))).alias("left"), F.max("g").alias("g"), F.min("o").alias("o")
+        F.coalesce(F.size("parents"), F.lit(0)).cast("long").alias("landed_parents"),
+        F.lit(1).cast("long").alias("generation"),
+        "date",
+        F.when(F.col("date").isNotNull(), F.col("id")).alias("ancestor"),
+        of_block(True).alias("inside"),
+        of_block(False).alias("outside"),
+        F.lit(False).alias("finished"),
     )
-    earliest: Column = F.least("oldest", "o")
-    return open_commits.join(left, "id").select(
+
+
+def solve_block(block: pa.Table) -> pa.Table:
+    """Finish every commit of a block whose ancestors are finished or in the block, and spread the oldest
+    ancestors to all their descendants in it."""
+    rows = block.to_pydict()
+    ids, generation = rows["id"], rows["generation"]
+    place = {i: k for k, i in enumerate(ids)}
+    children = [[] for _ in ids]
+    for k, parents in enumerate(rows["inside"]):
+        for p in parents:
+            children[place[p]].append(k)
+
+    reached = [False] * len(ids)
+    dated = sorted((d, a, k) for k, (d, a) in enumerate(zip(rows["date"], rows["ancestor"], strict=True)) if d is not None)
+    for date, ancestor, k in dated:
+        stack = [] if reached[k] else [k]
+        while stack:
+            k = stack.pop()
+            if not reached[k]:
+                reached[k], rows["date"][k], rows["ancestor"][k] = True, date, ancestor
+                stack += children[k]
+
+    waiting = [len(i) + len(o) for i, o in zip(rows["inside"], rows["outside"], strict=True)]
+    ready = [k for k, n in enumerate(waiting) if not n]
+    while ready:
+        k = ready.pop()
+        rows["finished"][k] = True
+        for c in children[k]:
+            generation[c] = max(generation[c], generation[k] + 1)
+            waiting[c] -= 1
+            if not waiting[c]:
+                ready.append(c)
+    rows["inside"] = [[p for p in parents if not rows["finished"][place[p]]] for parents in rows["inside"]]
+    return pa.table(rows, schema=block.schema)
+
+
+def _across(unfinished: DataFrame, solved: DataFrame) -> DataFrame:
+    """The unfinished commits with what the last round found out about their parents in other blocks.
+    ``changed`` marks those that met an older ancestor."""
+    found = solved.select(F.col("id").alias("parent"), (F.col("generation") + 1).alias("g"), F.when(F.col("date").isNotNull(), F.struct("date", "ancestor")).alias("o"), F.col("finished").alias("f"))
+    edges = unfinished.select("id", F.explode("outside").alias("parent")).join(found, "parent")
+    news = edges.groupBy("id").agg(F.max(F.when(F.col("f"), F.col("g"))).alias("g"), F.min("o").alias("o"), F.collect_list(F.when(~F.col("f"), F.col("parent"))).alias("left"))
+    own = F.when(F.col("date").isNotNull(), F.struct("date", "ancestor"))
+    oldest = F.least(own, F.col("o"))
+    return unfinished.join(news, "id", "left").select(
+        "block",
         "id",
         "landed_parents",
         F.greatest("generation", "g").alias("generation"),
-        earliest.alias("oldest"),
-        F.col("left").alias("pointers"),
-        (~earliest.eqNullSafe(F.col("oldest"))).alias("changed"),
+        oldest["date"].alias("date"),
+        oldest["ancestor"].alias("ancestor"),
+        "inside",
+        F.coalesce("left", F.array().cast("array<string>")).alias("outside"),
+        "finished",
+        (~oldest.eqNullSafe(own)).alias("changed"),
     )
 
 
-def commit_ancestry(docs: DataFrame) -> DataFrame:
+def commit_ancestry(docs: DataFrame, block_size: int = BLOCK) -> DataFrame:
     """Per landed commit: its landed parents, its generation and its oldest landed ancestor.
 
     Shas compare in lower case, and parents that never landed are ignored. A commit without landed parents
@@ -76,15 +133,17 @@ def commit_ancestry(docs: DataFrame) -> DataFrame:
     its own ancestor. ``oldest_ancestor`` is the commit, among itself and all ancestors, with the earliest
     committer date, then the smallest sha; null if none has a date.
     """
-    state, finished = session.checkpoint(landed_graph(docs)), []
+    state, finished = landed_graph(docs, block_size), []
     while True:
-        open_commits, done = state.where(F.size("pointers") > 0), state.where(F.size("pointers") == 0)
-        counts = state.agg(F.count_if(F.size("pointers") == 0).alias("done"), F.count_if("changed").alias("changed"), F.count(F.lit(1)).alias("all")).first()
-        finished.append(done)
-        if counts["done"] == counts["all"] or not (counts["done"] or counts["changed"]):
+        solved = session.checkpoint(state.groupBy("block").applyInArrow(solve_block, _STATE))
+        unfinished = solved.where(~F.col("finished"))
+        counts = solved.agg(F.count_if("finished").alias("finished"), F.count(F.lit(1)).alias("all")).first()
+        finished.append(solved.where("finished"))
+        if counts["finished"] == counts["all"]:
+            break
+        state = session.checkpoint(_across(unfinished, solved))
+        if not counts["finished"] and state.where("changed").isEmpty():
             break
-        settled = session.checkpoint(_follow(open_commits, done)) if counts["done"] else open_commits
-        waiting = settled.where(F.size("pointers") > 0)
-        state = session.checkpoint(settled.where(F.size("pointers") == 0).unionByName(_follow(waiting, waiting)))
-    on_cycles = open_commits.withColumn("generation", F.lit(None).cast("long"))
-    return reduce(DataFrame.unionByName, finished, on_cycles).select(F.col("id").alias("commit_sha"), "landed_parents", "generation", F.col("oldest.id").alias("oldest_ancestor"))
+        state = state.drop("changed")
+    on_cycles = unfinished.withColumn("generation", F.lit(None).cast("long"))
+    return reduce(DataFrame.unionByName, finished, on_cycles).select(F.col("id").alias("commit_sha"), "landed_parents", "generation", F.col("ancestor").alias("oldest_ancestor"))

@@ -36,8 +36,8 @@ def traversal(graph, dates):
     return {c: (len(parents[c]), generation[c], oldest[c]) for c in graph}
 
 
-@pytest.mark.parametrize("kind", ["chain", "merges", "cycles"])
-def test_ancestry_equals_a_traversal(spark, kind):
+@pytest.mark.parametrize(("kind", "block_size"), [("chain", 30), ("merges", 35), ("cycles", 35), ("cycles", 1000)])
+def test_ancestry_equals_a_traversal(spark, kind, block_size):
     pick = random.Random(kind)
     graph, dates = {}, {}
     for k in range(70):
@@ -48,11 +48,12 @@ def test_ancestry_equals_a_traversal(spark, kind):
         if pick.random() < 0.1:
             ps.add("never-landed")
         graph[f"c{k:02d}"] = ps if pick.random() < 0.95 or kind == "chain" else set()
-        dates[f"c{k:02d}"] = pick.choice((None, f"2024-0{pick.randrange(1, 7)}-10T00:00:00Z"))
+        month = 1 + k // 12 if pick.random() < 0.9 else pick.randrange(1, 7)
+        dates[f"c{k:02d}"] = None if pick.random() < 0.1 else f"2024-0{month}-10T00:00:00Z"
     rows = [row(c.upper() if pick.random() < 0.2 else c, sorted(ps) or None, dates[c] or "bad") for c, ps in graph.items()]
     rows += rows[:9] + [row(None, ["c01"], "2020-01-01T00:00:00Z"), row("c03", ["C02", None], "bad")]
     graph["c03"] = graph["c03"] | {"c02"}
-    got = {r[0]: tuple(r)[1:] for r in ancestry.commit_ancestry(spark.createDataFrame(rows, DOC_SCHEMA)).collect()}
+    got = {r[0]: tuple(r)[1:] for r in ancestry.commit_ancestry(spark.createDataFrame(rows, DOC_SCHEMA), block_size).collect()}
     assert got == traversal(graph, dates)
 
 
