@@ -40,8 +40,10 @@ STATES = frozenset("has is no not with without".split())
 CHROME_ROLES = frozenset("alert banner complementary contentinfo dialog form menu navigation search".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
+# Every alternative that can begin also ends, at the latest with the page, so malformed pages are passed over
+# once as well. A quote without a partner is an ordinary character of its tag.
 _TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(script|style|textarea|title)\b.*?(?:</\1\s*>|\Z)|<[!?][^>]*>|<(/?)([a-z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^'">])*)>|<(?:/?[a-z][^<>]*|/|!.*)?\Z""",
+    r"""<!--.*?(?:-->|\Z)|<(script|style|textarea|title)\b.*?(?:</\1\s*+>|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([a-z][^\s/>]*+)((?:"[^"]*+"|'[^']*+'|[^>])*+)(?:>|\Z)|</?\Z""",
     re.IGNORECASE | re.DOTALL,
 )
 _NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)

@@ -5,8 +5,10 @@ Every credential here is made up for the test.
 
 import random
 import re
+import time
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from commitlake.llm import lines, pages, quality, secrets, templates
@@ -134,3 +136,15 @@ def test_wrappers_and_closed_icons_hide_no_article():
     assert pages.main_text(pages.parse("<div class='no-sidebar'><p>Text</p><div class='sidebar'>Links</div></div>")[0], set()) == "Text"
     assert pages.main_text(pages.parse(f"<aside>{teaser}</aside><div>A story in a plain element</div>")[0], set()) == "A story in a plain element"
     assert pages.main_text(pages.parse(f"<aside>{teaser}</aside>{article}")[0], set()) == "The whole long story"
+
+
+@pytest.mark.parametrize("part", ["<b ", "<div x='", '<p a="', "<!x", "<?", "</", "<", "<a href='x\">", "<script>", "</script ", "class=", "id='"])
+def test_malformed_pages_take_time_in_proportion(part):
+    begun = time.process_time()
+    pages.parse("<div><p>Text</p>" + part * (500_000 // len(part)))
+    assert time.process_time() - begun < 5
+
+
+def test_a_stray_quote_stays_in_its_tag():
+    blocks, _ = pages.parse("<p don't>One</p><p title=\"a>b\">Two</p>")
+    assert [text for _, text in blocks] == ["One", "Two"]
