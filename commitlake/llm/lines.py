@@ -2,9 +2,10 @@
 
 A line fails if it is
 
-- navigation: items between separators such as ``|``,
-- boilerplate: a short line with a licence, cookie or log-in phrase,
-- unpunctuated shouting: three words or more without a lower-case letter,
+- navigation: items between separators such as ``|``, or nothing but links such as "Sign in",
+- boilerplate: a short line with a licence, rights or cookie notice, in English, German, French or Spanish,
+- shouting: three words or more without a lower-case letter that don't end as a sentence does, or have
+  doubled marks,
 - marked up: more symbols than words,
 - a list entry: one of three or more neighbouring lines without any sentence punctuation, such as menu
   entries, link titles or keywords. One or two such lines are headings and stay. Only alphabets with
@@ -27,15 +28,24 @@ MAX_LOST_PERCENT = 40
 SYMBOLS = "[#*$%&|<>]"
 SPACE = r"[\x20\x09-\x0D]+"
 SHORT_LINE = 200
-# What licence, consent and log-in lines say, in lower case.
-BOILERPLATE = (
-    "all rights reserved", "licensed under", "terms of use", "terms of service", "privacy policy", "cookie", "enable javascript",
-    "sign in", "sign up", "log in", "subscribe", "click here", "read more", "share this", "powered by", "back to top",
+# What a notice about rights, licences or cookies says, wherever it stands in a short line.
+NOTICES = (
+    "all rights reserved", "alle rechte vorbehalten", "tous droits réservés", "todos los derechos reservados",
+    r"(?:licensed|released) under the [^.]{1,60}licen[cs]e", "lizenziert unter", "sous licence", "bajo la licencia",
+    r"(?:uses?|accept(?: all)?) cookies", r"verwende[nt] cookies", r"utilis(?:e|ons) des cookies", r"utiliza(?:mos)? cookies",
 )
+# Links that make up a whole line, alone or side by side.
+LINKS = (
+    "sign in", "sign up", "log in", "subscribe", "click here", "read more", "share this", "back to top", "privacy policy", "cookie policy",
+    "terms of use", "terms of service", "please enable javascript", r"powered by \S+",
+    "anmelden", "registrieren", "abonnieren", "weiterlesen", "nach oben", "datenschutz", "impressum", "nutzungsbedingungen",
+    "se connecter", "s'inscrire", "s'abonner", "lire la suite", "haut de page", "mentions légales", "politique de confidentialité",
+    "iniciar sesión", "registrarse", "suscribirse", "leer más", "volver arriba", "aviso legal", "política de privacidad",
+)
+_NOTICE = rf"(?iu)(?<![\p{{L}}\p{{N}}])(?:{'|'.join(NOTICES)})(?![\p{{L}}\p{{N}}])"
+_ONLY_LINKS = rf"(?iu)^[^\p{{L}}\p{{N}}]*+(?:(?:{'|'.join(LINKS)})(?![\p{{L}}\p{{N}}])[^\p{{L}}\p{{N}}]*+)++$"
 SENTENCE_MARKS = r"[.,;:!?\u2026\u037E\u0589]"
 SEPARATORS = (" | ", " » ", " › ", " :: ")
-# Bits of a packed window that hold its position: texts of up to 16 million words.
-POSITION_BITS = 24
 
 
 def words(text: Column) -> Column:
@@ -50,12 +60,11 @@ def _any(tests: list[Column]) -> Column:
 def line_fails(line: Column) -> Column:
     """Whether a line is to be removed; lines without words stay. Cheap tests come first."""
     spaces = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit("")))
-    boilerplate = F.exists(F.array(F.lower(line)), lambda low: _any([low.contains(b) for b in BOILERPLATE]))
     return (
         _any([line.contains(s) for s in SEPARATORS])
-        | ((F.length(line) < SHORT_LINE) & boilerplate)
+        | ((F.length(line) < SHORT_LINE) & (line.rlike(_ONLY_LINKS) | line.rlike(_NOTICE)))
         | (line.rlike(SYMBOLS) & (F.regexp_count(line, F.lit(SYMBOLS)) > spaces + 1))
-        | (~line.rlike(r"\p{Ll}|\p{Lo}") & (spaces >= 2) & line.rlike(r"\p{Lu}"))
+        | (~line.rlike(r"\p{Ll}|\p{Lo}") & (spaces >= 2) & line.rlike(r"\p{Lu}") & line.rlike(r"[!?]{2}|[^.!?\u2026\"')\u201D\u00BB\s]\s*$"))
     )
 
 
@@ -72,7 +81,7 @@ def clean_lines(documents: DataFrame, max_lost: int = MAX_LOST_PERCENT) -> DataF
     equal an earlier one) and ``n_repeat_words`` (words in three-word windows found twice or more).
     ``base_failed``: under 50 words, or over half of them repeated. ``kept``: neither that nor more than
     ``max_lost`` percent of the lines' characters in removed lines. Null and empty texts have no words and
-    fail; repeated rows are judged again.
+    fail; repeated rows are judged again. Texts of any length are counted in full.
     """
     # Arrays that later steps index must be columns of their own, else they're built anew for each element.
     split = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")).select(
@@ -95,23 +104,19 @@ def clean_lines(documents: DataFrame, max_lost: int = MAX_LOST_PERCENT) -> DataF
         F.when(F.size("tokens") > 3, hashes).alias("hashes"),
     )
 
-    # Texts without a repeated window, the most, are done. In others a window is its hash's lower bits with
-    # its position behind them, so that sorting puts equal ones side by side.
-    packed = F.transform("hashes", lambda h, i: F.shiftleft(h, POSITION_BITS).bitwiseOR(i.cast("long")))
-    counted = counted.withColumn("windows", F.when(F.size("hashes") > F.size(F.array_distinct("hashes")), F.sort_array(packed)))
-
-    def place(w: Column) -> Column:
-        return w.bitwiseAND(F.lit((1 << POSITION_BITS) - 1)).cast("int")
+    # Texts without a repeated window, the most, are done. In others windows are sorted by hash, so that
+    # equal ones stand side by side.
+    placed = F.transform("hashes", lambda h, i: F.struct(h.alias("hash"), i.alias("at")))
+    counted = counted.withColumn("windows", F.when(F.size("hashes") > F.size(F.array_distinct("hashes")), F.sort_array(placed)))
 
     def same(w: Column, other: Column) -> Column:
         """Equal in hash, and then in words."""
-        i, j = place(w), place(other)
-        words_equal = reduce(Column.__and__, [F.get("tokens", i + k) == F.get("tokens", j + k) for k in range(3)])
-        return F.coalesce((F.shiftright(w, POSITION_BITS) == F.shiftright(other, POSITION_BITS)) & words_equal, F.lit(False))
+        words_equal = reduce(Column.__and__, [F.get("tokens", w["at"] + k) == F.get("tokens", other["at"] + k) for k in range(3)])
+        return F.coalesce((w["hash"] == other["hash"]) & words_equal, F.lit(False))
 
     twice = F.filter("windows", lambda w, k: same(w, F.get("windows", k + 1)) | same(w, F.get("windows", k - 1)))
     covered = F.aggregate(
-        F.sort_array(F.transform(twice, place)),
+        F.sort_array(F.transform(twice, lambda w: w["at"])),
         F.struct(F.lit(0).cast("long").alias("n"), F.lit(-3).alias("last")),
         lambda a, i: F.struct((a["n"] + F.least(F.lit(3), i - a["last"])).alias("n"), i.alias("last")),
         lambda a: a["n"],
