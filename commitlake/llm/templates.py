@@ -9,6 +9,9 @@ single value of the document.
 Texts are compared in two forms: word by word, and with neighbouring names as one, so that "Mary Ann"
 can stand for "Tom". Names of titles and headings, which the second form shortens, are found by the first.
 
+Placeholders alone say little: a window with few literal words, and an item shorter than a window, must
+be there word for word.
+
 - number: a word that begins with a digit
 - name: a word that begins with a capital, wherever it stands, so that a template doesn't depend on
   what precedes it
@@ -17,7 +20,7 @@ can stand for "Tom". Names of titles and headings, which the second form shorten
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +34,8 @@ from commitlake.llm.words import slices, span_hashes, window_hashes, word_bounds
 WINDOW = 8
 MIN_WORDS = 13
 MIN_LITERALS = 3
+# Items of one or two words, such as a bare answer, don't make a document a copy of a benchmark.
+MIN_ITEM_WORDS = 3
 # A copy in which at most so many words differ is verbatim, whatever was changed.
 MAX_CHANGED_PERCENT = 10
 FILTER_BITS = 27
@@ -96,34 +101,44 @@ def join_names(row: np.ndarray, value: np.ndarray, template: np.ndarray, closed:
     return row[first], np.where(template < 32, value & ~np.uint64(7) | names, value), template
 
 
-def template_windows(column: pa.Array, size: int) -> Iterator[tuple[bool, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
-    """Whether names are joined, then hash, row and first word of every window with enough literal words,
-    with all values and templates."""
+def template_windows(column: pa.Array, size: int, short: Iterable[int], whole: bool = False) -> Iterator[tuple[bool, int, np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Whether names are joined and the number of words, then hash, row and first word of every such window,
+    with all values and templates.
+
+    Windows have ``size`` words. Those with few literal words are hashed by their values, and so are the
+    windows of the ``short`` sizes, which have to be a text of their own if ``whole``.
+    """
     for first, _, data, offsets in slices(column):
         words = templates(data, offsets)
         for joined, (row, value, template) in ((False, words[:3]), (True, join_names(*words))):
-            hashes = window_hashes(template, size)
-            if not len(hashes):
-                continue
             literals = np.concatenate([[0], np.cumsum(template >= 32)])
-            usable = np.flatnonzero((row[: len(hashes)] == row[size - 1 :]) & (literals[size:] - literals[:-size] >= min(MIN_LITERALS, size)))
-            yield joined, hashes[usable], first + row[usable], usable, value, template
+            for n in (size,) if joined else (size, *short):
+                hashes = window_hashes(value, n) * np.uint64(2 * n + 1)
+                if not len(hashes):
+                    continue
+                usable = row[: len(hashes)] == row[n - 1 :]
+                if n == size:
+                    hashes = np.where(literals[n:] - literals[:-n] >= min(MIN_LITERALS, n), window_hashes(template, n), hashes)
+                elif whole:
+                    usable &= np.bincount(row)[row[: len(hashes)]] == n
+                usable = np.flatnonzero(usable)
+                yield joined, n, hashes[usable], first + row[usable], usable, value, template
 
 
-def _windows(texts: DataFrame, keys: list[str], size: int, wanted=None) -> DataFrame:
+def _windows(texts: DataFrame, keys: list[str], size: int, short: Iterable[int], wanted=None) -> DataFrame:
     """``keys``, ``joined``, ``window`` (hash), ``at`` (word number), ``word_values`` and ``slots`` of each window."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for joined, hashes, row, start, value, template in template_windows(batch.column(len(keys)), size):
+            for joined, n, hashes, row, start, value, template in template_windows(batch.column(len(keys)), size, short, wanted is None):
                 if wanted is not None:
                     cell = hashes >> np.uint64(64 - FILTER_BITS)
                     hit = np.flatnonzero((wanted.value[cell >> np.uint64(3)] >> (cell & np.uint64(7)).astype(np.uint8)) & np.uint8(1))
                     hashes, row, start = hashes[hit], row[hit], start[hit]
                 if not len(hashes):
                     continue
-                inside = start[:, None] + np.arange(size)
-                cuts = pa.array(np.arange(0, size * len(start) + 1, size), pa.int32())
+                inside = start[:, None] + np.arange(n)
+                cuts = pa.array(np.arange(0, n * len(start) + 1, n), pa.int32())
                 columns = {k: batch.column(i).take(pa.array(row)) for i, k in enumerate(keys)}
                 columns["joined"] = pa.array(np.full(len(start), joined))
                 columns["window"] = pa.array(hashes.view(np.int64))
@@ -153,20 +168,22 @@ def contaminated(documents: DataFrame, benchmark: DataFrame, size: int = WINDOW,
     ``doc_key`` and ``text_key`` name the document (see ``keyed``); ``item_id``, ``n_words`` (words of the
     item found; a name of several words may count once) and ``n_changed`` (values that differ) follow. ``min_words`` words must be covered, or
     as many as the item has. Values must correspond unless so many words in a row are equal, or that many
-    are and at most ``MAX_CHANGED_PERCENT`` of all differ. Items of fewer than ``size`` words, null and empty texts match nothing.
+    are and at most ``MAX_CHANGED_PERCENT`` of all differ. Items of fewer than ``size`` words must be there word for
+    word. Null and empty texts match nothing.
 
     Only documents' windows that hit a fixed 16 MB bit map of the items' windows enter the join.
     """
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.xxhash64("text").alias("item_key"), "text").where("text is not null").distinct()
-    windows = _windows(items, ["item_id", "item_key"], size)
+    windows = _windows(items, ["item_id", "item_key"], size, range(1, size))
     bits = np.zeros(1 << FILTER_BITS >> 3, np.uint8)
     for (cell,) in windows.select(F.shiftrightunsigned("window", 64 - FILTER_BITS)).distinct().toLocalIterator():
         bits[cell >> 3] |= 1 << (cell & 7)
     wanted = documents.sparkSession.sparkContext.broadcast(bits)
+    short = [n for (n,) in windows.select(F.size("word_values")).distinct().collect() if n < size]
 
-    lengths = windows.groupBy("item_id", "item_key", "joined").agg((F.max("at") - F.min("at") + size).alias("item_words"))
+    lengths = windows.groupBy("item_id", "item_key", "joined").agg((F.max(F.col("at") + F.size("word_values")) - F.min("at")).alias("item_words"))
     theirs = windows.select("item_id", "item_key", "joined", "window", F.col("at").alias("item_at"), F.col("word_values").alias("item_values"))
-    shared = _windows(documents, ["doc_key", "text_key"], size, wanted).join(theirs, ["window", "joined"])
+    shared = _windows(documents, ["doc_key", "text_key"], size, short, wanted).join(theirs, ["window", "joined"])
     place = ["doc_key", "text_key", "item_id", "item_key", "joined", (F.col("at") - F.col("item_at")).alias("shift")]
     words = shared.select(*place, "item_at", F.posexplode(F.arrays_zip("word_values", "item_values", "slots")).alias("k", "w"))
     words = words.groupBy("doc_key", "text_key", "item_id", "item_key", "joined", "shift", (F.col("item_at") + F.col("k")).alias("word")).agg(F.first("w").alias("w"))
@@ -197,7 +214,10 @@ def find_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents, all columns kept, without those that hold a benchmark item."""
-    bad = contaminated(keyed(documents), benchmark).select(F.col("doc_key").alias("_doc_key"), F.col("text_key").alias("_text_key")).distinct()
+    """The documents, all columns kept, without those that hold a benchmark item of ``MIN_ITEM_WORDS`` words or more.
+
+    Columns named ``_doc_key`` or ``_text_key`` aren't allowed.
+    """
+    bad = contaminated(keyed(documents), benchmark).where(F.col("n_words") >= MIN_ITEM_WORDS).select(F.col("doc_key").alias("_doc_key"), F.col("text_key").alias("_text_key")).distinct()
     rows = documents.withColumns({"_doc_key": F.expr("coalesce(cast(doc_id as long), -9223372036854775808)"), "_text_key": F.xxhash64(F.coalesce("text", F.lit("")))})
     return rows.join(bad.hint("shuffle_hash"), ["_doc_key", "_text_key"], "left_anti").drop("_doc_key", "_text_key")

@@ -65,6 +65,31 @@ def test_questions_with_longer_names_are_found(spark):
     assert [(r["doc_id"], r["item_id"], r["n_words"]) for r in templates.find_contaminated(title, items).collect()] == [(3, 8, 13)]
 
 
+def test_items_of_any_length_are_found_word_for_word(spark):
+    items = ["What is the capital of ancient Lydia?", "Ann Lee met Bob Ray on 5 May 1999 in Rome Italy", "Sardis", "Why?", "...", ""]
+    texts = [
+        "They asked: what is the capital of ancient Lydia? Sardis.",
+        "What is the capital of modern Lydia?",
+        "So Ann Lee met Bob Ray on 5 May 1999 in Rome Italy again",
+        "So Ann Lee met Bob Ray on 6 May 1999 in Rome Italy again",
+        "why",
+    ]
+
+    def plain(text):
+        return [w for w in (w.strip(".?:").lower() for w in text.split()) if w]
+
+    wanted = {
+        (d, i)
+        for d, text in enumerate(map(plain, texts))
+        for i, item in enumerate(map(plain, items))
+        if item and any(text[k : k + len(item)] == item for k in range(len(text)))
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    table = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    assert {(r["doc_id"], r["item_id"]) for r in templates.find_contaminated(docs, table).collect()} == wanted
+    assert sorted(r["doc_id"] for r in templates.drop_contaminated(docs, table).collect()) == [1, 3, 4]
+
+
 def line_statistics(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
     filled = [x for x in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
@@ -89,6 +114,13 @@ def test_navigation_and_notices_go_and_prose_stays(spark):
     assert first["kept"] and first["cleaned"] == prose and not second["kept"] and not second["base_failed"]
 
 
+def test_only_whole_notices_and_links_are_boilerplate(spark):
+    stay = ["A new design in oak", "The catalog in room 3", "She baked a cookie.", "A mill powered by water.", "They sign in ink.", "NASA MET ESA AGAIN."]
+    go = ["Sign in", "Log in / Sign up", "Alle Rechte vorbehalten.", "© 2020 Tous droits réservés", "Leer más »", "This site uses cookies.", "Released under the MIT License.", "BUY IT NOW!!"]
+    rows = spark.createDataFrame([(x,) for x in stay + go], "line string")
+    assert {r["line"] for r in rows.where(lines.line_fails(F.col("line"))).collect()} == set(go)
+
+
 def test_plain_menu_lines_go_and_headings_stay(spark):
     menu = "\n".join(f"Our offers for winter{k}\nPlaces near town{k}\nnews" for k in range(20))
     prose = "A heading\nAnd one below it\n" + "\n".join(f"Word{k} goes{k} on to thing{k}, and number {k * 7} is last." for k in range(12))
