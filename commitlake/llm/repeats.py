@@ -39,6 +39,8 @@ _PER_SHARD = 30_000
 # Bytes of text that one suffix array is built over at most; even shards have about half of it.
 SHARD_BYTES = 1 << 23
 _FLUSH = 1 << 24
+# Texts hashed at once: every byte takes about a hundred in arrays meanwhile.
+_SLICE = 1 << 18
 _STRINGS = {"hashes": np.uint64, "docs": np.int64, "texts": np.int64, "starts": np.int32}
 _FIELDS = {"keys": np.uint64, "docs": np.int64, "texts": np.int64, "starts": np.int32, "counts": np.int32, "sizes": np.int32, "again": np.bool_}
 
@@ -143,7 +145,7 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH, width_bits: int =
     """``doc_key``, ``text_key`` and the byte ``spans`` covered by strings that also start earlier."""
 
     def keys(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-        for _, _, data, offsets in slices(batch.column(0)):
+        for _, _, data, offsets in slices(batch.column(0), _SLICE):
             key, _, _, _, again = key_runs(data, offsets, length)
             yield np.concatenate([key, key[again]])
 
@@ -154,7 +156,7 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH, width_bits: int =
         held, size = [], 0
         for batch in batches:
             docs, texts = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-            for first, _, data, offsets in slices(batch.column(2)):
+            for first, _, data, offsets in slices(batch.column(2), _SLICE):
                 key, row, start, count, again = key_runs(data, offsets, length)
                 hit = np.flatnonzero(sketch.may_repeat(key))
                 key, row, start, count = key[hit], row[hit], start[hit], count[hit]
@@ -173,15 +175,14 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH, width_bits: int =
                     }
                 )
                 size += int(sizes.sum())
-            if size >= _FLUSH:
-                out = settle(held)
-                held, size = [], 0
-                yield from out
+                if size >= _FLUSH:
+                    yield from settle(held)
+                    held, size = [], 0
         if held:
             yield from settle(held)
 
     def settle(held: list[dict]) -> list[pa.RecordBatch]:
-        a = {k: np.concatenate([h[k] for h in held]) for k in held[0]}
+        a = {k: np.concatenate([h.pop(k) for h in held]) for k in list(held[0])}
         at = np.cumsum(a["sizes"], dtype=np.int64) - a["sizes"]
         copy = later(a["content"], a["docs"], a["starts"])
         out = []
@@ -199,7 +200,7 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH, width_bits: int =
             columns[name] = pa.array([values[i:j].tobytes() for i, j in zip(cuts[:-1], cuts[1:], strict=True)], pa.binary())
         parts = [order[i:j] for i, j in zip(cuts[:-1], cuts[1:], strict=True)]
         # The runs' bytes are most of what is shuffled, and Zstandard halves what Spark's own codec leaves.
-        texts = [a["bytes"][ranges(at[p], a["sizes"][p].astype(np.int64))].tobytes() for p in parts]
+        texts = (a["bytes"][ranges(at[p], a["sizes"][p].astype(np.int64))].tobytes() for p in parts)
         columns["bytes"] = pa.array([pa.compress(t, codec="zstd", asbytes=True) for t in texts], pa.binary())
         if len(order):
             out.append(widened(pa.record_batch(columns), sent))
