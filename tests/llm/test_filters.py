@@ -163,14 +163,62 @@ def test_page_text_is_the_article_without_template_text(spark):
 def test_wrappers_and_closed_icons_hide_no_article():
     article, teaser = "<article><p>The whole long story</p></article>", "<article><p>Teaser</p></article>"
     for around in ("<div class='site has-sidebar'>{}</div>", "<div class='sidebar-right'>{}</div>", "<form>{}</form>", "<svg class='icon' />{}<svg></svg>"):
-        assert pages.main_text(pages.parse(around.format(article))[0], set()) == "The whole long story"
-        assert pages.main_text(pages.parse(around.format("<main>Main part</main>"))[0], set()) == "Main part"
-    assert pages.main_text(pages.parse("<div class='no-sidebar'><p>Text</p><div class='sidebar'>Links</div></div>")[0], set()) == "Text"
-    assert pages.main_text(pages.parse(f"<aside>{teaser}</aside><div>A story in a plain element</div>")[0], set()) == "A story in a plain element"
-    assert pages.main_text(pages.parse(f"<aside>{teaser}</aside>{article}")[0], set()) == "The whole long story"
+        assert pages.main_text(pages.parse(around.format(article))[0]) == "The whole long story"
+        assert pages.main_text(pages.parse(around.format("<main>Main part</main>"))[0]) == "Main part"
+    assert pages.main_text(pages.parse("<div class='no-sidebar'><p>Text</p><div class='sidebar'>Links</div></div>")[0]) == "Text"
+    assert pages.main_text(pages.parse(f"<aside>{teaser}</aside><div>A story in a plain element</div>")[0]) == "A story in a plain element"
+    assert pages.main_text(pages.parse(f"<aside>{teaser}</aside>{article}")[0]) == "The whole long story"
 
 
-@pytest.mark.parametrize("part", ["<b ", "<div x='", '<p a="', "<!x", "<?", "</", "<", "<a href='x\">", "<script>", "</script ", "class=", "id='"])
+def test_only_names_of_furniture_hide_text():
+    parts = "<div class='post-header'><h1>Title</h1></div><div class='share-price'>Up</div><div class='comment-on-law'>Law</div>"
+    article = f"<article>{parts}<div class='comments-list'>Nice!</div><div class='share-box'>Send</div></article>"
+    assert pages.main_text(pages.parse(article)[0]) == "Title\nUp\nLaw"
+
+
+PLAIN = (
+    "<body><div class='a'><p>Home</p></div><div class='x'><p>Recent: {1}</p></div><div class='b'><h1>Title {0}</h1></div><div class='c'><p>By staff {0}</p></div>"
+    "<div id='post-{0}'>{2}</div><div class='y'>{3}</div></body>"
+)
+
+
+def plain_page(k):
+    story = "".join(f"<p>Part {n} of the long story {k}</p>" for n in range(1 + k % 3))
+    return PLAIN.format(k, "ever so new " * (k % 2 + 1), story, "".join(f"<div class='z'>said reader {k} {n}</div>" for n in range(k % 3)))
+
+
+@pytest.mark.parametrize("count", [2, 5, 14])
+def test_plain_hosts_lose_side_columns_and_comments(spark, count):
+    rows = [(k, f"http://c.example/{k}", plain_page(k)) for k in range(count)]
+    got = {r["page_id"]: r["text"] for r in pages.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {k: "\n".join([f"Title {k}", f"By staff {k}", *(f"Part {n} of the long story {k}" for n in range(1 + k % 3))]) for k in range(count)}
+
+
+def test_templates_equal_those_of_whole_occurrence_vectors(spark):
+    rows = [(h, plain_page(k)) for h, some in (("a", range(3)), ("b", range(12)), ("c", [1]), ("d", [1, 1]), ("e", [])) for k in some]
+    wanted = {}
+    for host in "abcde":
+        parsed = [pages.parse(x) for x in {page for h, page in rows if h == host}]
+        vectors = {}
+        for k, (blocks, elements) in enumerate(parsed):
+            for token in [("text", b.token) for b in blocks] + [("section" if s else "leaf", e) for e, s in elements]:
+                vectors.setdefault(token, [0] * len(parsed))[k] += 1
+        filled = {tuple(v) for (kind, _), v in vectors.items() if kind != "text"}
+        root = (1,) * len(parsed)
+        valid = {t: tuple(v) for t, v in vectors.items() if tuple(v) == root or (sum(v) >= 10 and tuple(v) in filled)}
+        if len(parsed) > 1:
+            texts = {t for (kind, t), v in valid.items() if kind == "text" and sum(v) >= 10}
+            fixed = {t for (kind, t), v in valid.items() if kind == "text" and v == root}
+            wanted[host] = (texts, fixed, {t for (kind, t) in valid if kind == "section"})
+    found = pages.site_templates(spark.createDataFrame(rows, "host string, html string")).collect()
+    assert {r["host"]: (set(r["texts"]), set(r["fixed"]), set(r["sections"])) for r in found} == wanted
+
+
+def test_an_empty_table_has_no_page_text(spark):
+    assert pages.extract(spark.createDataFrame([], "page_id long, url string, html string, host string, slot long")).count() == 0
+
+
+@pytest.mark.parametrize("part", ["<td>", "<div>x", "</div>", "<b ", "<div x='", '<p a="', "<!x", "<?", "</", "<", "<a href='x\">", "<script>", "</script ", "class=", "id='"])
 def test_malformed_pages_take_time_in_proportion(part):
     begun = time.process_time()
     pages.parse("<div><p>Text</p>" + part * (500_000 // len(part)))
@@ -179,4 +227,4 @@ def test_malformed_pages_take_time_in_proportion(part):
 
 def test_a_stray_quote_stays_in_its_tag():
     blocks, _ = pages.parse("<p don't>One</p><p title=\"a>b\">Two</p>")
-    assert [text for _, text in blocks] == ["One", "Two"]
+    assert [b.text for b in blocks] == ["One", "Two"]
