@@ -116,3 +116,12 @@ def test_identity_clusters_follow_a_long_chain(spark):
     got = {r["author"]: (r["cluster_id"], r["cluster_size"]) for r in identity.author_identity_clusters(raw).collect()}
     assert all(v == ("a000@example.org", n) for k, v in got.items() if k.startswith("a"))
     assert got["lonely@example.org"] == ("lonely@example.org", 1)
+
+
+def test_identity_clusters_send_no_table_through_the_driver(spark):
+    from commitlake.operators import identity
+
+    # Made-up authors, few enough for Spark to broadcast them if it may.
+    raw = spark.createDataFrame([("a@example.org", "A"), ("b@example.org", "A")], "author_email string, author_name string")
+    plan = identity.author_identity_clusters(raw)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
