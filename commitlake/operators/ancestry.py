@@ -1,10 +1,11 @@
 """Generations and oldest ancestors of landed commits, however deep the history is.
 
 A history can be as deep as it is long, and a step per round would never end. Commits are therefore dealt to
-blocks of bounded size, each some small repositories or a stretch of a large one's time, in which most parents
-lie. A round solves every block as far as it goes, in one pass over its commits, and then hands results across
-the edges between blocks. So rounds count the changes of block on the way back, not commits. Commits that hang
-on a cycle are never finished, which is how bad data is recognised.
+blocks of bounded size: histories that share a commit stay together, small ones several to a block, and one too
+large for a block is cut by time. A round solves every block as far as it goes, in one pass over its commits, and
+then hands results across the edges between blocks. So rounds count the changes of block on the way back, not
+commits, and only histories larger than a block need more than one. Commits that hang on a cycle are never
+finished, which is how bad data is recognised.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from commitlake import session
 from commitlake.functions.timeparse import parse_iso_instant
+from commitlake.operators.identity import smallest_linked
 
 BLOCK = 200_000
 # ``inside`` and ``outside`` are a commit's unfinished parents in its own block and in others; ``date`` and
@@ -27,26 +29,23 @@ _STATE = (
 )
 
 
-def landed_graph(docs: DataFrame, block_size: int = BLOCK) -> DataFrame:
-    """One row per landed commit, with its distinct landed parents, dealt to blocks."""
-    commits = docs.where(F.col("sha").isNotNull()).select(
-        F.lower("sha").alias("id"), "parents", "source_repository", F.unix_micros(parse_iso_instant(F.col("commit.committer.date"))).alias("date")
-    )
-    landed = commits.groupBy("id").agg(F.min("date").alias("date"), F.min("source_repository").alias("repository"))
-    landed = session.checkpoint(landed.withColumn("day", F.floor(F.coalesce("date", F.lit(0)) / 86_400_000_000)))
-    # Commits are numbered by repository, then day, and cut every ``block_size``; a day with more commits than
-    # that is split by sha.
-    days = landed.groupBy(F.col("repository").alias("r"), F.col("day").alias("d")).agg(F.count(F.lit(1)).alias("n"))
-    within = days.withColumn("before", F.sum("n").over(Window.partitionBy("r").orderBy("d")) - F.col("n"))
-    repositories = days.groupBy(F.col("r").alias("name")).agg(F.sum("n").alias("total"))
-    numbered = repositories.withColumn("first", F.sum("total").over(Window.orderBy("name")) - F.col("total"))
-    part = F.floor((F.col("first") + F.col("before")) / block_size)
-    days = within.join(numbered, F.col("r").eqNullSafe(F.col("name"))).select("r", "d", part.alias("part"), F.ceil(F.col("n") / block_size).alias("splits"))
+def _dealt(commits: DataFrame, group: F.Column, total: int, block_size: int) -> DataFrame:
+    """The commits with a ``block``. Groups of up to ``block_size`` commits stay whole; larger ones are cut by
+    day, and a day with more commits than that by sha."""
+    days = commits.groupBy(group.alias("g"), F.col("day").alias("d")).agg(F.count(F.lit(1)).alias("n"))
+    in_group = Window.partitionBy("g")
+    days = days.select("g", "d", "n", F.sum("n").over(in_group).alias("size"), (F.sum("n").over(in_group.orderBy("d")) - F.col("n")).alias("before"))
+    shared = F.pmod(F.xxhash64("g"), F.lit(2 * total // block_size + 1))
+    part = F.when(F.col("size") > block_size, F.xxhash64("g", F.floor(F.col("before") / block_size))).otherwise(shared)
+    days = days.select("g", "d", part.alias("part"), F.ceil(F.col("n") / block_size).alias("splits"))
     split = F.pmod(F.xxhash64("id"), F.col("splits"))
-    blocks = landed.join(days, F.col("repository").eqNullSafe(F.col("r")) & (F.col("day") == F.col("d"))).select(
-        "id", "date", F.xxhash64("part", split).alias("block")
+    return commits.join(days, (group == F.col("g")) & (F.col("day") == F.col("d"))).select(
+        "id", "date", "day", F.when(F.col("splits") > 1, F.xxhash64("part", split)).otherwise(F.col("part")).alias("block")
     )
-    named = commits.select("id", F.explode("parents.sha").alias("parent")).select("id", F.lower("parent").alias("parent")).distinct()
+
+
+def _with_parents(blocks: DataFrame, named: DataFrame) -> DataFrame:
+    """The commits with their landed parents in the same block (``inside``) and in others (``outside``)."""
     placed = named.join(blocks.select(F.col("id").alias("parent"), F.col("block").alias("parent_block")), "parent")
     parents = placed.groupBy("id").agg(F.collect_list(F.struct("parent", "parent_block")).alias("parents"))
     none = F.array().cast("array<string>")
@@ -55,15 +54,65 @@ def landed_graph(docs: DataFrame, block_size: int = BLOCK) -> DataFrame:
         chosen = F.filter("parents", lambda p: (p["parent_block"] == F.col("block")) == F.lit(same))
         return F.coalesce(F.transform(chosen, lambda p: p["parent"]), none)
 
-    return blocks.join(parents, "id", "left").select(
+    return blocks.join(parents, "id", "left").select(*blocks.columns, of_block(True).alias("inside"), of_block(False).alias("outside"))
+
+
+def connect_block(block: pa.Table) -> pa.Table:
+    """Name each commit's ``history`` after one of the commits that it is connected with inside the block."""
+    ids = block["id"].to_pylist()
+    place = {i: k for k, i in enumerate(ids)}
+    root = list(range(len(ids)))
+
+    def find(k: int) -> int:
+        while root[k] != k:
+            root[k] = k = root[root[k]]
+        return k
+
+    for k, parents in enumerate(block["inside"].to_pylist()):
+        for p in parents:
+            root[find(k)] = find(place[p])
+    histories = pa.array([ids[find(k)] for k in range(len(ids))], pa.string())
+    return block.select(["id", "date", "day", "outside"]).append_column("history", histories)
+
+
+def _histories(landed: DataFrame, named: DataFrame, total: int, block_size: int) -> DataFrame:
+    """The commits with the ``history`` they belong to: those connected through parents have the same.
+
+    Slices of time are connected first, each in one pass, so that only links between slices are left to follow.
+    """
+    slices = _with_parents(_dealt(landed, F.lit(0), total, block_size), named)
+    schema = "id string, date bigint, day bigint, outside array<string>, history string"
+    parts = session.checkpoint(slices.groupBy("block").applyInArrow(connect_block, schema))
+    across = parts.select(F.explode("outside").alias("link"), F.col("history").alias("member")).distinct()
+    ends = parts.join(across.select(F.col("link").alias("id")).distinct(), "id").select(F.col("id").alias("link"), F.col("history").alias("member"))
+    joined = smallest_linked(across.unionByName(ends)).select(F.col("member").alias("history"), "label")
+    return parts.join(joined, "history", "left").select("id", "date", "day", F.coalesce("label", "history").alias("history"))
+
+
+def landed_graph(docs: DataFrame, block_size: int = BLOCK) -> DataFrame:
+    """One row per landed commit, with its distinct landed parents, dealt to blocks."""
+    commits = docs.where(F.col("sha").isNotNull()).select(
+        F.lower("sha").alias("id"), "parents", "object_modified_at", F.unix_micros(parse_iso_instant(F.col("commit.committer.date"))).alias("date")
+    )
+    landed = commits.groupBy("id").agg(F.min("date").alias("date"), F.min(F.unix_micros("object_modified_at")).alias("landed_at"))
+    day = F.floor(F.coalesce("date", "landed_at", F.lit(0)) / 86_400_000_000)
+    landed = session.checkpoint(landed.select("id", "date", day.alias("day")))
+    named = commits.select("id", F.explode("parents.sha").alias("parent")).select("id", F.lower("parent").alias("parent")).distinct()
+    total = landed.count()
+    if total > block_size:
+        named = session.checkpoint(named)
+        blocks = _dealt(session.checkpoint(_histories(landed, named, total, block_size)), F.col("history"), total, block_size)
+    else:
+        blocks = landed.withColumn("block", F.lit(0).cast("long"))
+    return _with_parents(blocks, named).select(
         "block",
         "id",
-        F.coalesce(F.size("parents"), F.lit(0)).cast("long").alias("landed_parents"),
+        (F.size("inside") + F.size("outside")).cast("long").alias("landed_parents"),
         F.lit(1).cast("long").alias("generation"),
         "date",
         F.when(F.col("date").isNotNull(), F.col("id")).alias("ancestor"),
-        of_block(True).alias("inside"),
-        of_block(False).alias("outside"),
+        "inside",
+        "outside",
         F.lit(False).alias("finished"),
     )
 

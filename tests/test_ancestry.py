@@ -59,3 +59,15 @@ def test_ancestry_equals_a_traversal(spark, kind, block_size):
 
 def test_no_documents_have_no_ancestry(spark):
     assert ancestry.commit_ancestry(spark.createDataFrame([], DOC_SCHEMA)).count() == 0
+
+
+def test_histories_that_cross_repositories_stay_in_one_block(spark):
+    # Made-up histories of ten commits each, whose parents lie in another repository.
+    rows = []
+    for history in range(12):
+        for k in range(10):
+            columns = list(row(f"h{history:02d}c{k}", [f"h{history:02d}c{k - 1}"] if k else None, f"2024-01-{k + 1:02d}T00:00:00Z"))
+            columns[3] = f"org/repo{k % 3}"
+            rows.append(tuple(columns))
+    graph = ancestry.landed_graph(spark.createDataFrame(rows, DOC_SCHEMA), block_size=30)
+    assert graph.where("size(outside) > 0").count() == 0 and graph.select("block").distinct().count() > 1
