@@ -73,3 +73,8 @@ def test_a_hot_author_spreads_in_the_model_features(spark, no_broadcast):
     rows = features.ml_features(raw)
     assert rows.count() == 30000 and rows.where("author_email = ''").agg(F.max("author_commit_count")).first()[0] == 10000
     assert largest_share(rows) < 0.3
+
+
+def test_commits_are_described_before_the_mart_repeats_them(spark, no_broadcast):
+    plan = marts.commit_metrics(staged_rows_with_a_hot_email(spark, 10))._jdf.queryExecution().optimizedPlan().toString()
+    assert "CASE WHEN" not in plan.split("Join LeftOuter")[0] and "CASE WHEN" in plan
