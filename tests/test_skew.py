@@ -78,3 +78,18 @@ def test_a_hot_author_spreads_in_the_model_features(spark, no_broadcast):
 def test_commits_are_described_before_the_mart_repeats_them(spark, no_broadcast):
     plan = marts.commit_metrics(staged_rows_with_a_hot_email(spark, 10))._jdf.queryExecution().optimizedPlan().toString()
     assert "CASE WHEN" not in plan.split("Join LeftOuter")[0] and "CASE WHEN" in plan
+
+
+def test_model_features_are_spread_without_hashing_texts(spark, no_broadcast):
+    plan = features.ml_features(staged_rows_with_a_hot_email(spark, 10))._jdf.queryExecution().optimizedPlan().toString()
+    spread = [part.split(")")[0] for part in plan.split("xxhash64(")[1:]]
+    assert spread and not any("commit_message" in s or "message" in s for s in spread)
+
+
+def test_words_end_at_every_kind_of_white_space(spark):
+    from commitlake.functions.patterns import WHITESPACE
+    from commitlake.functions.text import word_count
+
+    texts = [f"a{space}b{space}{space}c" for space in WHITESPACE] + [f"{WHITESPACE}x{WHITESPACE}y", WHITESPACE, "", None]
+    rows = spark.createDataFrame(list(enumerate(texts)), "k int, t string").orderBy("k")
+    assert [r[0] for r in rows.select(word_count(F.col("t"))).collect()] == [3] * len(WHITESPACE) + [2, 0, 0, None]
