@@ -63,12 +63,14 @@ def merge_history(warehouse: Warehouse, versions: DataFrame, buckets: int = BUCK
     if stored:
         buckets = int(warehouse.spark.sql(f"SHOW TBLPROPERTIES {table} ('buckets')").first()["value"])
     bucket = F.pmod(F.xxhash64("commit_sha"), F.lit(buckets)).cast("int").alias("bucket")
-    batch = session.checkpoint(history.newest_versions(versions).select("*", bucket))
+    batch = versions.where(F.col("commit_sha").isNotNull()).select("*", bucket)
     touched = sorted(r[0] for r in batch.select("bucket").distinct().collect())
     if stored:
         current = warehouse.read(RAW, MERGED_TABLE).where(F.col("bucket").isin(touched))
-        batch = history.newest_versions(current.unionByName(batch)).select("*", bucket)
-    warehouse.replace_partitions(RAW, MERGED_TABLE, batch, "bucket")
+        batch = current.unionByName(batch)
+    # Dealt out by bucket once, the rows are compared and written where they are.
+    newest = history.newest_versions(batch.repartition("bucket"), ("bucket", "commit_sha")).select("*", bucket)
+    warehouse.replace_partitions(RAW, MERGED_TABLE, newest, "bucket", dealt=True)
     if not stored:
         warehouse.spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('buckets' = '{buckets}')")
     return touched

@@ -52,3 +52,24 @@ def test_erasure_replaces_only_days_with_the_domain(spark):
     stored = wh.read(RAW, erasure.DOCUMENTS_TABLE)
     assert stored.count() == 3 and stored.where("commit.author.email is null and commit.author.date is not null").count() == 1
     assert tuple(erasure.erase_stored(wh, "gone.example").first()) == (0, 0) and files(wh, erasure.DOCUMENTS_TABLE) == after
+
+
+def test_a_batch_of_history_is_shuffled_once(spark, tmp_path):
+    from commitlake.operators import transform
+    from commitlake.plans.history import merge_history
+    from commitlake.sources.warehouse import Warehouse
+    from tests.builders import AS_OF, doc, docs_frame
+
+    shuffles = []
+
+    class Watched(Warehouse):
+        def replace_partitions(self, layer, name, df, partition, dealt=False):
+            shuffles.append((df._jdf.queryExecution().executedPlan().toString().count("Exchange "), dealt))
+            super().replace_partitions(layer, name, df, partition, dealt)
+
+    rows = docs_frame(spark, [doc(sha=c * 40) for c in "abc"])
+    versions = transform.transform_commits(rows, AS_OF, keep=("snapshot_object", "object_modified_at"))
+    warehouse = Watched(spark, str(tmp_path), namespace="once_")
+    merge_history(warehouse, versions)
+    merge_history(warehouse, versions)
+    assert shuffles == [(1, True), (1, True)] and warehouse.read("raw", "current_commits").count() == 3
