@@ -57,6 +57,10 @@ def test_scaling_uses_training_moments(spark):
     assert train["const"] == 0.0
 
 
+def test_the_forest_keeps_the_nodes_of_rows_between_levels():
+    assert ml.forest().getCacheNodeIds() and ml.forest().getCheckpointInterval() == -1
+
+
 def test_weighted_metrics_match_brute_force(spark):
     rng = random.Random(3)
     pairs = [(float(rng.randint(0, 2)), rng.randint(0, 1)) for _ in range(60)]
