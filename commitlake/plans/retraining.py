@@ -12,6 +12,7 @@ from commitlake import session
 from commitlake.operators import features, history, ml
 from commitlake.plans.history import commit_versions
 from commitlake.plans.ml import save_model, tracking_warehouse
+from commitlake.schemas import LABEL, MODEL_FEATURES
 from commitlake.sources.warehouse import RUNS, Warehouse
 
 SERVING_TABLE = "serving_models"
@@ -53,11 +54,14 @@ def retrain(warehouse: Warehouse, feature_rows: DataFrame, model_root: str, rece
     trained or changed, when recent or older rows lack one of the two classes.
     """
     spark = warehouse.spark
+    # Computed once, as both models and the newest landing time need them.
+    used = ["commit_sha", "object_modified_at", *ml.present_features(feature_rows, [*MODEL_FEATURES, LABEL])]
+    feature_rows = session.checkpoint(feature_rows.select(*used))
     newest = session.newest_instant(feature_rows, "object_modified_at")
     if newest is None:
         return spark.createDataFrame([], RESULT)
     recent = F.col("object_modified_at") >= F.lit(newest - dt.timedelta(days=recent_days))
-    matrices = {name: session.checkpoint(ml.feature_matrix(feature_rows.where(part))) for name, part in (("new", recent), ("current", ~recent))}
+    matrices = {name: ml.feature_matrix(feature_rows.where(part)) for name, part in (("new", recent), ("current", ~recent))}
     if any(m.select("label").distinct().count() < 2 for m in matrices.values()):
         return spark.createDataFrame([], RESULT)
     splits = {

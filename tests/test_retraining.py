@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
 from commitlake import session
 from commitlake.operators import ml
@@ -35,6 +36,20 @@ def test_the_better_model_serves_and_the_other_can_return(spark, monkeypatch, ne
     assert retraining.serving_paths(wh) == (replaced, serving) and retraining.serving_model(wh).stages
 
 
+def test_feature_rows_are_computed_once(spark, monkeypatch):
+    monkeypatch.setattr(ml, "NUM_TREES", 3)
+    computed = spark.sparkContext.accumulator(0)
+
+    def landed(at):
+        computed.add(1)
+        return at
+
+    rows = feature_rows(spark, lambda k: k >= 5, lambda k: k < 5)
+    rows = rows.withColumn("object_modified_at", F.udf(landed, "timestamp")("object_modified_at"))
+    assert retraining.retrain(tracking_warehouse(spark), rows, session.fresh_location(spark, "retraining-test")).count() == 2
+    assert computed.value == 200
+
+
 def test_one_class_trains_and_changes_nothing(spark):
     wh = tracking_warehouse(spark)
     rows = feature_rows(spark, lambda k: True, lambda k: k < 5)
