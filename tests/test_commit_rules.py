@@ -3,6 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
+from commitlake.functions.patterns import WHITESPACE
+from commitlake.functions.text import word_count
 from commitlake.operators import features, marts, staging, transform
 from tests.builders import AS_OF, doc, docs_frame
 
@@ -126,3 +128,13 @@ def test_transform_is_one_narrow_stage(spark):
     raw = raw_of(spark, [doc()])
     plan = raw._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_words_are_split_at_every_kind_of_white_space(spark):
+    texts = ["", " ", "a", "fix  the\tbug\r\n\nnow ", "caf\u00e9 au lait", "a\x00b c", *[f"{end}a{space}{space}b c{end}" for space in WHITESPACE for end in ("", "\u00fc", space)]]
+    rows = spark.createDataFrame([(t,) for t in [*texts, None]], "t string").select("t", word_count(F.col("t")).alias("n")).collect()
+    assert [r["n"] for r in rows] == [len(t.split()) for t in texts] + [None]
+
+
+def test_common_texts_are_not_searched_for_rare_white_space(spark):
+    assert str(word_count(F.col("t"))).count("replace(") == 3
