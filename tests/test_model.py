@@ -57,6 +57,20 @@ def test_scaling_uses_training_moments(spark):
     assert train["const"] == 0.0
 
 
+def test_the_scaler_reads_the_train_rows_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(x):
+        read.add(1)
+        return [x, 1.0]
+
+    rows = spark.range(0, 1000, 1, 50).select(F.lit("train").alias("split"), F.udf(counted, "array<double>")(F.col("id").cast("double")).alias("features"))
+    scaler = ml.fit_scaler(rows)
+    assert scaler.means == pytest.approx([499.5, 1.0]) and scaler.deviations[1] == 1.0
+    assert read.value < 1100
+    assert ml.fit_scaler(rows.limit(0)) == ml.Scaler([], [])
+
+
 def test_the_forest_keeps_the_nodes_of_rows_between_levels():
     assert ml.forest().getCacheNodeIds() and ml.forest().getCheckpointInterval() == -1
 
